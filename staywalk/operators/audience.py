@@ -39,13 +39,20 @@ def audience_priority(audience: DataFrame) -> DataFrame:
 
 def audience_coverage(audience: DataFrame, known: DataFrame) -> DataFrame:
     """Rows, distinct clients, walkable and unknown clients, repeats and missing dates."""
-    totals = audience.agg(
-        F.count(F.lit(1)).alias("audience_rows"),
-        F.count_distinct("clientId").alias("audience_clients"),
-        F.count_if(F.col("last_date").isNull()).alias("null_dates"),
+    tagged = audience.select(F.lit(True).alias("in_audience"), "clientId", "last_date").unionByName(
+        known.select(
+            F.lit(False).alias("in_audience"),
+            F.col("client_id").alias("clientId"),
+            F.lit(None).cast("string").alias("last_date"),
+        )
     )
-    n_known = known.agg(F.count(F.lit(1)).alias("known_clients"))
-    return totals.join(n_known, how="inner").select(
+    counts = tagged.agg(
+        F.count_if("in_audience").alias("audience_rows"),
+        F.count_distinct(F.when(F.col("in_audience"), F.col("clientId"))).alias("audience_clients"),
+        F.count_if(~F.col("in_audience")).alias("known_clients"),
+        F.count_if(F.col("in_audience") & F.col("last_date").isNull()).alias("null_dates"),
+    )
+    return counts.select(
         "audience_rows",
         "audience_clients",
         "known_clients",

@@ -149,6 +149,16 @@ def join_click_country(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _max_dimension(index: int):
+    """Largest value among a hit's custom dimensions with this index, or null."""
+
+    def has_index(d):
+        return d["index"] == F.lit(index)
+
+    matching = F.filter("hit.customDimensions", has_index)
+    return F.array_max(F.transform(matching, lambda d: d["value"]))
+
+
 def pivot_dimensions(sessions: DataFrame, category: str, action: str, mapping: dict) -> DataFrame:
     """Turns the custom dimensions of one page event into one wide row per hit.
 
@@ -157,15 +167,7 @@ def pivot_dimensions(sessions: DataFrame, category: str, action: str, mapping: d
     only one row per hit is shuffled; the grouping then merges repeated visit rows.
     """
     hits = page_hits(sessions, category, action).where(F.col("clientId").isNotNull())
-    per_hit = [
-        F.array_max(
-            F.transform(
-                F.filter("hit.customDimensions", lambda d, i=index: d["index"] == F.lit(i)),
-                lambda d: d["value"],
-            )
-        ).alias(name)
-        for index, name in mapping.items()
-    ]
+    per_hit = [_max_dimension(index).alias(name) for index, name in mapping.items()]
     keys = ["date", "client_id", "visit_id", "visit_start_time", "time_ms", "hit_number"]
     wide = hits.select(
         *VISIT_COLUMNS,

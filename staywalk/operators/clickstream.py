@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from staywalk.config import ACTION_PRODUCT_VIEW, ACTION_PURCHASE
 from staywalk.functions.columns import hit_epoch_seconds
 
-VISIT_COLUMNS = [
-    F.col("date"),
-    F.col("clientId").alias("client_id"),
-    F.col("visitId").alias("visit_id"),
-    F.col("visitStartTime").alias("visit_start_time"),
-]
+def _visit_columns() -> list:
+    return [
+        F.col("date"),
+        F.col("clientId").alias("client_id"),
+        F.col("visitId").alias("visit_id"),
+        F.col("visitStartTime").alias("visit_start_time"),
+    ]
 
 
 def _hits(sessions: DataFrame, *visit_cols: str) -> DataFrame:
@@ -28,7 +29,7 @@ def flatten_hits(sessions: DataFrame) -> DataFrame:
     """
     hits = _hits(sessions, "date", "clientId", "visitId", "visitStartTime")
     return hits.select(
-        *VISIT_COLUMNS,
+        *_visit_columns(),
         F.col("hit.hitNumber").alias("hit_number"),
         F.col("hit.time").alias("time_ms"),
         F.col("hit.eventInfo.eventCategory").alias("event_category"),
@@ -47,7 +48,7 @@ def action_hits(sessions: DataFrame, code: str) -> DataFrame:
         F.col("hit.eCommerceAction.action_type") == F.lit(code)
     )
     return hits.select(
-        *VISIT_COLUMNS,
+        *_visit_columns(),
         F.col("hit.hitNumber").alias("hit_number"),
         F.col("hit.time").alias("time_ms"),
         F.explode("hit.product.productSKU").alias("product_sku"),
@@ -74,7 +75,7 @@ def page_hits(sessions: DataFrame, category: str, action: str) -> DataFrame:
 def filter_page_event(sessions: DataFrame, category: str, action: str) -> DataFrame:
     """One row per hit of the page event."""
     return page_hits(sessions, category, action).select(
-        *VISIT_COLUMNS,
+        *_visit_columns(),
         F.col("hit.hitNumber").alias("hit_number"),
         F.col("hit.time").alias("time_ms"),
     )
@@ -170,7 +171,7 @@ def pivot_dimensions(sessions: DataFrame, category: str, action: str, mapping: d
     per_hit = [_max_dimension(index).alias(name) for index, name in mapping.items()]
     keys = ["date", "client_id", "visit_id", "visit_start_time", "time_ms", "hit_number"]
     wide = hits.select(
-        *VISIT_COLUMNS,
+        *_visit_columns(),
         F.col("hit.time").alias("time_ms"),
         F.col("hit.hitNumber").alias("hit_number"),
         *per_hit,

@@ -21,22 +21,35 @@ from staywalk.operators.ordering import prefix_sum
 
 # Largest model (in nodes) that is compiled into an expression; bigger ones are joined.
 MAX_COMPILED_NODES = 20_000
+# Decimals at which predictions count as equal when ranking them.
+AUC_DIGITS = 12
 
 
-def _tree_expression(nodes: dict, node_id: int, depth: int = 0) -> Column:
-    node = nodes[node_id]
+def _tree_expression(nodes: dict, node_id, features, depth: int = 0) -> Column:
+    """A tree as nested CASE expressions.
+
+    A child id that is null or absent from the tree ends the descent without a leaf, and a leaf
+    without a value adds nothing; both count as 0 in the sum of leaves.
+    """
+    node = nodes.get(node_id) if node_id is not None else None
+    if node is None:
+        return F.lit(0.0)
     if node["feature"] is None:
-        return F.lit(float(node["leaf_value"]))
+        leaf = node["leaf_value"]
+        return F.lit(0.0 if leaf is None else float(leaf))
     if depth > 256:
         raise ValueError("tree deeper than 256 levels")
-    value = F.col(node["feature"])
-    yes = _tree_expression(nodes, node["yes_id"], depth + 1)
-    no = _tree_expression(nodes, node["no_id"], depth + 1)
-    missing = _tree_expression(nodes, node["missing_id"], depth + 1)
-    return F.when(value.isNull(), missing).when(value < F.lit(float(node["split_value"])), yes).otherwise(no)
+    value = F.col(node["feature"]) if node["feature"] in features else F.lit(None).cast("double")
+    yes = _tree_expression(nodes, node["yes_id"], features, depth + 1)
+    no = _tree_expression(nodes, node["no_id"], features, depth + 1)
+    missing = _tree_expression(nodes, node["missing_id"], features, depth + 1)
+    split = F.lit(node["split_value"]).cast("double")
+    return F.when(value.isNull(), missing).when(value < split, yes).otherwise(no)
 
 
-def compile_model(model: DataFrame, max_nodes: int = MAX_COMPILED_NODES) -> Column | None:
+def compile_model(
+    model: DataFrame, max_nodes: int = MAX_COMPILED_NODES, features=MODEL_FEATURES
+) -> Column | None:
     """The model's raw score as an expression, or None when the model exceeds ``max_nodes``.
 
     Only the first ``max_nodes + 1`` rows are ever fetched, so the size check itself is bounded.
@@ -51,7 +64,7 @@ def compile_model(model: DataFrame, max_nodes: int = MAX_COMPILED_NODES) -> Colu
         return F.lit(0.0)
     total = None
     for tree_id in sorted(trees):
-        expr = _tree_expression(trees[tree_id], 0)
+        expr = _tree_expression(trees[tree_id], 0, set(features))
         total = expr if total is None else total + expr
     return total
 
@@ -108,7 +121,9 @@ def auc(scored: DataFrame, prediction: str = "prediction", label: str = "booking
     Rows are grouped by prediction value; the negatives below each value come from a running sum
     over the distinct values, split into balanced sorted ranges.
     """
-    per_value = scored.groupBy(prediction).agg(
+    # Predictions are compared at 12 decimals, so that equal scores summed in another order
+    # still tie.
+    per_value = scored.groupBy(F.round(prediction, AUC_DIGITS).alias(prediction)).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("neg"),
     )

@@ -150,30 +150,64 @@ def join_click_country(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _max_dimension(index: int):
-    """Largest value among a hit's custom dimensions with this index, or null."""
+HIT_KEYS = ["date", "client_id", "visit_id", "visit_start_time", "time_ms", "hit_number"]
 
-    def has_index(d):
-        return d["index"] == F.lit(index)
 
-    matching = F.filter("hit.customDimensions", has_index)
-    return F.array_max(F.transform(matching, lambda d: d["value"]))
+def _dimension_rows(hits: DataFrame, *extra) -> DataFrame:
+    """One row per custom dimension of each hit (one row with a null dimension for none)."""
+    return hits.select(
+        *_visit_columns(),
+        F.col("hit.time").alias("time_ms"),
+        F.col("hit.hitNumber").alias("hit_number"),
+        *extra,
+        F.explode_outer("hit.customDimensions").alias("d"),
+    )
+
+
+def _pivoted(index: int):
+    """Largest value of dimension ``index`` in the group, comparing text by code point."""
+    return F.max(F.when(F.col("d.index") == F.lit(index), F.col("d.value")))
 
 
 def pivot_dimensions(sessions: DataFrame, category: str, action: str, mapping: dict) -> DataFrame:
     """Turns the custom dimensions of one page event into one wide row per hit.
 
-    For every index of ``mapping`` the column holds the largest value with that index, comparing
-    text by code point, or null. The per-hit maximum is taken inside the hit's dimension array, so
-    only one row per hit is shuffled; the grouping then merges repeated visit rows.
+    For every index of ``mapping`` the column holds the largest value with that index, or null.
+    The dimensions are expanded and re-aggregated per hit key; the aggregation is combined
+    inside each task first, so the shuffle carries about one row per hit, and repeated visit
+    rows merge into one.
     """
     hits = page_hits(sessions, category, action).where(F.col("clientId").isNotNull())
-    per_hit = [_max_dimension(index).alias(name) for index, name in mapping.items()]
-    keys = ["date", "client_id", "visit_id", "visit_start_time", "time_ms", "hit_number"]
-    wide = hits.select(
-        *_visit_columns(),
-        F.col("hit.time").alias("time_ms"),
-        F.col("hit.hitNumber").alias("hit_number"),
-        *per_hit,
+    return _dimension_rows(hits).groupBy(*HIT_KEYS).agg(
+        *[_pivoted(index).alias(name) for index, name in mapping.items()]
     )
-    return wide.groupBy(*keys).agg(*[F.max(name).alias(name) for name in mapping.values()])
+
+
+def page_rows(sessions: DataFrame, pages: dict) -> DataFrame:
+    """Wide rows of several page events from one pass: a ``page`` column names the event.
+
+    ``pages`` maps a page name to ((category, action), {index: column}); every mapped column
+    appears, pivoted per (hit key, page).
+    """
+    hits = _hits(sessions, "date", "clientId", "visitId", "visitStartTime").where(
+        F.col("clientId").isNotNull()
+    )
+    page = None
+    for name, ((cat, act), _) in pages.items():
+        match = (F.col("hit.eventInfo.eventCategory") == F.lit(cat)) & (
+            F.col("hit.eventInfo.eventAction") == F.lit(act)
+        )
+        page = F.when(match, F.lit(name)) if page is None else page.when(match, F.lit(name))
+    columns = {}
+    for _, (_, mapping) in pages.items():
+        for index, column in mapping.items():
+            columns.setdefault(column, index)
+    rows = _dimension_rows(hits.withColumn("page", page).where(F.col("page").isNotNull()), "page")
+    return rows.groupBy(*HIT_KEYS, "page").agg(
+        *[_pivoted(index).alias(column) for column, index in columns.items()]
+    )
+
+
+def pages_of(rows: DataFrame, page: str, mapping: dict) -> DataFrame:
+    """The wide rows of one page event out of :func:`page_rows`."""
+    return rows.where(F.col("page") == F.lit(page)).select(*HIT_KEYS, *mapping.values())

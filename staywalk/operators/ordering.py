@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from staywalk.runtime import materialize, shuffle_partitions
 
+# Inputs up to this many rows are small enough for one task, so a plain window is used.
+SINGLE_TASK_ROWS = 1_000_000
+
 _BLOCK = "_range_block"
 _LOCAL = "_range_local_sum"
 _GROUP_TOTAL = "_range_group_total"
@@ -27,17 +30,24 @@ def prefix_sum(
     value,
     out_col: str,
     n_ranges: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Adds ``out_col``: the inclusive running sum of ``value`` within each group, in ``order``.
 
     ``group_cols`` are column names with non-null values (empty for one global running sum);
     ``order`` holds column names or sort expressions that order the rows of a group totally.
+    When a count shows at most ``single_task_rows`` rows, no group can exceed one task's share
+    and a plain window is used.
     """
     spark = df.sparkSession
     n = n_ranges or shuffle_partitions(spark)
     value_col = F.col(value) if isinstance(value, str) else value
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     sort_keys = [F.col(g) for g in group_cols] + order_cols
+    frame = Window.unboundedPreceding, Window.currentRow
+    if df.count() <= single_task_rows:
+        window = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
+        return df.withColumn(out_col, F.sum(value_col).over(window.orderBy(*order_cols).rowsBetween(*frame)))
 
     ranged = materialize(
         df.withColumn("_range_value", value_col)

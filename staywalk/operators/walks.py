@@ -16,15 +16,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from staywalk.config import DEFAULT_SEED, MIN_LIST_SIZE, WALK_LENGTH, WALKS_PER_CLIENT
 from staywalk.functions.columns import seeded_draw
-from staywalk.operators.graph import CLIENT, PRODUCT, bucket_width, guide_table
-from staywalk.runtime import materialize, shuffle_partitions
+from staywalk.operators.graph import CLIENT, PRODUCT, bucket_width
+from staywalk.runtime import checkpoint_partitioned, materialize, shuffle_partitions
 
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
-LOOKUP_KEYS = ["country", "side", "src", "bucket"]
 
 
 def walkers(audience: DataFrame, edges: DataFrame, home: DataFrame) -> DataFrame:
@@ -37,89 +35,157 @@ def walkers(audience: DataFrame, edges: DataFrame, home: DataFrame) -> DataFrame
     return known.join(home, "client_id", "inner").select("client_id", "country")
 
 
-def _node_starts(graph: DataFrame) -> DataFrame:
-    return graph.where(F.col("side") == CLIENT).select(
-        "country",
-        F.col("src").alias("client_id"),
-        F.col("total").alias("cur_total"),
-        bucket_width().alias("cur_width"),
-    ).distinct()
+class WalkGraph:
+    """The graph prepared for walking: integer node ids and the bucketed interval table.
+
+    Node ids come from ``monotonically_increasing_id`` on a materialised node table, so they are
+    unique and fixed for the life of the object; results never depend on them, because
+    neighbours are ordered by their text ids before the intervals are cut and draws are hashed
+    from the walker's text id. Joining on two longs per hop is much cheaper than on strings.
+    """
+
+    def __init__(self, graph: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS):
+        spark = graph.sparkSession
+        self.n_parts = shuffle_partitions(spark)
+        self.nodes = materialize(
+            graph.select("country", "side", "src", "total", "degree")
+            .distinct()
+            .withColumn("width", bucket_width())
+            .withColumn("nid", F.monotonically_increasing_id())
+        )
+        src = self.nodes.select("country", "side", "src", "nid", "width")
+        dst = self.nodes.select(
+            "country",
+            F.col("side").alias("dst_side"),
+            F.col("src").alias("dst"),
+            F.col("nid").alias("dst_nid"),
+            F.col("total").alias("dst_total"),
+            F.col("width").alias("dst_width"),
+        )
+        other = F.when(F.col("side") == CLIENT, F.lit(PRODUCT)).otherwise(F.lit(CLIENT))
+        guide = (
+            graph.join(src, ["country", "side", "src"])
+            .withColumn("dst_side", other)
+            .join(dst, ["country", "dst_side", "dst"])
+            .select(
+                "nid",
+                F.explode(F.sequence(F.expr("lo div width"), F.expr("(hi - 1) div width"))).alias("bucket"),
+                "lo",
+                "hi",
+                "dst_nid",
+                "dst_total",
+                "dst_width",
+            )
+            .withColumnRenamed("nid", "slot_nid")
+            .withColumnRenamed("bucket", "slot_bucket")
+        )
+        guide = materialize(guide, "walk-guide")
+        if guide.count() <= broadcast_max_rows:
+            self.lookup, self.broadcast = F.broadcast(guide), True
+        else:
+            self.lookup = checkpoint_partitioned(guide.repartition(self.n_parts, "slot_nid", "slot_bucket"))
+            self.broadcast = False
 
+    def starts(self, walker_rows: DataFrame) -> DataFrame:
+        """Walkers with their node id, total and bucket width in their home-country graph."""
+        clients = self.nodes.where(F.col("side") == CLIENT).select(
+            "country",
+            F.col("src").alias("client_id"),
+            F.col("nid").alias("cur"),
+            F.col("total").alias("cur_total"),
+            F.col("width").alias("cur_width"),
+        )
+        return walker_rows.join(clients, ["country", "client_id"], "inner")
 
-def _lookup(graph: DataFrame, broadcast_max_rows: int, n_parts: int):
-    guide = materialize(guide_table(graph))
-    if guide.count() <= broadcast_max_rows:
-        return F.broadcast(guide), True
-    return materialize(guide.repartition(n_parts, *LOOKUP_KEYS)), False
+    def product_names(self) -> DataFrame:
+        return self.nodes.where(F.col("side") == PRODUCT).select(
+            F.col("nid").alias("product_nid"), F.col("src").alias("product_id")
+        )
 
 
 def walk_paths(
     walker_rows: DataFrame,
-    graph: DataFrame,
+    walk_graph: WalkGraph,
     walks: int = WALKS_PER_CLIENT,
     length: int = WALK_LENGTH,
     seed: int = DEFAULT_SEED,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
     checkpoint_every: int = 4,
 ) -> DataFrame:
-    """One row per (client_id, walk) with the ``length`` visited products as ``path``.
+    """One row per (client_id, walk) with the node ids of the ``length`` visited products.
 
     Step ``s`` of walk ``w`` uses hop ``2s`` (client to product) and, before the next step, hop
-    ``2s + 1`` (product back to a client). The hop after the last product is never needed.
+    ``2s + 1`` (product back to a client); the hop after the last product is never needed. Each
+    step's product goes to its own column, so no array grows from join to join.
     """
-    spark = walker_rows.sparkSession
-    n_parts = shuffle_partitions(spark)
-    lookup, broadcast = _lookup(graph, broadcast_max_rows, n_parts)
+    steps = [f"_step{s}" for s in range(length)]
     state = (
-        walker_rows.join(_node_starts(graph), ["country", "client_id"], "inner")
+        walk_graph.starts(walker_rows)
         .withColumn("walk", F.explode(F.sequence(F.lit(0), F.lit(walks - 1))))
-        .withColumn("src", F.col("client_id"))
-        .withColumn("path", F.array().cast(T.ArrayType(T.StringType())))
-        .repartition(n_parts, "client_id", "walk")
+        .withColumn("walk_hash", walk_hash(seed, "client_id", "walk"))
+        .repartition(walk_graph.n_parts, "client_id", "walk")
     )
+    carried = ["client_id", "walk", "walk_hash"]
     for hop in range(2 * length - 1):
-        side = CLIENT if hop % 2 == 0 else PRODUCT
-        probe = (
-            state.withColumn("draw", seeded_draw(seed, "cur_total", "client_id", "walk", F.lit(hop)))
-            .withColumn("bucket", F.expr("draw div cur_width"))
-            .withColumn("side", F.lit(side))
-        )
-        moved = probe.join(lookup, LOOKUP_KEYS, "inner").where(
+        # The draw and its bucket are declared non-null, so the optimizer has no null check to
+        # infer and copy into the previous hop's join condition; each hash is computed once.
+        probe = state.withColumn(
+            "draw", F.coalesce(hop_draw("walk_hash", hop, "cur_total"), F.lit(0).cast("long"))
+        ).withColumn("bucket", F.coalesce(F.expr("draw div cur_width"), F.lit(0).cast("long")))
+        on = (F.col("cur") == F.col("slot_nid")) & (F.col("bucket") == F.col("slot_bucket"))
+        moved = probe.join(walk_graph.lookup, on, "inner").where(
             (F.col("lo") <= F.col("draw")) & (F.col("draw") < F.col("hi"))
         )
-        path = F.concat("path", F.array("dst")) if side == CLIENT else F.col("path")
+        new_step = [F.col("dst_nid").alias(steps[hop // 2])] if hop % 2 == 0 else []
         state = moved.select(
-            "client_id",
-            "country",
-            "walk",
-            F.col("dst").alias("src"),
+            *carried,
+            F.col("dst_nid").alias("cur"),
             F.col("dst_total").alias("cur_total"),
             F.col("dst_width").alias("cur_width"),
-            path.alias("path"),
+            *new_step,
         )
-        if not broadcast and (hop + 1) % checkpoint_every == 0:
-            state = materialize(state)
-    return state.select("client_id", "walk", "path")
+        if hop % 2 == 0:
+            carried = carried + [steps[hop // 2]]
+        if not walk_graph.broadcast and (hop + 1) % checkpoint_every == 0:
+            state = materialize(state, "walk-state")
+    return state.select("client_id", "walk", F.array(*steps).alias("path"))
+
+
+def walk_hash(seed: int, client_col: str, walk_col: str):
+    """A 64-bit hash identifying one walk of one walker under ``seed``."""
+    return F.xxhash64(F.lit(int(seed)), F.col(client_col), F.col(walk_col))
+
+
+def hop_draw(walk_hash_col: str, hop: int, total_col: str):
+    """Uniform integer in [0, total) for one hop of one walk."""
+    return seeded_draw(0, total_col, walk_hash_col, F.lit(hop))
 
 
-def random_walk_visits(paths: DataFrame) -> DataFrame:
+def random_walk_visits(paths: DataFrame, walk_graph: WalkGraph) -> DataFrame:
     """One row per (client_id, walk, step) with the product visited at that step."""
-    return paths.select(
-        "client_id", F.col("walk").cast("int").alias("walk"), F.posexplode("path").alias("step", "product_id")
-    ).select("client_id", "walk", F.col("step").cast("int").alias("step"), "product_id")
+    steps = paths.select("client_id", "walk", F.posexplode("path").alias("step", "product_nid"))
+    return steps.join(walk_graph.product_names(), "product_nid").select(
+        "client_id", F.col("walk").cast("int").alias("walk"), F.col("step").cast("int").alias("step"), "product_id"
+    )
+
 
+def visit_counts(paths: DataFrame, walk_graph: WalkGraph, length: int = WALK_LENGTH) -> DataFrame:
+    """Visits per (client_id, product_id) and the position of the first visit.
 
-def visit_counts(visits: DataFrame, length: int = WALK_LENGTH) -> DataFrame:
-    """Visits per (client_id, product_id) and the position of the first visit."""
-    return visits.groupBy("client_id", "product_id").agg(
+    Counted on node ids first; only the aggregated rows are joined to the product names.
+    """
+    steps = paths.select("client_id", "walk", F.posexplode("path").alias("step", "product_nid"))
+    counts = steps.groupBy("client_id", "product_nid").agg(
         F.count(F.lit(1)).alias("visits"),
         F.min(F.col("walk").cast("long") * F.lit(length) + F.col("step")).alias("first_seen"),
     )
+    return counts.join(walk_graph.product_names(), "product_nid").select(
+        "client_id", "product_id", "visits", "first_seen"
+    )
 
 
 def walk_draws(
     walker_rows: DataFrame,
-    graph: DataFrame,
+    walk_graph: WalkGraph,
     walks: int = WALKS_PER_CLIENT,
     length: int = WALK_LENGTH,
     seed: int = DEFAULT_SEED,
@@ -128,16 +194,17 @@ def walk_draws(
 
     This is the same hash the walk uses; during a walk the total is that of the node reached.
     """
-    starts = walker_rows.join(_node_starts(graph), ["country", "client_id"], "inner")
     return (
-        starts.withColumn("walk", F.explode(F.sequence(F.lit(0), F.lit(walks - 1))))
+        walk_graph.starts(walker_rows)
+        .withColumn("walk", F.explode(F.sequence(F.lit(0), F.lit(walks - 1))))
+        .withColumn("walk_hash", walk_hash(seed, "client_id", "walk"))
         .withColumn("hop", F.explode(F.sequence(F.lit(0), F.lit(2 * length - 2))))
         .select(
             "client_id",
             "walk",
             "hop",
             F.col("cur_total").alias("total"),
-            seeded_draw(seed, "cur_total", "client_id", "walk", "hop").alias("draw"),
+            seeded_draw(0, "cur_total", "walk_hash", "hop").alias("draw"),
         )
     )
 

@@ -12,7 +12,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from staywalk.config import PRODUCT_DIMENSIONS, PRODUCT_PAGE, SEARCH_DIMENSIONS, SEARCH_PAGE, RunConfig
+from staywalk.config import (
+    PRODUCT_DIMENSIONS,
+    PRODUCT_PAGE,
+    SEARCH_DIMENSIONS,
+    SEARCH_PAGE,
+    RunConfig,
+)
 from staywalk.operators import clickstream as cs
 from staywalk.operators import features as ft
 from staywalk.operators import scoring as sc
@@ -33,13 +39,19 @@ class PropensityRun:
         start, end = self.cfg.feature_window
         return self.tables.session_range(start, end, fields)
 
+    @cached_property
+    def pages(self) -> DataFrame:
+        """Product-page and search-page opens of the window as wide rows, from one scan."""
+        pages = {"product": (PRODUCT_PAGE, PRODUCT_DIMENSIONS), "search": (SEARCH_PAGE, SEARCH_DIMENSIONS)}
+        return materialize(cs.page_rows(self._sessions(PAGE_HIT_FIELDS), pages), "page-rows")
+
     @cached_property
     def product_pages(self) -> DataFrame:
-        return cs.pivot_dimensions(self._sessions(PAGE_HIT_FIELDS), *PRODUCT_PAGE, PRODUCT_DIMENSIONS)
+        return cs.pages_of(self.pages, "product", PRODUCT_DIMENSIONS)
 
     @cached_property
     def search_pages(self) -> DataFrame:
-        return cs.pivot_dimensions(self._sessions(PAGE_HIT_FIELDS), *SEARCH_PAGE, SEARCH_DIMENSIONS)
+        return cs.pages_of(self.pages, "search", SEARCH_DIMENSIONS)
 
     @cached_property
     def latest_views(self) -> DataFrame:
@@ -51,7 +63,7 @@ class PropensityRun:
 
     @cached_property
     def product_features(self) -> DataFrame:
-        return materialize(ft.cast_features(self.valid_views))
+        return ft.cast_features(self.valid_views)
 
     @cached_property
     def latest_searches(self) -> DataFrame:
@@ -59,11 +71,11 @@ class PropensityRun:
 
     @cached_property
     def preferences(self) -> DataFrame:
-        return materialize(ft.search_preferences(self.latest_searches))
+        return ft.search_preferences(self.latest_searches)
 
     @cached_property
     def bookings(self) -> DataFrame:
-        return materialize(cs.distinct_bookings(self._sessions(CLICK_HIT_FIELDS)))
+        return cs.distinct_bookings(self._sessions(CLICK_HIT_FIELDS))
 
     @cached_property
     def with_preferences(self) -> DataFrame:
@@ -71,7 +83,7 @@ class PropensityRun:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return materialize(ft.join_booking_label(self.with_preferences, self.bookings))
+        return materialize(ft.join_booking_label(self.with_preferences, self.bookings), "labelled")
 
     @cached_property
     def unfilled(self) -> DataFrame:
@@ -85,7 +97,7 @@ class PropensityRun:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return materialize(ft.booker_cohort(self.filled))
+        return ft.booker_cohort(self.filled)
 
     @cached_property
     def matrix(self) -> DataFrame:

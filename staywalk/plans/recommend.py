@@ -48,7 +48,9 @@ class RecommendationRun:
 
     @cached_property
     def clicks(self) -> DataFrame:
-        return materialize(extract_clicks(self.tables, self.cfg.run_date, self.cfg.click_window_days))
+        return materialize(
+            extract_clicks(self.tables, self.cfg.run_date, self.cfg.click_window_days), "clicks"
+        )
 
     @cached_property
     def decayed_clicks(self) -> DataFrame:
@@ -68,9 +70,7 @@ class RecommendationRun:
 
     @cached_property
     def weighted(self) -> DataFrame:
-        return materialize(
-            aff.with_edge_weight(self.with_propensity, self.cfg.propensity_weight, self.cfg.weight_scale)
-        )
+        return aff.with_edge_weight(self.with_propensity, self.cfg.propensity_weight, self.cfg.weight_scale)
 
     @cached_property
     def client_index(self) -> DataFrame:
@@ -78,11 +78,11 @@ class RecommendationRun:
 
     @cached_property
     def edges(self) -> DataFrame:
-        return materialize(gr.client_product_edges(self.weighted, self.client_index))
+        return materialize(gr.client_product_edges(self.weighted, self.client_index), "edges")
 
     @cached_property
     def graph(self) -> DataFrame:
-        return materialize(gr.bipartite_graph(self.edges))
+        return materialize(gr.bipartite_graph(self.edges), "graph")
 
     @cached_property
     def country_affinity(self) -> DataFrame:
@@ -98,23 +98,27 @@ class RecommendationRun:
 
     @cached_property
     def walkers(self) -> DataFrame:
-        return materialize(wk.walkers(self.tables.audience(), self.edges, self.home))
+        return materialize(wk.walkers(self.tables.audience(), self.edges, self.home), "walkers")
+
+    @cached_property
+    def walk_graph(self) -> wk.WalkGraph:
+        return wk.WalkGraph(self.graph)
 
     @cached_property
     def paths(self) -> DataFrame:
         return materialize(
             wk.walk_paths(
-                self.walkers, self.graph, self.cfg.walks, self.cfg.walk_length, self.cfg.seed
+                self.walkers, self.walk_graph, self.cfg.walks, self.cfg.walk_length, self.cfg.seed
             )
         )
 
     @cached_property
     def visits(self) -> DataFrame:
-        return wk.random_walk_visits(self.paths)
+        return wk.random_walk_visits(self.paths, self.walk_graph)
 
     @cached_property
     def visit_counts(self) -> DataFrame:
-        return wk.visit_counts(self.visits, self.cfg.walk_length)
+        return wk.visit_counts(self.paths, self.walk_graph, self.cfg.walk_length)
 
     @cached_property
     def top_k(self) -> DataFrame:

@@ -230,7 +230,7 @@ def audience_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seeded_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _recommend(spark, data_dir)
-    return wk.walk_draws(run.walkers, run.graph, run.cfg.walks, run.cfg.walk_length, run.cfg.seed)
+    return wk.walk_draws(run.walkers, run.walk_graph, run.cfg.walks, run.cfg.walk_length, run.cfg.seed)
 
 
 def random_walk_visits(spark: SparkSession, data_dir: str) -> DataFrame:

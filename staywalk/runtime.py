@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +52,25 @@ def input_tag(*paths: str) -> str:
     return digest.hexdigest()[:12]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once, stores it as a reliable checkpoint and returns a frame reading it.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Computes ``df`` once into a Parquet table under the checkpoint folder; returns a frame on it.
 
-    The frame keeps its partitioning, so a join on the same keys does not shuffle it again. The
-    rows are cached while the checkpoint is written so that they are computed only once.
+    This cuts the lineage (a lost executor re-reads the table instead of recomputing it), costs
+    one write job, and, unlike a checkpointed RDD, is recognised as the same plan wherever it is
+    used, so a table joined many times in one query is broadcast or shuffled once.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def checkpoint_partitioned(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``df`` that keeps its partitioning.
+
+    Used for a table that later joins on the keys it is partitioned by, so that only the other
+    side of each join is shuffled. The rows are cached while the checkpoint is written so that
+    they are computed once.
     """
     checkpoint_root(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -28,11 +28,15 @@ def _double_or_null(text_col):
     )
 
 
+def _keep_spaces(writer):
+    """The CSV writer trims values by default; ids must be written character for character."""
+    return writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+
+
 def write_propensity_csv(scores: DataFrame, path: str) -> None:
     """Writes client_id, product_id, prediction with a header, replacing earlier output."""
-    scores.select("client_id", "product_id", "prediction").write.mode("overwrite").option(
-        "header", True
-    ).csv(path)
+    writer = scores.select("client_id", "product_id", "prediction").write.mode("overwrite")
+    _keep_spaces(writer).option("header", True).csv(path)
 
 
 def read_propensity_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -52,7 +56,7 @@ def write_recommendations_csv(recos: DataFrame, path: str, run_date) -> None:
         F.lit(as_date(run_date)).alias("run_date"),
     )
     (
-        out.write.mode("overwrite")
+        _keep_spaces(out.write.mode("overwrite"))
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .partitionBy("run_date")

@@ -255,3 +255,17 @@ def fit_booking_model(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, cfg, out = _job(spark, data_dir, "fit_booking_model")
     return fit_and_score(tables, cfg, f"{out}/model")
 
+
+
+def session_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staywalk.sources.session_load import load_sessions
+
+    tables, _, out = _job(spark, data_dir, "session_load")
+    return load_sessions(spark, tables.path("web_sessions"), out)
+
+
+def catalog_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staywalk.sources.catalog_history import merge_all
+
+    tables, _, out = _job(spark, data_dir, "catalog_history_merge")
+    return merge_all(spark, tables.catalog_main(), tables.catalog_partner(), f"{out}/history")

@@ -436,3 +436,36 @@ SELECT count(*) AS rows, count(*) FILTER (WHERE booking_flag = 1) AS positives,
      FROM (SELECT prediction FROM ranked WHERE booking_flag = 1) p, (SELECT prediction FROM ranked WHERE booking_flag = 0) q)
     / (count(*) FILTER (WHERE booking_flag = 1) * count(*) FILTER (WHERE booking_flag = 0)) END AS auc
 FROM ranked"""
+
+# Loading and catalog history --------------------------------------------------------------------
+
+SESSION_LOAD_SQL = """
+WITH raw AS (
+  SELECT *, (clientId IS NULL OR trim(clientId) = '' OR hits IS NULL OR len(hits) = 0
+             OR visitStartTime IS NULL) AS bad
+  FROM web_sessions),
+kept AS (SELECT DISTINCT date, clientId, visitId, visitStartTime, hits FROM raw WHERE NOT bad),
+per_kept AS (
+  SELECT date, count(*) AS loaded,
+         count(*) FILTER (WHERE visitStartTime // 86400 < date - DATE '1970-01-01') AS late
+  FROM kept GROUP BY date),
+per_raw AS (
+  SELECT date, count(*) AS rows_read, count(*) FILTER (WHERE bad) AS quarantined FROM raw GROUP BY date)
+SELECT r.date, r.rows_read, coalesce(k.loaded, 0) AS loaded,
+       r.rows_read - r.quarantined - coalesce(k.loaded, 0) AS duplicates,
+       r.quarantined, coalesce(k.late, 0) AS late
+FROM per_raw r LEFT JOIN per_kept k USING (date)"""
+
+CATALOG_HISTORY_MERGE_SQL = """
+WITH rows AS (
+  SELECT PropertyCode, Country, snapshot_date FROM catalog_main
+  UNION ALL SELECT PropertyCode, Country, snapshot_date FROM catalog_partner),
+days AS (SELECT day, row_number() OVER (ORDER BY day) AS k
+         FROM (SELECT DISTINCT snapshot_date AS day FROM rows)),
+listed AS (SELECT DISTINCT PropertyCode AS product_id, Country AS country, snapshot_date AS day
+           FROM rows WHERE PropertyCode IS NOT NULL AND Country IS NOT NULL),
+runs AS (SELECT l.product_id, l.country, l.day,
+                d.k - row_number() OVER (PARTITION BY l.product_id, l.country ORDER BY l.day) AS run
+         FROM listed l JOIN days d USING (day))
+SELECT product_id, country, min(day) AS valid_from, max(day) AS valid_to
+FROM runs GROUP BY product_id, country, run"""

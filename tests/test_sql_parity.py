@@ -19,7 +19,7 @@ NAMES = [
     "latest_product_view", "filter_invalid_product", "cast_features", "latest_search",
     "replace_sentinels", "amenity_flags", "join_search_preferences", "join_booking_label",
     "booker_cohort", "fill_missing", "feature_matrix", "null_profile", "score_propensity",
-    "propensity_auc", "propensity_scoring",
+    "propensity_auc", "propensity_scoring", "session_load", "catalog_history_merge",
 ]
 
 

@@ -269,3 +269,32 @@ def catalog_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tables, _, out = _job(spark, data_dir, "catalog_history_merge")
     return merge_all(spark, tables.catalog_main(), tables.catalog_partner(), f"{out}/history")
+
+
+def _latest_catalog(tables: Tables) -> DataFrame:
+    from staywalk.sources.catalogs import snapshot_days, union_catalogs
+
+    main, partner = tables.catalog_main(), tables.catalog_partner()
+    latest = snapshot_days(main, partner).agg(F.max("day")).first()[0]
+    return union_catalogs(main, partner, latest)
+
+
+def stream_click_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staywalk.streaming.sessions import run_click_extraction
+
+    tables, _, out = _job(spark, data_dir, "stream_click_extraction")
+    return run_click_extraction(spark, tables.path("web_sessions"), _latest_catalog(tables), out)
+
+
+def stream_distinct_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staywalk.streaming.sessions import run_distinct_bookings
+
+    tables, _, out = _job(spark, data_dir, "stream_distinct_bookings")
+    return run_distinct_bookings(spark, tables.path("web_sessions"), out)
+
+
+def stream_decayed_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staywalk.streaming.sessions import run_decayed_affinity
+
+    tables, _, out = _job(spark, data_dir, "stream_decayed_affinity")
+    return run_decayed_affinity(spark, tables.path("web_sessions"), _latest_catalog(tables), out)

@@ -469,3 +469,32 @@ runs AS (SELECT l.product_id, l.country, l.day,
          FROM listed l JOIN days d USING (day))
 SELECT product_id, country, min(day) AS valid_from, max(day) AS valid_to
 FROM runs GROUP BY product_id, country, run"""
+
+# Streaming results equal batch results over every shard ----------------------------------------
+
+_ALL_HITS_CTE = """all_hits AS (SELECT clientId, visitStartTime, UNNEST(hits) AS h FROM web_sessions)"""
+_LATEST_CATALOG_CTE = """latest_catalog AS (
+  SELECT DISTINCT PropertyCode AS product_id, Country AS country FROM catalog_rows
+  WHERE snapshot_date = (SELECT max(snapshot_date) FROM catalog_rows)
+    AND PropertyCode IS NOT NULL AND Country IS NOT NULL)"""
+_ALL_CLICKS_CTE = """all_clicks AS (
+  SELECT DISTINCT v.client_id, v.hit_sec, v.product_id, c.country
+  FROM (SELECT client_id, hit_sec, p.productSKU AS product_id
+        FROM (SELECT clientId AS client_id, visitStartTime + (h.time // 1000) AS hit_sec, UNNEST(h.product) AS p
+              FROM all_hits WHERE h.eCommerceAction.action_type = '2')) v
+  JOIN latest_catalog c ON v.product_id = c.product_id
+  WHERE v.client_id IS NOT NULL AND v.product_id IS NOT NULL)"""
+
+STREAM_CLICK_EXTRACTION_SQL = _with(CATALOG_ROWS_CTE, _ALL_HITS_CTE, _LATEST_CATALOG_CTE, _ALL_CLICKS_CTE) + (
+    "SELECT * FROM all_clicks"
+)
+STREAM_DISTINCT_BOOKINGS_SQL = _with(_ALL_HITS_CTE) + """
+SELECT client_id, product_id, min(hit_sec) AS first_sec, count(DISTINCT hit_sec) AS n_purchases FROM (
+  SELECT clientId AS client_id, visitStartTime + (h.time // 1000) AS hit_sec, UNNEST(h.product).productSKU AS product_id
+  FROM all_hits WHERE h.eCommerceAction.action_type = '6')
+WHERE client_id IS NOT NULL AND product_id IS NOT NULL GROUP BY client_id, product_id"""
+STREAM_DECAYED_AFFINITY_SQL = _with(CATALOG_ROWS_CTE, _ALL_HITS_CTE, _LATEST_CATALOG_CTE, _ALL_CLICKS_CTE) + """
+SELECT client_id, product_id, country,
+       sum(pow(0.94::DOUBLE, (anchor - hit_sec) / 86400.0)) AS affinity, anchor
+FROM all_clicks, (SELECT max(hit_sec) + 3600 AS anchor FROM all_clicks)
+GROUP BY client_id, product_id, country, anchor"""

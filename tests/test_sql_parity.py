@@ -20,6 +20,7 @@ NAMES = [
     "replace_sentinels", "amenity_flags", "join_search_preferences", "join_booking_label",
     "booker_cohort", "fill_missing", "feature_matrix", "null_profile", "score_propensity",
     "propensity_auc", "propensity_scoring", "session_load", "catalog_history_merge",
+    "stream_click_extraction", "stream_distinct_bookings", "stream_decayed_affinity",
 ]
 
 

@@ -35,8 +35,8 @@ _AS_LETTER, _DROPPED, _KEPT = 1.0, 0.5, 12.0
 
 _SIGN = r"[0-9@$!|+]"
 _DISGUISED = re.compile(
-    # Letters on both sides of signs, or a sign before or after at least two letters.
-    rf"(?<![A-Za-z0-9@$!|+])(?:[A-Za-z]+{_SIGN}+[A-Za-z]|{_SIGN}[A-Za-z]{{2}})[A-Za-z0-9@$!|+]*"
+    # Letters on both sides of signs, or signs before at least two letters.
+    rf"(?<![A-Za-z0-9@$!|+])(?:[A-Za-z]+{_SIGN}+|{_SIGN}+[A-Za-z]+{_SIGN}*)[A-Za-z][A-Za-z0-9@$!|+]*"
     # At least four single letters with one separator each between them.
     r"|(?<![^\W_])[A-Za-z](?:[ .*_-][A-Za-z]){3,}(?![^\W_])"
     # A letter three times in a row.

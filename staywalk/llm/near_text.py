@@ -30,6 +30,9 @@ BANDS, BAND_SAMPLES = 12, 4
 # Documents compared with one center by one task.
 CENTER_DOCS = 1_000
 
+# Shingles that a task holds at once when groups around a center are compared.
+PART_SHINGLES = 500_000
+
 _SLICE_BYTES = 1 << 19
 _SKETCH_ROWS, _SKETCH_BITS = 3, 15
 _U = np.uint64
@@ -163,7 +166,8 @@ def similarities(docs: DataFrame, pairs: DataFrame, weights: ShingleWeights) ->
     others = pairs.join(parts, "b").selectExpr("a as doc_id", "b", "cast(pmod(xxhash64(a), parts) as int) as part")
     centers = parts.selectExpr("b as doc_id", "b", "explode(sequence(0, parts - 1)) as part")
     rows = others.withColumn("other", F.lit(True)).unionByName(centers.withColumn("other", F.lit(False)))
-    rows = rows.join(texts_of(docs), "doc_id").repartition("b", "part").sortWithinPartitions("b", "part", "other")
+    # Pairs grow with the corpus, so they are never broadcast.
+    rows = rows.join(texts_of(docs).hint("merge"), "doc_id").repartition("b", "part").sortWithinPartitions("b", "part", "other")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         center = center_keys = center_weights = None
@@ -187,6 +191,73 @@ def similarities(docs: DataFrame, pairs: DataFrame, weights: ShingleWeights) ->
     return rows.select("doc_id", "b", "other", "text").mapInArrow(compare, "a long, b long, similarity double")
 
 
+def _links_across(docs: DataFrame, placed: DataFrame, weights: ShingleWeights, threshold: float) -> DataFrame:
+    """Links ``(a, b)`` between different components of the documents around each center.
+
+    ``placed`` has the center ``b``, ``id``, ``weight`` and ``component`` of documents. Those outside the
+    largest component around their center are compared with all others there. The others are held in
+    parts of bounded size, indexed by shingle, and the documents pass by each part; a document
+    yields one link to each component, so groups of any size yield few rows.
+    """
+    sizes = placed.groupBy("b", "component").agg(F.count("*").alias("n"), F.sum("weight").alias("w"))
+    groups = sizes.groupBy("b").agg(
+        F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("components"),
+        F.ceil(F.sum("w") / PART_SHINGLES).cast("int").alias("parts"),
+    )
+    around = placed.join(groups.where("components > 1"), "b").withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    both = around.select("b", "id", "component", "largest", "own", every)
+    held = both.selectExpr("b", "other as x", "own as y", "false as passing", "id as doc_id", "component")
+    passing = both.where("component != largest").selectExpr("b", "own as x", "other as y", "true as passing", "id as doc_id", "component")
+    cell = ["b", "x", "y"]
+    rows = held.unionByName(passing).join(texts_of(docs).hint("merge"), "doc_id").repartition(*cell)
+    rows = rows.sortWithinPartitions(*cell, "passing").select(*cell, "passing", "doc_id", "component", "text")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, parts, index = None, [], None
+        for batch in slices(batches, _SLICE_BYTES):
+            keys, counts, first = _counted_shingles(batch.column("text"))
+            weight = weights(keys, counts)
+            cells = list(zip(*(batch.column(name).to_pylist() for name in ("b", "x", "y"))))
+            ids, group, passes = (batch.column(name).to_pylist() for name in ("doc_id", "component", "passing"))
+            found = []
+            for i in range(batch.num_rows):
+                own = slice(first[i], first[i + 1])
+                if cells[i] != cell:
+                    cell, parts, index = cells[i], [], None
+                if not passes[i]:
+                    parts.append((ids[i], group[i], keys[own].copy(), weight[own].copy()))
+                elif parts:
+                    index = index or _Index(parts)
+                    found += [(ids[i], b) for b in index.linked(group[i], keys[own], weight[own], threshold)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], ["a", "b"])
+
+    return rows.mapInArrow(compare, "a long, b long")
+
+
+class _Index:
+    """Documents by shingle: ``(id, component, shingles, weights)`` of each."""
+
+    def __init__(self, documents: list[tuple[int, int, np.ndarray, np.ndarray]]):
+        self._ids, self._groups = (np.array([x[i] for x in documents]) for i in (0, 1))
+        self._totals = np.array([x[3].sum() for x in documents])
+        keys = np.concatenate([x[2] for x in documents])
+        order = np.argsort(keys, kind="stable")
+        self._keys = keys[order]
+        self._weights = np.concatenate([x[3] for x in documents])[order]
+        self._rows = np.repeat(np.arange(len(documents)), [len(x[2]) for x in documents])[order]
+
+    def linked(self, group: int, keys: np.ndarray, weights: np.ndarray, threshold: float) -> list[int]:
+        """One document of each other component that is similar enough."""
+        start, end = np.searchsorted(self._keys, keys), np.searchsorted(self._keys, keys, "right")
+        n = end - start
+        at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+        shared = np.bincount(self._rows[at], np.minimum(self._weights[at], np.repeat(weights, n)), len(self._ids))
+        near = (shared >= threshold * (self._totals + weights.sum() - shared)) & (self._groups != group)
+        return self._ids[near][np.unique(self._groups[near], return_index=True)[1]].tolist()
+
+
 def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Groups documents linked by chains of near duplicates.
 
@@ -203,28 +274,27 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
         F.min("doc_id").alias("id"), F.first("weight").alias("weight"), F.first("bands").alias("bands")
     )
     distinct = materialize(distinct, "distinct")
-    bucketed = distinct.select("id", "weight", F.explode("bands").alias("band"))
-    shared = bucketed.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    members = materialize(bucketed.join(shared.select("band", "b"), "band"), "buckets")
-
-    # First each document is compared with the first of its bucket, which links most groups.
-    stars = members.where("id != b").selectExpr("id as a", "b").distinct()
-    close = materialize(similarities(docs, stars, weights).where(F.col("similarity") >= threshold).select("a", "b"), "links")
+    bucketed = distinct.select("id", F.explode("bands").alias("band"))
+    shared = bucketed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = materialize(bucketed.join(shared, "band"), "buckets")
+
+    # First each document is compared with one center of its bucket: the document that shares its
+    # bands with the most others. Of edited copies that is the one nearest to their origin, so most
+    # groups are linked at once.
+    popular = members.groupBy("id").agg(F.sum("n").alias("popular"))
+    centers = members.join(popular, "id").groupBy("band").agg(F.min(F.struct(-F.col("popular"), F.col("id")))["id"].alias("b"))
+    members = members.join(centers, "band")
+    stars = materialize(members.where("id != b").selectExpr("id as a", "b").distinct(), "stars")
+    close = similarities(docs, stars, weights).where(F.col("similarity") >= threshold).select("a", "b")
+    close = materialize(close, "links")
     grouped = components(close)
 
-    # Then the documents of one bucket that are still in different groups are compared with each
-    # other, unless their total weights alone rule the threshold out.
-    placed = members.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("_l"), F.max("component").alias("_m")).where("_l < _m")
-    placed = materialize(placed.join(mixed.select("band"), "band").select("band", "b", "id", "weight", "component"), "open")
-    x, y = placed.alias("x"), placed.alias("y")
-    rest = x.join(y, F.col("x.band") == F.col("y.band")).where(
-        (F.col("x.component") != F.col("y.component")) & (F.col("x.id") > F.col("y.id")) & (F.col("y.id") != F.col("y.b"))
-        & (F.least("x.weight", "y.weight") >= threshold * F.greatest("x.weight", "y.weight"))
-    )
-    rest = materialize(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "rest")
-    if not rest.isEmpty():
-        more = similarities(docs, rest, weights).where(F.col("similarity") >= threshold).select("a", "b")
+    # Then the documents that share a center but are still in different groups are compared with
+    # each other. Those of one bucket share its center, so this covers every pair of a bucket.
+    placed = stars.withColumnRenamed("a", "id").join(distinct.select("id", "weight"), "id").join(grouped, "id", "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "id")), "placed")
+    more = materialize(_links_across(docs, placed, weights, threshold), "more-links")
+    if not more.isEmpty():
         grouped = components(close.unionByName(more))
 
     grouped = distinct.select(*content, "id").join(grouped, "id", "left")

@@ -41,6 +41,10 @@ class PieceModel(DistinctEncoder):
         self._scores = {file.id_to_piece(i): file.get_score(i) for i in plain}
         self._bytes = [file.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self._longest = max(map(len, self._id_of))
+        # By their last two characters, the length of the longest piece.
+        self._reach: dict[str, int] = {}
+        for piece in self._id_of:
+            self._reach[piece[-2:]] = max(len(piece), self._reach.get(piece[-2:], 1))
         self._spelled = [b""] * file.get_piece_size()
         for piece, i in self._id_of.items():
             self._spelled[i] = piece.replace(SPACE, " ").encode()
@@ -67,7 +71,7 @@ class PieceModel(DistinctEncoder):
         for character in characters:
             window += character
             end = len(window)
-            for size in range(min(end, self._longest), 0, -1):
+            for size in range(min(end, self._reach.get(window[-2:], 1)), 0, -1):
                 piece = window[end - size :]
                 if size == 1 or (piece in self._id_of and self._whole(piece)):
                     before = last[end - size]

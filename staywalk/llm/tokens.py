@@ -65,7 +65,8 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 # Byte-level vocabularies write printable bytes as themselves and the others as U+0100 and up.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_WRITTEN = dict(zip([b for b in range(256) if b not in _PRINTABLE], range(256, 512)))
+_WRITTEN = dict(zip([b for b in range(256) if b not in _PRINTABLE], map(chr, range(256, 512))))
+_WRITTEN_WORD = {byte: written for byte, written in _WRITTEN.items() if byte != 10}
 _LATIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 
 
@@ -85,13 +86,17 @@ class Encoder(DistinctEncoder):
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
         # A word is one pre-token, so the vocabulary's merges apply to it at once.
-        words = [x for x in pieces if _LATIN_WORD(x)]
-        others = [x for x in pieces if not _LATIN_WORD(x)]
+        is_word = [_LATIN_WORD(x) is not None for x in pieces]
+        plain = "\n".join(itertools.compress(pieces, is_word))
+        if plain.isascii():
+            plain = plain.replace(" ", _WRITTEN[32])
+        else:
+            plain = plain.encode().decode("latin-1").translate(_WRITTEN_WORD)
         merge = self._tokenizer.model.tokenize
-        found = {x: [t.id for t in merge(x.encode().decode("latin-1").translate(_WRITTEN))] for x in words}
-        encodings = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        found.update((x, e.ids) for x, e in zip(others, encodings))
-        return [found[x] for x in pieces]
+        words = iter([[t.id for t in merge(x)] for x in plain.split("\n")])
+        others = [x for x, word in zip(pieces, is_word) if not word]
+        rest = iter([e.ids for e in self._tokenizer.encode_batch_fast(others, add_special_tokens=False)])
+        return [next(words if word else rest) for word in is_word]
 
     def cut(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         return _pieces(data, offsets)

@@ -12,12 +12,15 @@ walking every row down all trees with joins on the node table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywalk.config import MODEL_FEATURES
 from staywalk.functions.columns import sigmoid
 from staywalk.operators.ordering import prefix_sum
+from staywalk.runtime import materialize
 
 # Largest model (in nodes) that is compiled into an expression; bigger ones are joined.
 MAX_COMPILED_NODES = 20_000
@@ -42,8 +45,13 @@ def _tree_expression(nodes: dict, node_id, features, depth: int = 0) -> Column:
     value = F.col(node["feature"]) if node["feature"] in features else F.lit(None).cast("double")
     yes = _tree_expression(nodes, node["yes_id"], features, depth + 1)
     no = _tree_expression(nodes, node["no_id"], features, depth + 1)
-    missing = _tree_expression(nodes, node["missing_id"], features, depth + 1)
     split = F.lit(node["split_value"]).cast("double")
+    # The branch for missing values mostly equals one of the others and is then not written again.
+    if node["missing_id"] == node["yes_id"]:
+        return F.when(value.isNull() | (value < split), yes).otherwise(no)
+    if node["missing_id"] == node["no_id"]:
+        return F.when(value < split, yes).otherwise(no)
+    missing = _tree_expression(nodes, node["missing_id"], features, depth + 1)
     return F.when(value.isNull(), missing).when(value < split, yes).otherwise(no)
 
 
@@ -70,45 +78,47 @@ def compile_model(
 
 
 def score_by_traversal(features: DataFrame, model: DataFrame, keys: list[str]) -> DataFrame:
-    """Raw scores by moving every (row, tree) down its tree one level per join.
+    """``keys`` and the raw ``score`` of every row, by moving it down each tree one level per join.
 
-    Used for models too large to compile; the node table is joined like any other table.
+    Used for models too large to compile, with the same results: a missing child or an absent tree
+    adds nothing. Each level is written, so it is computed once.
     """
-    nodes = model.dropDuplicates(["tree_id", "node_id"]).select(
-        "tree_id", "node_id", "feature", "split_value", "yes_id", "no_id", "missing_id", "leaf_value"
+    nodes = materialize(
+        model.dropDuplicates(["tree_id", "node_id"]).select(
+            "tree_id", "node_id", "feature", "split_value", "yes_id", "no_id", "missing_id", "leaf_value"
+        ),
+        "nodes",
+    )
+    names = [c for c in MODEL_FEATURES if c in features.columns]
+    values = F.create_map(*[x for c in names for x in (F.lit(c), F.col(c).cast("double"))])
+    rows = materialize(
+        features.select(*keys, values.alias("values")).withColumn("_row", F.monotonically_increasing_id()), "rows"
     )
-    values = F.create_map(*[x for c in MODEL_FEATURES for x in (F.lit(c), F.col(c).cast("double"))])
-    # Every row enters every tree at its root; ids missing from the model drop out at the join.
-    first = nodes.agg(F.min("tree_id")).scalar()
-    last = nodes.agg(F.max("tree_id")).scalar()
-    state = features.select(
-        *keys, values.alias("values"), F.explode(F.sequence(first, last)).alias("tree_id")
-    ).withColumn("node_id", F.lit(0))
-    done = None
+    trees = F.array(*[F.lit(r["tree_id"]) for r in nodes.select("tree_id").distinct().collect()])
+    state = rows.select("_row", "values", F.explode(trees).alias("tree_id")).withColumn("node_id", F.lit(0))
+    leaves = []
     while True:
-        at = state.join(nodes, ["tree_id", "node_id"], "inner")
-        leaves = at.where(F.col("feature").isNull()).select(*keys, "tree_id", "leaf_value")
-        done = leaves if done is None else done.unionByName(leaves)
-        inner = at.where(F.col("feature").isNotNull())
-        if inner.isEmpty():
+        at = materialize(state.join(nodes, ["tree_id", "node_id"]), "level")
+        leaves.append(at.where("feature is null").select("_row", "tree_id", "leaf_value"))
+        at = at.where("feature is not null")
+        if at.isEmpty():
             break
-        v = F.element_at("values", F.col("feature"))
-        state = inner.select(
-            *keys,
-            "values",
-            "tree_id",
-            F.when(v.isNull(), F.col("missing_id"))
-            .when(v < F.col("split_value"), F.col("yes_id"))
-            .otherwise(F.col("no_id"))
-            .alias("node_id"),
-        )
-    return done.groupBy(*keys).agg(F.sum("leaf_value").alias("score"))
-
-
-def score_propensity(features: DataFrame, model: DataFrame, keys=("client_id", "product_id")) -> DataFrame:
-    """(keys..., prediction): the model's booking probability for every row of ``features``."""
+        v = F.try_element_at("values", F.col("feature"))
+        child = F.when(v.isNull(), F.col("missing_id")).when(v < F.col("split_value"), F.col("yes_id"))
+        state = at.select("_row", "values", "tree_id", child.otherwise(F.col("no_id")).alias("node_id"))
+    sums = reduce(DataFrame.unionByName, leaves).groupBy("_row").agg(F.sum("leaf_value").alias("score"))
+    return rows.join(sums, "_row", "left").select(*keys, F.coalesce("score", F.lit(0.0)).alias("score"))
+
+
+def score_propensity(
+    features: DataFrame, model: DataFrame, keys=("client_id", "product_id"), max_nodes: int = MAX_COMPILED_NODES
+) -> DataFrame:
+    """(keys..., prediction): the model's booking probability for every row of ``features``.
+
+    A model of up to ``max_nodes`` nodes is compiled into an expression.
+    """
     keys = list(keys)
-    compiled = compile_model(model)
+    compiled = compile_model(model, max_nodes)
     if compiled is not None:
         return features.select(*keys, sigmoid(compiled).alias("prediction"))
     raw = score_by_traversal(features, model, keys)
@@ -140,7 +150,7 @@ def auc(scored: DataFrame, prediction: str = "prediction", label: str = "booking
     return totals.select(
         (F.coalesce(F.col("p"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("rows"),
         F.coalesce(F.col("p"), F.lit(0)).cast("long").alias("positives"),
-        F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("w") / (F.col("p") * F.col("n"))).alias("auc"),
+        F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("w") / (F.col("p").cast("double") * F.col("n").cast("double"))).alias("auc"),
     )
 
 

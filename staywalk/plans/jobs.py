@@ -60,6 +60,8 @@ def daily_run(
 ) -> DataFrame:
     """Scores, recommends with those scores, archives, batches and delivers one run date.
 
+    Returns the lists of the batches that were sent.
+
     Every output is keyed by the run date and rewritten whole, and delivery skips batches the
     log already records as sent, so rerunning or resuming a stopped run gives the same scores,
     archive and payloads and sends each batch once.
@@ -73,7 +75,7 @@ def daily_run(
     payloads = materialize(payloads)
     payloads.write.mode("overwrite").parquet(f"{out_dir}/payloads/run_date={day}")
     sender = sender or dl.FolderSender(f"{out_dir}/outbox")
-    dl.deliver_batches(
+    log = dl.deliver_batches(
         payloads,
         sender,
         run_key=day,
@@ -81,28 +83,29 @@ def daily_run(
         batch_size=cfg.batch_size,
         pause_seconds=pause_seconds,
     )
-    return batched.select("client_id", "reco", "batch")
+    sent = dl.delivery_log_frame(tables.spark, log).where("sent")
+    return batched.join(sent, "batch", "left_semi").select("client_id", "reco", "batch")
 
 
-def _archived_dates(spark: SparkSession, archive: str) -> set[dt.date]:
+def _finished_dates(spark: SparkSession, log: str) -> set[dt.date]:
     from pyspark.errors import AnalysisException
 
     try:
-        done = csv_io.read_recommendations_csv(spark, archive).select("run_date").distinct().collect()
+        return {r["run_date"] for r in spark.read.schema("run_date date").parquet(log).distinct().collect()}
     except AnalysisException:
         return set()
-    return {r["run_date"] for r in done}
 
 
 def backfill(tables: Tables, cfg: RunConfig, first, last, archive: str) -> DataFrame:
     """Recommendations for every run date from ``first`` to ``last``, one archive partition each.
 
-    Dates already in the archive are not recomputed, so a stopped backfill resumes where it
-    stopped. Each date has its own click window and catalog snapshot; a date without a snapshot
-    writes nothing.
+    Finished dates are logged beside the archive, those without lists too, and are not computed
+    again, so a stopped backfill resumes where it stopped. Each date has its own click window and
+    catalog snapshot; a date without a snapshot writes nothing.
     """
     spark = tables.spark
-    done = _archived_dates(spark, archive)
+    log = f"{archive}-finished"
+    done = _finished_dates(spark, log)
     snapshot_days = {
         r["day"]
         for r in (
@@ -116,9 +119,10 @@ def backfill(tables: Tables, cfg: RunConfig, first, last, archive: str) -> DataF
     while day <= as_date(last):
         if day not in done and (day - dt.timedelta(days=1)) in snapshot_days:
             recommend_and_archive(tables, cfg.with_(run_date=day), archive)
+            spark.createDataFrame([(day,)], "run_date date").coalesce(1).write.mode("append").parquet(log)
         day += dt.timedelta(days=1)
     lo, hi = F.lit(as_date(first)), F.lit(as_date(last))
-    if not _archived_dates(spark, archive):
+    if not _finished_dates(spark, log):
         return spark.createDataFrame([], "run_date date, client_id string, reco array<string>")
     out = csv_io.read_recommendations_csv(spark, archive)
     return out.where(F.col("run_date").between(lo, hi)).select(
@@ -189,6 +193,12 @@ def recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_and_archive(tables, cfg, f"{out}/archive")
 
 
+def recommendation_run_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily lists from 30 days of clicks, which most walked clients need to reach ten products."""
+    tables, cfg, out = _job(spark, data_dir, "recommendation_run_30d", click_window_days=30)
+    return recommend_and_archive(tables, cfg, f"{out}/archive")
+
+
 def sink_recommendations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, cfg, out = _job(spark, data_dir, "sink_recommendations_csv")
     recommend_and_archive(tables, cfg, f"{out}/archive")

@@ -49,19 +49,13 @@ def read_propensity_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_recommendations_csv(recos: DataFrame, path: str, run_date) -> None:
-    """Archives (client_id, reco) under ``run_date=R``; only that date's folder is replaced."""
-    out = recos.select(
-        "client_id",
-        F.to_json("reco").alias("reco_json"),
-        F.lit(as_date(run_date)).alias("run_date"),
-    )
-    (
-        _keep_spaces(out.write.mode("overwrite"))
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .partitionBy("run_date")
-        .csv(path)
-    )
+    """Archives (client_id, reco) under ``run_date=R``, replacing that date's folder and no other.
+
+    A run without lists leaves the date empty.
+    """
+    out = recos.select("client_id", F.to_json("reco").alias("reco_json"))
+    writer = _keep_spaces(out.write.mode("overwrite")).option("header", True)
+    writer.csv(f"{path}/run_date={as_date(run_date).isoformat()}")
 
 
 def read_recommendations_csv(spark: SparkSession, path: str) -> DataFrame:

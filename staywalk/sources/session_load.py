@@ -1,16 +1,16 @@
 """Loading raw session shards into a clean visit table, with quarantine and per-shard counts.
 
 A visit is quarantined when its client id is missing or blank, its hits are missing or empty,
-or its start time is missing. Among the rest, exact repeats (equal in every column, hits
-included) are kept once. Kept visits are written partitioned by shard date and quarantined rows
-with their reason; reloading a shard replaces only that shard's partitions, so loading twice
-leaves the same tables and counts.
+or its start time is missing. Exact repeats (equal in every column, hits included) are stored
+once, with the number of copies. All rows of a shard, quarantined ones with their reason, are one
+partition of one table, so reloading a shard replaces all that was stored of it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staywalk.sources.sessions import SESSION_SCHEMA
 
@@ -26,33 +26,36 @@ def quarantine_reason():
 def load_sessions(spark: SparkSession, raw_path: str, out_dir: str) -> DataFrame:
     """Loads every shard of ``raw_path`` into ``out_dir``; returns counts per shard date.
 
-    Duplicates are removed with a distinct over whole rows, a shuffle keyed by the full row, so a
-    client with many visits is spread by its visits' contents.
+    Repeats are found by grouping whole rows, a shuffle keyed by the full row, so a client with many
+    visits is spread by its visits' contents.
     """
-    raw = spark.read.schema(SESSION_SCHEMA).parquet(raw_path).withColumn("reason", quarantine_reason())
-    kept = raw.where(F.col("reason").isNull()).drop("reason").distinct()
-    dynamic = {"partitionOverwriteMode": "dynamic"}
-    kept.write.mode("overwrite").options(**dynamic).partitionBy("date").parquet(f"{out_dir}/visits")
-    quarantined = raw.where(F.col("reason").isNotNull())
-    quarantined.write.mode("overwrite").options(**dynamic).partitionBy("date").parquet(f"{out_dir}/quarantine")
-
-    stored = spark.read.schema(SESSION_SCHEMA).parquet(f"{out_dir}/visits")
-    loaded = stored.groupBy("date").agg(
-        F.count(F.lit(1)).alias("loaded"),
-        # The start day in UTC, as whole days since the epoch, against the shard's day.
-        F.count_if(
-            F.floor(F.col("visitStartTime") / F.lit(86400)) < F.datediff("date", F.lit("1970-01-01"))
-        ).alias("late"),
-    )
-    read = raw.groupBy("date").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
-    )
-    return read.join(loaded, "date", "left").select(
-        "date",
-        "rows_read",
-        F.coalesce("loaded", F.lit(0)).cast("long").alias("loaded"),
-        (F.col("rows_read") - F.col("quarantined") - F.coalesce("loaded", F.lit(0))).cast("long").alias("duplicates"),
-        F.col("quarantined").cast("long").alias("quarantined"),
-        F.coalesce("late", F.lit(0)).cast("long").alias("late"),
+    raw = spark.read.schema(SESSION_SCHEMA).parquet(raw_path)
+    rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("reason", quarantine_reason())
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("date").parquet(f"{out_dir}/visits")
+
+    good = F.col("reason").isNull()
+    # The start day in UTC, as whole days since the epoch, against the shard's day.
+    late = F.floor(F.col("visitStartTime") / F.lit(86400)) < F.datediff("date", F.lit("1970-01-01"))
+
+    def total(value) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+    shards = raw.select("date").distinct()
+    return _stored(spark, out_dir).join(shards, "date", "left_semi").groupBy("date").agg(
+        total("copies").alias("rows_read"),
+        F.count_if(good).alias("loaded"),
+        total(F.when(good, F.col("copies") - 1)).alias("duplicates"),
+        total(F.when(~good, F.col("copies"))).alias("quarantined"),
+        F.count_if(good & late).alias("late"),
     )
+
+
+def _stored(spark: SparkSession, out_dir: str) -> DataFrame:
+    schema = StructType([*SESSION_SCHEMA]).add("copies", "long").add("reason", "string")
+    return spark.read.schema(schema).parquet(f"{out_dir}/visits")
+
+
+def read_visits(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The clean visits of all loaded shards."""
+    return _stored(spark, out_dir).where("reason is null").drop("copies", "reason")

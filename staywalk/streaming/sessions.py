@@ -33,7 +33,7 @@ def stream_source(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def session_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def session_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1_000) -> DataFrame:
     return (
         spark.readStream.schema(session_schema(CLICK_HIT_FIELDS))
         .option("maxFilesPerTrigger", max_files_per_trigger)

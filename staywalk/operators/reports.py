@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staywalk.operators.ordering import prefix_sum
+from staywalk.runtime import materialize
+
 # log2 of the sketch's register count: relative error about 1.04 / sqrt(2^14) = 0.8%.
 VIEWER_SKETCH_LG_K = 14
 
@@ -21,19 +24,6 @@ def approx_viewers(clicks: DataFrame, lg_k: int = VIEWER_SKETCH_LG_K) -> DataFra
     )
 
 
-def viewer_sketches(clicks: DataFrame, lg_k: int = VIEWER_SKETCH_LG_K) -> DataFrame:
-    """Per-day sketches of each (product_id, country), to be unioned over any window later."""
-    return clicks.withColumn("day", F.to_date(F.timestamp_seconds("hit_sec"))).groupBy(
-        "product_id", "country", "day"
-    ).agg(F.hll_sketch_agg("client_id", lg_k).alias("sketch"))
-
-
-def viewers_from_sketches(sketches: DataFrame) -> DataFrame:
-    return sketches.groupBy("product_id", "country").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("viewers")
-    )
-
-
 def hit_rate(lists: DataFrame, purchases: DataFrame) -> DataFrame:
     """Listed clients, those who bought anything in the horizon, and those who bought a listed product.
 
@@ -52,3 +42,30 @@ def hit_rate(lists: DataFrame, purchases: DataFrame) -> DataFrame:
         F.count_if(F.col("tag") == "buyer").alias("buyers"),
         F.count_if(F.col("tag") == "hit").alias("hits"),
     )
+
+
+def booking_paths(views: DataFrame, purchases: DataFrame) -> DataFrame:
+    """What each buyer viewed before booking a property.
+
+    Both inputs have (client_id, hit_sec, product_id). One row per purchased (client_id, product_id):
+    ``booked_sec`` (its first purchase), ``first_view_sec`` and ``views`` of that product before, and
+    ``other_products`` (distinct others viewed before). Hits without a time do not count. Other
+    products come from a running count over each client's first views, so a client with many
+    views and purchases needs one row for each and not one for each pair.
+    """
+    key = ["client_id", "product_id"]
+    views = materialize(views.where("hit_sec is not null").select(*key, "hit_sec").distinct(), "views")
+    booked = purchases.where("hit_sec is not null").groupBy(*key).agg(F.min("hit_sec").alias("booked_sec"))
+    booked = materialize(booked, "booked")
+    own = booked.join(views, key).where("hit_sec < booked_sec").groupBy(*key)
+    own = own.agg(F.min("hit_sec").alias("first_view_sec"), F.count("*").alias("views"))
+    # At equal seconds a purchase comes first: only earlier views count.
+    firsts = views.groupBy(*key).agg(F.min("hit_sec").alias("sec"), F.lit(1).alias("viewed"))
+    events = booked.select(*key, F.col("booked_sec").alias("sec"), F.lit(0).alias("viewed")).unionByName(firsts)
+    seen = prefix_sum(materialize(events, "events"), ["client_id"], ["sec", "viewed", "product_id"], "viewed", "seen")
+    paths = booked.join(seen.where("viewed = 0").select(*key, "seen"), key).join(own, key, "left")
+    count = F.coalesce("views", F.lit(0))
+    return paths.select(
+        *key, "booked_sec", "first_view_sec", count.alias("views"),
+        (F.col("seen") - F.when(count > 0, 1).otherwise(0)).cast("long").alias("other_products"),
+    )

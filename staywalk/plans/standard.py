@@ -8,8 +8,6 @@ stages (flattening, filters, pivots) cover the feature window of that run date.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +25,7 @@ from staywalk.operators import clickstream as cs
 from staywalk.operators import features as ft
 from staywalk.operators import graph as gr
 from staywalk.operators import ranking as rk
+from staywalk.operators import reports
 from staywalk.operators import scoring as sc
 from staywalk.operators import walks as wk
 from staywalk.plans.propensity import PropensityRun
@@ -328,5 +327,7 @@ def propensity_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.auc(labelled)
 
 
-def _day(value) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
+def booking_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buyers of the feature window viewed before each booking."""
+    sessions = _feature_sessions(spark, data_dir, CLICK_HIT_FIELDS)
+    return reports.booking_paths(cs.distinct_clicks(sessions), cs.purchase_events(sessions))

@@ -498,3 +498,19 @@ SELECT client_id, product_id, country,
        sum(pow(0.94::DOUBLE, (anchor - hit_sec) / 86400.0)) AS affinity, anchor
 FROM all_clicks, (SELECT max(hit_sec) + 3600 AS anchor FROM all_clicks)
 GROUP BY client_id, product_id, country, anchor"""
+
+
+_EVENTS_CTE = """events AS (
+  SELECT DISTINCT code, client_id, hit_sec, p.productSKU AS product_id FROM (
+    SELECT h.eCommerceAction.action_type AS code, clientId AS client_id,
+           visitStartTime + (h.time // 1000) AS hit_sec, UNNEST(h.product) AS p
+    FROM feature_hits)
+  WHERE client_id IS NOT NULL AND p.productSKU IS NOT NULL AND hit_sec IS NOT NULL)"""
+BOOKING_PATHS_SQL = _with(PARAMS_CTE, FEATURE_HITS_CTE, _EVENTS_CTE) + """
+SELECT b.client_id, b.product_id, b.booked_sec,
+       min(v.hit_sec) FILTER (WHERE v.product_id = b.product_id) AS first_view_sec,
+       count(*) FILTER (WHERE v.product_id = b.product_id) AS views,
+       count(DISTINCT v.product_id) FILTER (WHERE v.product_id <> b.product_id) AS other_products
+FROM (SELECT client_id, product_id, min(hit_sec) AS booked_sec FROM events WHERE code = '6' GROUP BY ALL) b
+LEFT JOIN (SELECT * FROM events WHERE code = '2') v ON v.client_id = b.client_id AND v.hit_sec < b.booked_sec
+GROUP BY b.client_id, b.product_id, b.booked_sec"""

@@ -9,8 +9,9 @@ boundary are final and leave the window. A text of any length thus needs constan
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,15 +42,22 @@ class PieceModel(DistinctEncoder):
         self._scores = {file.id_to_piece(i): file.get_score(i) for i in plain}
         self._bytes = [file.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self._longest = max(map(len, self._id_of))
-        # By their last two characters, the length of the longest piece.
-        self._reach: dict[str, int] = {}
+        # By their last three characters, the lengths of the pieces, the longest first.
+        sizes: dict[str, set[int]] = {}
         for piece in self._id_of:
-            self._reach[piece[-2:]] = max(len(piece), self._reach.get(piece[-2:], 1))
+            if len(piece) > 2:
+                sizes.setdefault(piece[-3:], {1, 2}).add(len(piece))
+        self._sizes = {ending: tuple(sorted(found, reverse=True)) for ending, found in sizes.items()}
         self._spelled = [b""] * file.get_piece_size()
         for piece, i in self._id_of.items():
             self._spelled[i] = piece.replace(SPACE, " ").encode()
         for byte, i in enumerate(self._bytes):
             self._spelled[i] = bytes([byte])
+        # For each two bytes, whether the second starts a character and no piece has them in a row.
+        self._apart = np.repeat([[b & 0xC0 != 0x80 for b in range(256)]], 256, 0).ravel()
+        for i in self._id_of.values():
+            spelled = np.frombuffer(self._spelled[i], np.uint8).astype(np.uint16)
+            self._apart[(spelled[:-1] << 8) | spelled[1:]] = False
         self._follows = lru_cache(1 << 20)(lambda left, right: self._merged(left + right) == [left, right])
         self._whole = lru_cache(1 << 17)(lambda piece: self._merged(piece) == [piece])
 
@@ -63,25 +71,27 @@ class PieceModel(DistinctEncoder):
             i = min(pairs)[1]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
-    def stream(self, characters: Iterable[str]) -> Iterator[int]:
-        """Ids of a text in which spaces are already written as U+2581."""
-        # last[k] is the piece that ends after k characters of the window; last[0] is the piece
-        # before the window, which decides what may follow it, and empty at a text's start.
-        window, last = "", [""]
-        for character in characters:
-            window += character
-            end = len(window)
-            for size in range(min(end, self._reach.get(window[-2:], 1)), 0, -1):
-                piece = window[end - size :]
-                if size == 1 or (piece in self._id_of and self._whole(piece)):
-                    before = last[end - size]
-                    if not before or self._follows(before, piece):
+    def stream(self, text: str) -> Iterator[list[int]]:
+        """Ids of a text in which spaces are already written as U+2581, some at a time."""
+        # last[k] is the piece that ends k characters after base, where the window begins; last[0] is
+        # the piece before the window, which decides what may follow it, and empty at a text's start.
+        base, last = 0, [""]
+        known, whole, follows, sizes_of = self._id_of, self._whole, self._follows, self._sizes.get
+        for end in range(1, len(text) + 1):
+            for size in sizes_of(text[end - 3 : end] if end > 2 else "", (2, 1)):
+                start = end - size
+                if start < base:
+                    continue
+                piece = text[start:end]
+                if size == 1 or (piece in known and whole(piece)):
+                    before = last[start - base]
+                    if not before or follows(before, piece):
                         last.append(piece)
                         break
-            if end >= 2 * self._longest and (final := self._agreed(last)):
-                yield from self._back(last, final)
-                window, last = window[final:], last[final:]
-        yield from self._back(last, len(window))
+            if end - base >= 2 * self._longest and (final := self._agreed(last)):
+                yield self._back(last, final)
+                base, last = base + final, last[final:]
+        yield self._back(last, len(text) - base)
 
     def _agreed(self, last: list[str]) -> int:
         """The boundary through which the ways to all positions that can be continued go."""
@@ -104,12 +114,12 @@ class PieceModel(DistinctEncoder):
         return ids
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
-        return [list(self.stream(piece.replace(" ", SPACE))) for piece in pieces]
+        return [list(chain.from_iterable(self.stream(piece.replace(" ", SPACE)))) for piece in pieces]
 
     def cut(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        # No piece goes on with a space after another character, so all ways meet there.
+        # Characters that no piece has side by side are never merged, so all ways meet between them.
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = (data[1:] == 32) & (data[:-1] != 32)
+        cuts[1:-1] = self._apart[(data[:-1].astype(np.uint16) << 8) | data[1:]]
         cuts[offsets] = True
         return np.flatnonzero(cuts[:-1])
 
@@ -123,13 +133,19 @@ class PieceModel(DistinctEncoder):
         return b"".join(map(self._spelled.__getitem__, ids.tolist()))[1:]
 
 
+@lru_cache(1)
+def _loaded(model: bytes) -> PieceModel:
+    """One model for all tasks of a Python worker, so that what it has encoded stays known."""
+    return PieceModel(model)
+
+
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, ``n_pieces``, ``pieces`` (ids as unsigned 32-bit little-endian) of every whole text."""
     with open(model_file, "rb") as file:
         model = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceModel(model)
+        encoder = _loaded(model)
         for batch in slices(batches, TEXT_BYTES):
             ids, counts = encoder(batch.column("text"))
             own = [x.astype("<u4").tobytes() for x in np.split(ids, np.cumsum(counts)[:-1])]
@@ -147,7 +163,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
         model = file.read()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = PieceModel(model)
+        decoder = _loaded(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

@@ -99,7 +99,7 @@ def product_view_seconds(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _product_events(sessions: DataFrame, code: str) -> DataFrame:
+def product_events(sessions: DataFrame, code: str) -> DataFrame:
     """(client_id, hit_sec, product_id) of every product of the hits with action ``code``."""
     return (
         _hits(sessions, "clientId", "visitStartTime")
@@ -118,12 +118,12 @@ def _product_events(sessions: DataFrame, code: str) -> DataFrame:
 
 def distinct_clicks(sessions: DataFrame) -> DataFrame:
     """One product-view click per (client_id, hit_sec, product_id); ids kept exactly as given."""
-    return _product_events(sessions, ACTION_PRODUCT_VIEW).distinct()
+    return product_events(sessions, ACTION_PRODUCT_VIEW).distinct()
 
 
 def purchase_events(sessions: DataFrame) -> DataFrame:
     """(client_id, hit_sec, product_id) of every purchased product, repeats kept."""
-    return _product_events(sessions, ACTION_PURCHASE)
+    return product_events(sessions, ACTION_PURCHASE)
 
 
 def distinct_bookings(sessions: DataFrame) -> DataFrame:
@@ -137,75 +137,66 @@ def distinct_bookings(sessions: DataFrame) -> DataFrame:
 
 
 def join_click_country(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Inner join of clicks to the (product_id, country) catalog, deduplicated.
+    """Inner join of distinct clicks to the distinct (product_id, country) pairs of a catalog.
 
     Unlisted products vanish and a product listed under two countries yields a click in each.
     The catalog is one snapshot day and does not grow with the click window; the planner
     broadcasts it when its measured size allows and otherwise shuffles both sides.
     """
-    return (
-        clicks.join(catalog, "product_id", "inner")
-        .select("client_id", "hit_sec", "product_id", "country")
-        .distinct()
-    )
+    return clicks.join(catalog, "product_id", "inner").select("client_id", "hit_sec", "product_id", "country")
 
 
 HIT_KEYS = ["date", "client_id", "visit_id", "visit_start_time", "time_ms", "hit_number"]
 
 
-def _dimension_rows(hits: DataFrame, *extra) -> DataFrame:
-    """One row per custom dimension of each hit (one row with a null dimension for none)."""
-    return hits.select(
+def _dimension(index: int):
+    """Largest value of a hit's custom dimension ``index``, comparing text by code point."""
+    own = F.filter("hit.customDimensions", lambda d: d["index"] == F.lit(index))
+    return F.array_max(F.transform(own, lambda d: d["value"]))
+
+
+def _one_row_per_hit(hits: DataFrame, *more: str, **values) -> DataFrame:
+    """Merges repeated hits; each column of ``values`` keeps its largest value."""
+    rows = hits.select(
         *_visit_columns(),
         F.col("hit.time").alias("time_ms"),
         F.col("hit.hitNumber").alias("hit_number"),
-        *extra,
-        F.explode_outer("hit.customDimensions").alias("d"),
+        *more,
+        *[value.alias(name) for name, value in values.items()],
     )
-
-
-def _pivoted(index: int):
-    """Largest value of dimension ``index`` in the group, comparing text by code point."""
-    return F.max(F.when(F.col("d.index") == F.lit(index), F.col("d.value")))
+    return rows.groupBy(*HIT_KEYS, *more).agg(*[F.max(name).alias(name) for name in values])
 
 
 def pivot_dimensions(sessions: DataFrame, category: str, action: str, mapping: dict) -> DataFrame:
     """Turns the custom dimensions of one page event into one wide row per hit.
 
-    For every index of ``mapping`` the column holds the largest value with that index, or null.
-    The dimensions are expanded and re-aggregated per hit key; the aggregation is combined
-    inside each task first, so the shuffle carries about one row per hit, and repeated visit
-    rows merge into one.
+    For every index of ``mapping`` the column holds the largest value with that index, or null. The
+    values are taken inside the hit, so a hit is one row throughout; repeated visit rows merge.
     """
     hits = page_hits(sessions, category, action).where(F.col("clientId").isNotNull())
-    return _dimension_rows(hits).groupBy(*HIT_KEYS).agg(
-        *[_pivoted(index).alias(name) for index, name in mapping.items()]
-    )
+    return _one_row_per_hit(hits, **{name: _dimension(index) for index, name in mapping.items()})
 
 
 def page_rows(sessions: DataFrame, pages: dict) -> DataFrame:
     """Wide rows of several page events from one pass: a ``page`` column names the event.
 
-    ``pages`` maps a page name to ((category, action), {index: column}); every mapped column
-    appears, pivoted per (hit key, page).
+    ``pages`` maps a page name to ((category, action), {index: column}). Every mapped column appears,
+    null on pages that do not map it.
     """
     hits = _hits(sessions, "date", "clientId", "visitId", "visitStartTime").where(
         F.col("clientId").isNotNull()
     )
-    page = None
-    for name, ((cat, act), _) in pages.items():
-        match = (F.col("hit.eventInfo.eventCategory") == F.lit(cat)) & (
-            F.col("hit.eventInfo.eventAction") == F.lit(act)
+    page = F.lit(None)
+    values: dict = {}
+    for name, ((category, action), mapping) in pages.items():
+        match = (F.col("hit.eventInfo.eventCategory") == F.lit(category)) & (
+            F.col("hit.eventInfo.eventAction") == F.lit(action)
         )
-        page = F.when(match, F.lit(name)) if page is None else page.when(match, F.lit(name))
-    columns = {}
-    for _, (_, mapping) in pages.items():
+        page = F.when(match, F.lit(name)).otherwise(page)
         for index, column in mapping.items():
-            columns.setdefault(column, index)
-    rows = _dimension_rows(hits.withColumn("page", page).where(F.col("page").isNotNull()), "page")
-    return rows.groupBy(*HIT_KEYS, "page").agg(
-        *[_pivoted(index).alias(column) for column, index in columns.items()]
-    )
+            others = values.get(column, F.lit(None))
+            values[column] = F.when(F.col("page") == F.lit(name), _dimension(index)).otherwise(others)
+    return _one_row_per_hit(hits.withColumn("page", page).where(F.col("page").isNotNull()), "page", **values)
 
 
 def pages_of(rows: DataFrame, page: str, mapping: dict) -> DataFrame:

@@ -10,11 +10,10 @@ already logged as sent.
 from __future__ import annotations
 
 import json
-import os
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,20 +62,22 @@ Sender = Callable[[str, str], str]
 class FolderSender:
     """A sender that drops each payload as a JSON file named by its idempotency key.
 
-    Sending the same key again overwrites the same file, so repeated sends are harmless. A
-    separate uploader can forward the folder to the push service.
+    The folder may be on any storage that Spark can write to. Sending the same key again overwrites
+    the same file, so repeated sends are harmless. A separate uploader can forward the folder to the
+    push service.
     """
 
-    def __init__(self, folder: str):
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self.folder = folder
 
     def __call__(self, key: str, payload: str) -> str:
-        os.makedirs(self.folder, exist_ok=True)
-        path = os.path.join(self.folder, f"{key}.json")
-        tmp = path + ".partial"
-        with open(tmp, "w", encoding="utf-8") as out:
-            out.write(payload)
-        os.replace(tmp, path)
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{key}.json")
+        out = path.getFileSystem(self._spark._jsc.hadoopConfiguration()).create(path, True)
+        try:
+            out.write(bytearray(payload.encode("utf-8")))
+        finally:
+            out.close()
         return json.dumps({"status": "stored", "clients": len(json.loads(payload))})
 
 

@@ -17,10 +17,6 @@ CLIENT = "client"
 PRODUCT = "product"
 
 
-def _other_side(side_col: str = "side"):
-    return F.when(F.col(side_col) == CLIENT, F.lit(PRODUCT)).otherwise(F.lit(CLIENT))
-
-
 def bucket_width():
     """Bucket width of a node's weight range: ceil(total / degree), at least 1."""
     return F.expr("(total + degree - 1) div degree")
@@ -32,9 +28,13 @@ def dense_client_index(affinity: DataFrame) -> DataFrame:
     return global_row_number(clients, ["client_id"], "client_idx")
 
 
-def client_product_edges(weighted: DataFrame, index: DataFrame) -> DataFrame:
-    """Rows with a positive weight, with the client's dense index attached."""
-    return weighted.where(F.col("weight") >= 1).join(index, "client_id", "inner")
+def positive_edges(weighted: DataFrame) -> DataFrame:
+    return weighted.where(F.col("weight") >= 1)
+
+
+def client_product_edges(edges: DataFrame, index: DataFrame) -> DataFrame:
+    """Edges with the client's dense index attached."""
+    return edges.join(index, "client_id", "inner")
 
 
 def cumulative_client_weights(edges: DataFrame) -> DataFrame:
@@ -119,22 +119,11 @@ def guide_table(graph: DataFrame) -> DataFrame:
     With ``width = ceil(total / degree)`` a draw ``r`` falls in bucket ``r div width``, and each
     bucket overlaps about two intervals, so looking a draw up is an equi-join on (node, bucket)
     with a range test instead of a scan of all the node's neighbours. Each edge is copied to the
-    buckets its interval spans; the table holds at most twice as many rows as the graph. The
-    destination node's total and width travel with the edge so that one join moves a walker.
+    buckets its interval spans; the table holds at most twice as many rows as the graph.
     """
-    with_width = graph.withColumn("width", bucket_width())
-    dst_nodes = with_width.select(
-        "country",
-        F.col("side").alias("dst_side"),
-        F.col("src").alias("dst"),
-        F.col("total").alias("dst_total"),
-        F.col("width").alias("dst_width"),
-    ).distinct()
-    bucketed = with_width.withColumn(
-        "bucket", F.explode(F.sequence(F.expr("lo div width"), F.expr("(hi - 1) div width")))
-    ).withColumn("dst_side", _other_side())
-    return bucketed.join(dst_nodes, ["country", "dst_side", "dst"], "inner").select(
-        "country", "side", "src", "bucket", "lo", "hi", "dst", "dst_total", "dst_width"
+    buckets = F.sequence(F.expr("lo div width"), F.expr("(hi - 1) div width"))
+    return graph.withColumn("width", bucket_width()).select(
+        "country", "side", "src", F.explode(buckets).alias("bucket"), "lo", "hi", "dst"
     )
 
 
@@ -144,13 +133,12 @@ def weighted_neighbor_pick(draws: DataFrame, graph: DataFrame) -> DataFrame:
     That is the first neighbour in list order whose cumulative weight exceeds the draw, since the
     intervals tile ``[0, total)``.
     """
-    guide = guide_table(graph).select("country", "side", "src", "bucket", "lo", "hi", "dst")
     widths = graph.select("country", "side", "src", bucket_width().alias("width")).distinct()
     located = draws.join(widths, ["country", "side", "src"], "inner").withColumn(
         "bucket", F.expr("draw div width")
     )
     return (
-        located.join(guide, ["country", "side", "src", "bucket"], "inner")
+        located.join(guide_table(graph), ["country", "side", "src", "bucket"], "inner")
         .where((F.col("lo") <= F.col("draw")) & (F.col("draw") < F.col("hi")))
         .select("country", "side", "src", "draw", "dst")
     )

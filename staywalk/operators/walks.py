@@ -7,9 +7,10 @@ of (seed, walker, walk, hop), so results depend on the seed only, never on parti
 order or retried tasks.
 
 The interval table is broadcast when a count shows it fits ``broadcast_max_rows``; then the whole
-walk runs without a shuffle. Otherwise the table is hash-partitioned once on the join key and
-materialised, every hop shuffles only the walker state onto it, and the state is checkpointed every
-few hops so that a lost executor costs at most those hops.
+walk runs without a shuffle. Otherwise it is stored once, bucketed by the join key, every hop
+shuffles only the walkers onto it, and their state is written every few hops so that a lost executor
+costs at most those hops. A node has about as many join keys as neighbours, so a busy one is spread
+over many tasks.
 """
 
 from __future__ import annotations
@@ -19,11 +20,14 @@ from pyspark.sql import functions as F
 
 from staywalk.config import DEFAULT_SEED, MIN_LIST_SIZE, WALK_LENGTH, WALKS_PER_CLIENT
 from staywalk.functions.columns import seeded_draw
-from staywalk.operators.graph import CLIENT, PRODUCT, bucket_width
-from staywalk.runtime import checkpoint_partitioned, materialize, shuffle_partitions
+from staywalk.operators.graph import CLIENT, PRODUCT, bucket_width, guide_table
+from staywalk.runtime import materialize, materialize_bucketed, shuffle_partitions
 
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
+# Walks that one task carries from hop to hop.
+WALKS_PER_TASK = 500_000
+
 
 def walkers(audience: DataFrame, edges: DataFrame, home: DataFrame) -> DataFrame:
     """Distinct audience clients that have edges, each with its home country."""
@@ -53,38 +57,28 @@ class WalkGraph:
             .withColumn("width", bucket_width())
             .withColumn("nid", F.monotonically_increasing_id())
         )
-        src = self.nodes.select("country", "side", "src", "nid", "width")
+        src = self.nodes.select("country", "side", "src", F.col("nid").alias("slot_nid"))
+        # A neighbour's own total and width travel with the edge, so that one join moves a walker.
         dst = self.nodes.select(
             "country",
-            F.col("side").alias("dst_side"),
+            F.when(F.col("side") == CLIENT, F.lit(PRODUCT)).otherwise(F.lit(CLIENT)).alias("side"),
             F.col("src").alias("dst"),
             F.col("nid").alias("dst_nid"),
             F.col("total").alias("dst_total"),
             F.col("width").alias("dst_width"),
         )
-        other = F.when(F.col("side") == CLIENT, F.lit(PRODUCT)).otherwise(F.lit(CLIENT))
         guide = (
-            graph.join(src, ["country", "side", "src"])
-            .withColumn("dst_side", other)
-            .join(dst, ["country", "dst_side", "dst"])
-            .select(
-                "nid",
-                F.explode(F.sequence(F.expr("lo div width"), F.expr("(hi - 1) div width"))).alias("bucket"),
-                "lo",
-                "hi",
-                "dst_nid",
-                "dst_total",
-                "dst_width",
-            )
-            .withColumnRenamed("nid", "slot_nid")
-            .withColumnRenamed("bucket", "slot_bucket")
+            guide_table(graph)
+            .join(src, ["country", "side", "src"])
+            .join(dst, ["country", "side", "dst"])
+            .select("slot_nid", F.col("bucket").alias("slot_bucket"), "lo", "hi", "dst_nid", "dst_total", "dst_width")
         )
         guide = materialize(guide, "walk-guide")
-        if guide.count() <= broadcast_max_rows:
-            self.lookup, self.broadcast = F.broadcast(guide), True
+        self.broadcast = guide.count() <= broadcast_max_rows
+        if self.broadcast:
+            self.lookup = F.broadcast(guide)
         else:
-            self.lookup = checkpoint_partitioned(guide.repartition(self.n_parts, "slot_nid", "slot_bucket"))
-            self.broadcast = False
+            self.lookup = materialize_bucketed(guide, ["slot_nid", "slot_bucket"], self.n_parts).hint("merge")
 
     def starts(self, walker_rows: DataFrame) -> DataFrame:
         """Walkers with their node id, total and bucket width in their home-country graph."""
@@ -97,6 +91,9 @@ class WalkGraph:
         )
         return walker_rows.join(clients, ["country", "client_id"], "inner")
 
+    def client_names(self) -> DataFrame:
+        return self.nodes.where(F.col("side") == CLIENT).select(F.col("nid").alias("walker"), F.col("src").alias("client_id"))
+
     def product_names(self) -> DataFrame:
         return self.nodes.where(F.col("side") == PRODUCT).select(
             F.col("nid").alias("product_nid"), F.col("src").alias("product_id")
@@ -111,20 +108,24 @@ def walk_paths(
     seed: int = DEFAULT_SEED,
     checkpoint_every: int = 4,
 ) -> DataFrame:
-    """One row per (client_id, walk) with the node ids of the ``length`` visited products.
+    """One row per (walker, walk) with the node ids of the ``length`` visited products.
+
+    ``walker`` is the node id of the client in its home country.
 
     Step ``s`` of walk ``w`` uses hop ``2s`` (client to product) and, before the next step, hop
     ``2s + 1`` (product back to a client); the hop after the last product is never needed. Each
     step's product goes to its own column, so no array grows from join to join.
     """
     steps = [f"_step{s}" for s in range(length)]
+    tasks = max(walk_graph.n_parts, walker_rows.count() * walks // WALKS_PER_TASK + 1)
     state = (
         walk_graph.starts(walker_rows)
         .withColumn("walk", F.explode(F.sequence(F.lit(0), F.lit(walks - 1))))
         .withColumn("walk_hash", walk_hash(seed, "client_id", "walk"))
-        .repartition(walk_graph.n_parts, "client_id", "walk")
+        .select(F.col("cur").alias("walker"), "walk", "walk_hash", "cur", "cur_total", "cur_width")
+        .repartition(tasks, "walker", "walk")
     )
-    carried = ["client_id", "walk", "walk_hash"]
+    carried = ["walker", "walk", "walk_hash"]
     for hop in range(2 * length - 1):
         # The draw and its bucket are declared non-null, so the optimizer has no null check to
         # infer and copy into the previous hop's join condition; each hash is computed once.
@@ -147,7 +148,7 @@ def walk_paths(
             carried = carried + [steps[hop // 2]]
         if not walk_graph.broadcast and (hop + 1) % checkpoint_every == 0:
             state = materialize(state, "walk-state")
-    return state.select("client_id", "walk", F.array(*steps).alias("path"))
+    return state.select("walker", "walk", F.array(*steps).alias("path"))
 
 
 def walk_hash(seed: int, client_col: str, walk_col: str):
@@ -162,8 +163,9 @@ def hop_draw(walk_hash_col: str, hop: int, total_col: str):
 
 def random_walk_visits(paths: DataFrame, walk_graph: WalkGraph) -> DataFrame:
     """One row per (client_id, walk, step) with the product visited at that step."""
-    steps = paths.select("client_id", "walk", F.posexplode("path").alias("step", "product_nid"))
-    return steps.join(walk_graph.product_names(), "product_nid").select(
+    steps = paths.select("walker", "walk", F.posexplode("path").alias("step", "product_nid"))
+    named = steps.join(walk_graph.product_names(), "product_nid").join(walk_graph.client_names(), "walker")
+    return named.select(
         "client_id", F.col("walk").cast("int").alias("walk"), F.col("step").cast("int").alias("step"), "product_id"
     )
 
@@ -171,14 +173,14 @@ def random_walk_visits(paths: DataFrame, walk_graph: WalkGraph) -> DataFrame:
 def visit_counts(paths: DataFrame, walk_graph: WalkGraph, length: int = WALK_LENGTH) -> DataFrame:
     """Visits per (client_id, product_id) and the position of the first visit.
 
-    Counted on node ids first; only the aggregated rows are joined to the product names.
+    Counted on node ids first; only the aggregated rows are joined to the names.
     """
-    steps = paths.select("client_id", "walk", F.posexplode("path").alias("step", "product_nid"))
-    counts = steps.groupBy("client_id", "product_nid").agg(
+    steps = paths.select("walker", "walk", F.posexplode("path").alias("step", "product_nid"))
+    counts = steps.groupBy("walker", "product_nid").agg(
         F.count(F.lit(1)).alias("visits"),
         F.min(F.col("walk").cast("long") * F.lit(length) + F.col("step")).alias("first_seen"),
     )
-    return counts.join(walk_graph.product_names(), "product_nid").select(
+    return counts.join(walk_graph.product_names(), "product_nid").join(walk_graph.client_names(), "walker").select(
         "client_id", "product_id", "visits", "first_seen"
     )
 
@@ -261,52 +263,42 @@ def expected_walk_visits(
     )
 
 
-def reachable_product_counts(
+def _spread(found: DataFrame, edges: DataFrame, source: str, target: str, enough: int) -> DataFrame:
+    """What the neighbours of every ``target`` node have found, as rows (country, ``target``, item).
+
+    A node with ``enough`` items is one row with a null item, so no node has more rows than that.
+    """
+    rows = edges.join(found, ["country", source]).select("country", target, "item").distinct()
+    done = (F.count("item") >= enough) | F.bool_or(F.col("item").isNull())
+    nodes = rows.groupBy("country", target).agg(done.alias("done"))
+    full = nodes.where("done").select("country", target, F.lit(None).cast("string").alias("item"))
+    return full.unionByName(rows.join(nodes.where("not done"), ["country", target], "left_semi"))
+
+
+def enough_reachable_products(
     walker_rows: DataFrame,
     edges: DataFrame,
     length: int = WALK_LENGTH,
     enough: int = MIN_LIST_SIZE,
 ) -> DataFrame:
-    """Whether each walker reaches at least ``enough`` products within ``length`` steps.
+    """Whether each walker can reach at least ``enough`` products within ``length`` steps.
 
-    A breadth-first search in the walker's home country. A walker leaves the search as soon as it
-    has reached ``enough`` products, which is exact for the question and keeps the frontier of the
-    others small. Returns (client_id, reached, eligible).
+    Every node hands on the products that it reaches, all nodes at once, and once it has ``enough``,
+    only that fact: whoever reaches such a node has enough too. The work thus grows with the edges,
+    not with walkers times what they reach. It ends early when a step finds nothing new. Returns
+    (client_id, eligible).
     """
-    client_edges = edges.select("country", F.col("client_id").alias("node"), F.col("product_id").alias("dst"))
-    product_edges = edges.select("country", F.col("product_id").alias("node"), F.col("client_id").alias("dst"))
-    frontier = walker_rows.select(F.col("client_id").alias("walker"), "country", F.col("client_id").alias("node"))
-    seen_clients = frontier
-    reached = None
-    done = None
-    for s in range(1, length + 1):
-        products = frontier.join(client_edges, ["country", "node"]).select(
-            "walker", "country", F.col("dst").alias("node")
-        ).distinct()
-        if reached is not None:
-            products = products.join(reached, ["walker", "country", "node"], "left_anti")
-        products = materialize(products)
-        reached = products if reached is None else materialize(reached.unionByName(products))
-        counts = reached.groupBy("walker").agg(F.count(F.lit(1)).alias("reached"))
-        finished = counts.where(F.col("reached") >= enough).select("walker")
-        done = finished if done is None else done.unionByName(finished).distinct()
-        if s == length:
+    edges = edges.select("country", "client_id", "product_id")
+    found = _spread(edges.selectExpr("country", "product_id", "product_id as item").distinct(), edges, "product_id", "client_id", enough)
+    found, before = materialize(found, "reach"), None
+    for _ in range(length - 1):
+        size = found.agg(F.count_if(F.col("item").isNull()), F.count("item")).first()
+        if size == before:
             break
-        active = products.join(done, "walker", "left_anti")
-        clients = active.join(product_edges, ["country", "node"]).select(
-            "walker", "country", F.col("dst").alias("node")
-        ).distinct().join(seen_clients, ["walker", "country", "node"], "left_anti")
-        clients = materialize(clients)
-        seen_clients = materialize(seen_clients.unionByName(clients))
-        frontier = clients
-    counts = reached.groupBy("walker").agg(F.count(F.lit(1)).alias("reached"))
-    return (
-        walker_rows.select(F.col("client_id").alias("walker"))
-        .join(counts, "walker", "left")
-        .select(
-            F.col("walker").alias("client_id"),
-            F.coalesce(F.col("reached"), F.lit(0)).cast("long").alias("reached"),
-            (F.coalesce(F.col("reached"), F.lit(0)) >= enough).alias("eligible"),
-        )
+        before = size
+        by_product = materialize(_spread(found, edges, "client_id", "product_id", enough), "reach")
+        found = materialize(_spread(by_product, edges, "product_id", "client_id", enough), "reach")
+    full = found.where("item is null").select("country", "client_id", F.lit(True).alias("full"))
+    return walker_rows.join(full, ["country", "client_id"], "left").select(
+        "client_id", F.coalesce("full", F.lit(False)).alias("eligible")
     )
-

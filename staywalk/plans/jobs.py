@@ -20,7 +20,7 @@ from staywalk.operators.audience import audience_priority
 from staywalk.operators.reports import hit_rate
 from staywalk.plans.propensity import PropensityRun
 from staywalk.plans.recommend import RecommendationRun
-from staywalk.runtime import input_tag, materialize, work_dir
+from staywalk.runtime import input_tag, materialize, temporary_tables, work_dir
 from staywalk.sources import csv_io
 from staywalk.sources.sessions import CLICK_HIT_FIELDS
 from staywalk.sources.tables import Tables
@@ -64,27 +64,27 @@ def daily_run(
 
     Every output is keyed by the run date and rewritten whole, and delivery skips batches the
     log already records as sent, so rerunning or resuming a stopped run gives the same scores,
-    archive and payloads and sends each batch once.
+    archive and payloads and sends each batch once. Intermediate tables are deleted before delivery.
     """
-    day = cfg.run_date.isoformat()
-    scores_path = f"{out_dir}/propensity/run_date={day}"
-    score_and_export(tables, cfg, scores_path)
-    scores = csv_io.read_propensity_csv(tables.spark, scores_path)
-    recos = recommend_and_archive(tables, cfg, f"{out_dir}/archive", scores)
-    batched, payloads = batches_and_payloads(tables, cfg, recos)
-    payloads = materialize(payloads)
-    payloads.write.mode("overwrite").parquet(f"{out_dir}/payloads/run_date={day}")
-    sender = sender or dl.FolderSender(f"{out_dir}/outbox")
+    spark, day = tables.spark, cfg.run_date.isoformat()
+    scores_path, lists_path, payloads_path = (f"{out_dir}/{name}/run_date={day}" for name in ("propensity", "lists", "payloads"))
+    with temporary_tables(spark):
+        score_and_export(tables, cfg, scores_path)
+        scores = csv_io.read_propensity_csv(spark, scores_path)
+        recos = recommend_and_archive(tables, cfg, f"{out_dir}/archive", scores)
+        batched, payloads = batches_and_payloads(tables, cfg, recos)
+        batched.write.mode("overwrite").parquet(lists_path)
+        payloads.write.mode("overwrite").parquet(payloads_path)
     log = dl.deliver_batches(
-        payloads,
-        sender,
+        spark.read.parquet(payloads_path),
+        sender or dl.FolderSender(spark, f"{out_dir}/outbox"),
         run_key=day,
         log_dir=f"{out_dir}/delivery_log/run_date={day}",
         batch_size=cfg.batch_size,
         pause_seconds=pause_seconds,
     )
-    sent = dl.delivery_log_frame(tables.spark, log).where("sent")
-    return batched.join(sent, "batch", "left_semi").select("client_id", "reco", "batch")
+    sent = dl.delivery_log_frame(spark, log).where("sent")
+    return spark.read.parquet(lists_path).join(sent, "batch", "left_semi").select("client_id", "reco", "batch")
 
 
 def _finished_dates(spark: SparkSession, log: str) -> set[dt.date]:
@@ -118,7 +118,8 @@ def backfill(tables: Tables, cfg: RunConfig, first, last, archive: str) -> DataF
     day = as_date(first)
     while day <= as_date(last):
         if day not in done and (day - dt.timedelta(days=1)) in snapshot_days:
-            recommend_and_archive(tables, cfg.with_(run_date=day), archive)
+            with temporary_tables(spark):
+                recommend_and_archive(tables, cfg.with_(run_date=day), archive)
             spark.createDataFrame([(day,)], "run_date date").coalesce(1).write.mode("append").parquet(log)
         day += dt.timedelta(days=1)
     lo, hi = F.lit(as_date(first)), F.lit(as_date(last))
@@ -142,7 +143,7 @@ def window_eligibility(tables: Tables, cfg: RunConfig, windows=(1, 7, 30, 60)) -
     rows = None
     for n in windows:
         run = RecommendationRun(tables, cfg.with_(click_window_days=n))
-        reach = wk.reachable_product_counts(run.walkers, run.edges, cfg.walk_length, cfg.min_list_size)
+        reach = wk.enough_reachable_products(run.walkers, run.edges, cfg.walk_length, cfg.min_list_size)
         counts = (
             run.edges.select(F.lit("edge").alias("tag"))
             .unionByName(reach.select(F.when(F.col("eligible"), "eligible").otherwise("walker").alias("tag")))
@@ -227,7 +228,7 @@ def sink_batch_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     day = cfg.run_date.isoformat()
     log = dl.deliver_batches(
         materialize(payloads),
-        dl.FolderSender(f"{out}/outbox"),
+        dl.FolderSender(spark, f"{out}/outbox"),
         run_key=day,
         log_dir=f"{out}/delivery_log/run_date={day}",
         batch_size=cfg.batch_size,

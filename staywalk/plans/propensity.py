@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from staywalk.config import (
     PRODUCT_DIMENSIONS,
+    PRODUCT_FEATURES,
     PRODUCT_PAGE,
     SEARCH_DIMENSIONS,
     SEARCH_PAGE,
@@ -26,6 +27,10 @@ from staywalk.runtime import materialize
 from staywalk.sources.sessions import CLICK_HIT_FIELDS, PAGE_HIT_FIELDS
 from staywalk.sources.tables import Tables
 
+# The custom dimensions that the features are made of.
+VIEWED = {i: name for i, name in PRODUCT_DIMENSIONS.items() if name in ("product_id", *PRODUCT_FEATURES)}
+SEARCHED = {i: name for i, name in SEARCH_DIMENSIONS.items() if name in ("pax", "amenities", "pets")}
+
 
 class PropensityRun:
     """The stages of one scoring run over the feature window of ``cfg``."""
@@ -42,16 +47,16 @@ class PropensityRun:
     @cached_property
     def pages(self) -> DataFrame:
         """Product-page and search-page opens of the window as wide rows, from one scan."""
-        pages = {"product": (PRODUCT_PAGE, PRODUCT_DIMENSIONS), "search": (SEARCH_PAGE, SEARCH_DIMENSIONS)}
+        pages = {"product": (PRODUCT_PAGE, VIEWED), "search": (SEARCH_PAGE, SEARCHED)}
         return materialize(cs.page_rows(self._sessions(PAGE_HIT_FIELDS), pages), "page-rows")
 
     @cached_property
     def product_pages(self) -> DataFrame:
-        return cs.pages_of(self.pages, "product", PRODUCT_DIMENSIONS)
+        return cs.pages_of(self.pages, "product", VIEWED)
 
     @cached_property
     def search_pages(self) -> DataFrame:
-        return cs.pages_of(self.pages, "search", SEARCH_DIMENSIONS)
+        return cs.pages_of(self.pages, "search", SEARCHED)
 
     @cached_property
     def latest_views(self) -> DataFrame:

@@ -78,7 +78,11 @@ class RecommendationRun:
 
     @cached_property
     def edges(self) -> DataFrame:
-        return materialize(gr.client_product_edges(self.weighted, self.client_index), "edges")
+        return materialize(gr.positive_edges(self.weighted), "edges")
+
+    @cached_property
+    def indexed_edges(self) -> DataFrame:
+        return gr.client_product_edges(self.edges, self.client_index)
 
     @cached_property
     def graph(self) -> DataFrame:

@@ -145,7 +145,7 @@ def dense_client_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_product_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _recommend(spark, data_dir).edges
+    return _recommend(spark, data_dir).indexed_edges
 
 
 def country_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

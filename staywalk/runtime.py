@@ -13,12 +13,16 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_PREFIX = "staywalk-checkpoints-"
 
+# Tables written inside each open block of temporary_tables: path, and name in the catalog if any.
+_blocks: list[list[tuple[str, str | None]]] = []
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, creating a private one for local sessions only."""
@@ -52,6 +56,30 @@ def input_tag(*paths: str) -> str:
     return digest.hexdigest()[:12]
 
 
+def _noted(path: str, name: str | None = None) -> None:
+    if _blocks:
+        _blocks[-1].append((path, name))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes the intermediate tables written inside the block when it ends.
+
+    Frames that read them are of no use afterwards, so a job first writes its results elsewhere.
+    """
+    made: list[tuple[str, str | None]] = []
+    _blocks.append(made)
+    try:
+        yield
+    finally:
+        _blocks.pop()
+        for path, name in made:
+            if name:
+                spark.sql(f"DROP TABLE IF EXISTS {name}")
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Computes ``df`` once into a Parquet table under the checkpoint folder; returns a frame on it.
 
@@ -62,22 +90,23 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = work_dir(spark, "tables", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    _noted(path)
     return spark.read.parquet(path)
 
 
-def checkpoint_partitioned(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint of ``df`` that keeps its partitioning.
+def materialize_bucketed(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """Like :func:`materialize`, but stored in hash buckets of ``keys``.
 
-    Used for a table that later joins on the keys it is partitioned by, so that only the other
-    side of each join is shuffled. The rows are cached while the checkpoint is written so that
-    they are computed once.
+    A join on the keys then shuffles only its other side. The table gets a name of its own in the
+    session's catalog.
     """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    spark = df.sparkSession
+    name = f"staywalk_{uuid.uuid4().hex}"
+    path = work_dir(spark, "tables", name)
+    spread = df.repartition(buckets, *keys)
+    spread.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
+    _noted(path, name)
+    return spark.table(name)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywalk.config import ACTION_PRODUCT_VIEW, ACTION_PURCHASE, ANCHOR_OFFSET_SECONDS, DECAY_BASE
-from staywalk.functions.columns import SECONDS_PER_DAY, hit_epoch_seconds
+from staywalk.functions.columns import SECONDS_PER_DAY
+from staywalk.operators.clickstream import product_events
 from staywalk.sources.sessions import CLICK_HIT_FIELDS, session_schema
 
 CLICK_KEYS = ["client_id", "hit_sec", "product_id", "country"]
@@ -41,26 +42,13 @@ def session_stream(spark: SparkSession, path: str, max_files_per_trigger: int =
     )
 
 
-def _product_events(sessions: DataFrame, code: str) -> DataFrame:
-    return (
-        sessions.select("clientId", "visitStartTime", F.explode("hits").alias("hit"))
-        .where((F.col("hit.eCommerceAction.action_type") == F.lit(code)) & F.col("clientId").isNotNull())
-        .select(
-            F.col("clientId").alias("client_id"),
-            hit_epoch_seconds("visitStartTime", "hit.time").alias("hit_sec"),
-            F.explode("hit.product.productSKU").alias("product_id"),
-        )
-        .where(F.col("product_id").isNotNull())
-    )
-
-
 def _run(query) -> None:
     query.trigger(availableNow=True).start().awaitTermination()
 
 
 def stream_clicks(sessions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct catalog-matched clicks of a session stream (stream-static join, then dedupe)."""
-    clicks = _product_events(sessions, ACTION_PRODUCT_VIEW).join(catalog, "product_id", "inner")
+    clicks = product_events(sessions, ACTION_PRODUCT_VIEW).join(catalog, "product_id", "inner")
     return clicks.select(*CLICK_KEYS).dropDuplicates(CLICK_KEYS)
 
 
@@ -94,7 +82,7 @@ def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
 
 def run_distinct_bookings(spark: SparkSession, sessions_path: str, out_dir: str) -> DataFrame:
     """Maintains (client_id, product_id, first_sec, n_purchases) of all purchases."""
-    purchases = _product_events(session_stream(spark, sessions_path), ACTION_PURCHASE)
+    purchases = product_events(session_stream(spark, sessions_path), ACTION_PURCHASE)
     per_pair = purchases.dropDuplicates(["client_id", "product_id", "hit_sec"]).groupBy(
         "client_id", "product_id"
     ).agg(F.min("hit_sec").alias("first_sec"), F.count(F.lit(1)).alias("n_purchases"))
@@ -131,6 +119,8 @@ def run_decayed_affinity(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         keys = ["client_id", "product_id", "country"]
+        # Read twice below; kept, so that the stateful part of the stream runs once.
+        batch = batch.persist()
         ref = batch.groupBy(*keys).agg(F.max("hit_sec").alias("ref"))
         parts = batch.join(ref, keys).groupBy(*keys, "ref").agg(
             F.sum(
@@ -138,6 +128,7 @@ def run_decayed_affinity(
             ).alias("part")
         )
         _write_batch(f"{out_dir}/affinity")(parts, batch_id)
+        batch.unpersist()
 
     _run(
         clicks.writeStream.foreachBatch(write).option("checkpointLocation", f"{out_dir}/checkpoint-affinity")

@@ -194,6 +194,6 @@ def test_walk_laws_and_expected_visits(spark, small_graph):
 def test_reachability_matches_expected_visits(spark, small_graph):
     walkers = spark.createDataFrame([(f"c{i}", "NL") for i in range(12)], "client_id string, country string")
     edges = small_graph.where("side = 'client'").select("country", F.col("src").alias("client_id"), F.col("dst").alias("product_id"))
-    reach = {r["client_id"]: r["eligible"] for r in wk.reachable_product_counts(walkers, edges, 10, 10).collect()}
+    reach = {r["client_id"]: r["eligible"] for r in wk.enough_reachable_products(walkers, edges, 10, 10).collect()}
     expected = wk.expected_walk_visits(walkers, small_graph).groupBy("client_id").count()
     assert reach == {r["client_id"]: r["count"] >= 10 for r in expected.collect()}

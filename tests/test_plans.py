@@ -3,8 +3,8 @@
 import pytest
 
 from staywalk.config import RunConfig
-from staywalk.plans.propensity import PropensityRun
-from staywalk.plans.recommend import RecommendationRun, extract_clicks
+from staywalk.operators import walks
+from staywalk.plans import propensity, recommend
 from staywalk.sources.tables import Tables
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -14,18 +14,32 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("stage", ["clicks", "edges", "graph", "recommendations"])
-def test_recommendation_plans(spark, data_root, stage):
+@pytest.fixture
+def plans(monkeypatch):
+    """The plan of every table that a job stores on its way, by the name it is stored under."""
+    found = {}
+    for module in (walks, propensity, recommend):
+        def store(df, name="stage", real=module.materialize):
+            found[name] = _plan(df)
+            return real(df, name)
+
+        monkeypatch.setattr(module, "materialize", store)
+    return found
+
+
+def test_recommendation_plans(spark, data_root, plans):
     tables = Tables(spark, f"{data_root}/sf0.001")
-    run = RecommendationRun(tables, RunConfig(run_date=tables.latest_run_date(), click_window_days=30))
-    plan = _plan(getattr(run, stage))
-    assert not [op for op in FORBIDDEN if op in plan]
+    run = recommend.RecommendationRun(tables, RunConfig(run_date=tables.latest_run_date(), click_window_days=30))
+    plans["recommendations"] = _plan(run.recommendations)
+    assert {"clicks", "edges", "graph", "walkers", "walk-guide"} <= set(plans)
+    assert not [(name, op) for name, plan in plans.items() for op in FORBIDDEN if op in plan]
+    assert "ReadSchema" in plans["clicks"] and "customDimensions" not in plans["clicks"]
 
 
-def test_scoring_plan_reads_pruned_columns(spark, data_root):
+def test_scoring_plans_keep_one_row_per_hit(spark, data_root, plans):
     tables = Tables(spark, f"{data_root}/sf0.001")
-    run = PropensityRun(tables, RunConfig(run_date=tables.latest_run_date()))
-    plan = _plan(run.scores)
-    assert not [op for op in FORBIDDEN if op in plan]
-    clicks = _plan(extract_clicks(tables, tables.latest_run_date(), 1))
-    assert "ReadSchema" in clicks and "customDimensions" not in clicks
+    run = propensity.PropensityRun(tables, RunConfig(run_date=tables.latest_run_date()))
+    plans["scores"] = _plan(run.scores)
+    assert not [(name, op) for name, plan in plans.items() for op in FORBIDDEN if op in plan]
+    generated = [line for line in plans["page-rows"].splitlines() if "Generate explode" in line]
+    assert generated and not [line for line in generated if "Dimensions" in line.split("],")[0].split("explode(")[1].split(")")[0]]

@@ -12,9 +12,6 @@ from staywalk.llm.texts import text_bytes
 # Text that is encoded at once.
 TEXT_BYTES = 1 << 22
 
-# Distinct pieces whose ids an encoder remembers before it starts afresh.
-REMEMBERED = 1_000_000
-
 
 class DistinctEncoder:
     """Encodes the texts of a batch from the ids of their pieces.
@@ -22,6 +19,9 @@ class DistinctEncoder:
     A subclass says where texts can be cut without a change of ids, and encodes pieces.
     """
 
+    # Distinct pieces whose ids an encoder remembers before it starts afresh.
+    remembered = 1_000_000
+
     def __init__(self):
         self._forget()
 
@@ -38,7 +38,7 @@ class DistinctEncoder:
 
     def _numbers(self, pieces: list[str]) -> np.ndarray:
         """The place of each piece in the remembered table; encodes those not yet in it."""
-        if len(self._number) > REMEMBERED:
+        if len(self._number) > self.remembered:
             self._forget()
         known = self._number
         new = [x for x in pieces if x not in known]

@@ -31,6 +31,9 @@ class PieceModel(DistinctEncoder):
     become the pieces of their UTF-8 bytes.
     """
 
+    # A model is kept between tasks, so what it remembers takes memory all the time.
+    remembered = 500_000
+
     def __init__(self, model: bytes):
         import sentencepiece
 
@@ -58,7 +61,7 @@ class PieceModel(DistinctEncoder):
         for i in self._id_of.values():
             spelled = np.frombuffer(self._spelled[i], np.uint8).astype(np.uint16)
             self._apart[(spelled[:-1] << 8) | spelled[1:]] = False
-        self._follows = lru_cache(1 << 20)(lambda left, right: self._merged(left + right) == [left, right])
+        self._follows = lru_cache(1 << 18)(lambda left, right: self._merged(left + right) == [left, right])
         self._whole = lru_cache(1 << 17)(lambda piece: self._merged(piece) == [piece])
 
     def _merged(self, text: str) -> list[str]:

@@ -22,6 +22,11 @@ BLOCK_CHARS = 16_384
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of a text without white space; a null text counts as empty."""
+    return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, ""), 256)
+
+
 def _blocks(text: Column, size: int) -> Column:
     """Consecutive blocks of ``size`` characters; an empty text is one empty block."""
     return F.when(text == "", F.array(F.lit(""))).otherwise(

@@ -178,6 +178,9 @@ def similarities(docs: DataFrame, pairs: DataFrame, weights: ShingleWeights) ->
             found = []
             for i in range(batch.num_rows):
                 own, own_weights = keys[first[i] : first[i + 1]], weight[first[i] : first[i + 1]]
+                # An id that repeats may have a row without words.
+                if not len(own):
+                    continue
                 if not other[i]:
                     center, center_keys, center_weights = b[i], own.copy(), own_weights.copy()
                     continue
@@ -225,6 +228,8 @@ def _links_across(docs: DataFrame, placed: DataFrame, weights: ShingleWeights, t
                 own = slice(first[i], first[i + 1])
                 if cells[i] != cell:
                     cell, parts, index = cells[i], [], None
+                if own.start == own.stop:
+                    continue
                 if not passes[i]:
                     parts.append((ids[i], group[i], keys[own].copy(), weight[own].copy()))
                 elif parts:
@@ -264,10 +269,11 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     One row per row of ``docs``: ``doc_id``, ``class_id`` (the smallest ``doc_id`` of its group), ``class_size``
     and ``kept`` (whether it is that document). Case and what stands between words do not matter. A
     text of fewer than five words is one shingle; a null text or one without words is like no
-    other. Ids must not be null; rows that repeat an id count as one document with that id's text.
+    other, nor is a row without an id. Rows that repeat an id count as one document, which is like all
+    that any of its texts is like.
     """
     weights = fit_weights(docs)
-    sketches = materialize(_sketches(docs, weights), "sketches")
+    sketches = materialize(_sketches(docs.where("doc_id is not null"), weights), "sketches")
     # Documents with the same shingles are alike, so one of them stands for all.
     content = ["content", "content2"]
     distinct = sketches.groupBy(*content).agg(

@@ -70,8 +70,9 @@ def remove_repeats(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """Removes the sentences of every repeated run but the first.
 
     One row per row of ``docs``: ``doc_id``, ``text`` without those sentences, ``n_sentences`` before and
-    ``n_removed``. A null or empty text stays empty, and a text shorter than a run stays as it is. Ids
-    must not be null; rows that repeat an id are treated as one document.
+    ``n_removed``. A null or empty text stays empty, and a text shorter than a run stays as it is. A
+    row without an id counts as the first and stays whole. Rows that repeat an id are treated as one
+    document.
     """
     runs = _runs(docs, run_words)
     key = ["run", "run2"]

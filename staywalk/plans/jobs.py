@@ -279,7 +279,7 @@ def catalog_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     from staywalk.sources.catalog_history import merge_all
 
     tables, _, out = _job(spark, data_dir, "catalog_history_merge")
-    return merge_all(spark, tables.catalog_main(), tables.catalog_partner(), f"{out}/history")
+    return merge_all(spark, tables.catalog_main(), tables.catalog_partner(), f"{out}/periods")
 
 
 def _latest_catalog(tables: Tables) -> DataFrame:

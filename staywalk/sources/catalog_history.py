@@ -2,9 +2,9 @@
 
 Snapshots are merged one day at a time in date order. A (product_id, country) pair listed on
 consecutive snapshot days forms one period (valid_from, valid_to); a pair that is dropped and
-listed again opens a new period. Each merge writes a new version of the history next to the old
-ones and records the day it merged through, so merging a day again changes nothing and a
-reader always sees a complete version.
+listed again opens a new period. Each merge writes one folder, named for its day, with the periods
+that are still open and those that the day closed. Closed periods are thus written once; a reader
+takes them from all folders, and the open ones from the newest. Merging a day again changes nothing.
 """
 
 from __future__ import annotations
@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 from staywalk.config import as_date
 from staywalk.sources.catalogs import snapshot_days, union_catalogs
 
-HISTORY_SCHEMA = "product_id string, country string, valid_from date, valid_to date, merged_through date"
+HISTORY_SCHEMA = "product_id string, country string, valid_from date, valid_to date, merged_through date, open boolean"
 
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame | None:
-    """The newest complete version of the history, or None before the first merge."""
+    """All closed periods and those open after the newest merge, or None before the first merge."""
     try:
         versions = spark.read.schema(HISTORY_SCHEMA).parquet(history_dir)
     except AnalysisException:
         return None
     latest = versions.agg(F.max("merged_through")).scalar()
-    return versions.where(F.col("merged_through") == latest)
+    return versions.where(~F.col("open") | (F.col("merged_through") == latest))
 
 
 def merge_day(spark: SparkSession, main: DataFrame, partner: DataFrame, history_dir: str, day) -> None:
@@ -37,25 +37,17 @@ def merge_day(spark: SparkSession, main: DataFrame, partner: DataFrame, history_
     if through is not None and day <= through:
         return
     listed = union_catalogs(main, partner, day)
+    key = ["product_id", "country"]
     if current is None:
-        merged = listed.select(
-            "product_id", "country", F.lit(day).alias("valid_from"), F.lit(day).alias("valid_to")
-        )
+        before = spark.createDataFrame([], HISTORY_SCHEMA)
     else:
-        previous_day = F.lit(through)
-        history = current.drop("merged_through")
-        open_periods = history.where(F.col("valid_to") == previous_day)
-        closed = history.where(F.col("valid_to") != previous_day)
-        extended = open_periods.join(listed, ["product_id", "country"], "left_semi").withColumn(
-            "valid_to", F.lit(day)
-        )
-        dropped = open_periods.join(listed, ["product_id", "country"], "left_anti")
-        opened = listed.join(open_periods, ["product_id", "country"], "left_anti").select(
-            "product_id", "country", F.lit(day).alias("valid_from"), F.lit(day).alias("valid_to")
-        )
-        merged = closed.unionByName(dropped).unionByName(extended).unionByName(opened)
-    # Each version is its own folder; the folder name carries the day it is merged through.
-    merged.write.mode("overwrite").parquet(f"{history_dir}/merged_through={day.isoformat()}")
+        before = current.where("open")
+    before = before.select(*key, "valid_from", "valid_to")
+    extended = before.join(listed, key, "left_semi").withColumn("valid_to", F.lit(day))
+    opened = listed.join(before, key, "left_anti").select(*key, F.lit(day).alias("valid_from"), F.lit(day).alias("valid_to"))
+    closed = before.join(listed, key, "left_anti")
+    merged = extended.unionByName(opened).withColumn("open", F.lit(True)).unionByName(closed.withColumn("open", F.lit(False)))
+    merged.write.mode("overwrite").partitionBy("open").parquet(f"{history_dir}/merged_through={day.isoformat()}")
 
 
 def merge_all(spark: SparkSession, main: DataFrame, partner: DataFrame, history_dir: str) -> DataFrame:
@@ -65,6 +57,5 @@ def merge_all(spark: SparkSession, main: DataFrame, partner: DataFrame, history_
         merge_day(spark, main, partner, history_dir, day)
     current = read_history(spark, history_dir)
     if current is None:
-        return spark.createDataFrame([], HISTORY_SCHEMA).drop("merged_through")
-    return current.drop("merged_through")
-
+        return spark.createDataFrame([], HISTORY_SCHEMA).drop("merged_through", "open")
+    return current.drop("merged_through", "open")

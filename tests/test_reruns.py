@@ -10,6 +10,7 @@ from staywalk.config import MODEL_FEATURES, RunConfig
 from staywalk.operators.scoring import score_propensity
 from staywalk.plans import jobs
 from staywalk.sources import csv_io
+from staywalk.sources.catalog_history import merge_all
 from staywalk.sources.session_load import load_sessions, read_visits
 from staywalk.sources.sessions import SESSION_SCHEMA
 from staywalk.sources.tables import Tables
@@ -67,3 +68,16 @@ def test_a_restarted_backfill_computes_no_date_again(spark, data_root, scratch,
     for _ in range(2):
         jobs.backfill(tables, RunConfig(run_date=last), last - dt.timedelta(days=1), last, f"{scratch}/archive")
     assert computed == [last - dt.timedelta(days=1), last]
+
+
+def test_merging_snapshots_again_changes_nothing(spark, data_root, scratch):
+    tables = Tables(spark, os.path.join(data_root, "sf0.001"))
+
+    def merged():
+        return sorted(map(tuple, merge_all(spark, tables.catalog_main(), tables.catalog_partner(), scratch).collect()))
+
+    first = merged()
+    assert first and merged() == first
+    # A closed period is written once, whatever the number of later merges.
+    closed = spark.read.parquet(scratch).where("not open")
+    assert closed.count() == closed.select("product_id", "country", "valid_from").distinct().count() > 0

@@ -1,13 +1,15 @@
-"""Near-duplicate embeddings by sorted passes over random projections.
+"""Near-duplicate embeddings by comparing whole buckets of a random code.
 
-In each pass, the signs of random projections form a vector's code. Vectors are sorted by code, which
-brings close ones together, and each is compared with the next few. Every pass draws new projections.
-Verified pairs of all passes are united into components. Inside a component, which may be large and
-dense, the links of each vector are then counted exactly, block against block.
+The vectors of a label that is small enough form one bucket. Those of a larger label are divided by the
+signs of random projections, in several passes with new projections each: the more buckets, the more
+passes, so that a pair at the threshold all but surely shares a bucket in one of them. Within a bucket
+every vector is compared with every other, block against block, however many there are. The links of
+all passes are united into components, inside which each vector's links are then counted exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -20,10 +22,14 @@ from staywalk.llm.links import components
 from staywalk.runtime import materialize
 
 COSINE = 0.98
-PASSES, WINDOW = 10, 24
 _CODE_BITS = 62
 
-# Vectors of a component that are compared with others at once.
+# A label with more vectors is divided into buckets of about this size or less.
+BUCKET_VECTORS = 8_192
+# The chance that a pair just at the threshold shares no bucket in any pass.
+MISSED = 1e-5
+
+# Vectors of a bucket or component that are compared with others at once.
 BLOCK_VECTORS = 4_096
 
 
@@ -41,82 +47,112 @@ def _by_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
 
 
-def _pass_links(vectors: DataFrame, number: int, threshold: float, window: int) -> DataFrame:
+def _passes(bits: int, threshold: float) -> int:
+    """How many passes buckets of so many bits need. A bit parts two vectors as often as their angle's share of a half turn."""
+    together = (1 - math.acos(threshold) / math.pi) ** bits
+    return 1 if together >= 1 else math.ceil(math.log(MISSED) / math.log1p(-together))
+
+
+def _cells(members: DataFrame, group: list[str]) -> DataFrame:
+    """Deals the vectors of each group to blocks, and brings every two blocks together in a cell.
+
+    Of a cell ``(x, y)``, the rows of block y come first, to be held, and those of block x pass by.
+    """
+    sizes = members.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
+    placed = members.join(sizes, group).withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    both = placed.select(*group, "vec_id", "embedding", "own", every)
+    held = both.selectExpr(*group, "other as x", "own as y", "false as passing", "vec_id", "embedding")
+    passing = both.selectExpr(*group, "own as x", "other as y", "true as passing", "vec_id", "embedding")
+    return held.unionByName(passing)
+
+
+def _sorted_cells(cells: DataFrame, group: list[str]) -> DataFrame:
+    cell = [*group, "x", "y"]
+    return cells.repartition(*cell).sortWithinPartitions(*cell, "passing")
+
+
+def _meetings(batches: Iterator[pa.RecordBatch], group: list[str]) -> Iterator[tuple]:
+    """For rows that pass by: whether they meet their own block, their ids and vectors, and the ids and
+    vectors held, in parts."""
+    cell, block = None, []
+    for batch in batches:
+        keys = np.stack([batch.column(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in (*group, "x", "y", "passing")], 1)
+        edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1), len(keys)]
+        for start, end in zip(edges, edges[1:]):
+            if end == start:
+                continue
+            rows, key = batch.slice(start, end - start), tuple(keys[start, :-1])
+            ids, unit = rows.column("vec_id").to_numpy(), _unit(rows.column("embedding"))
+            if key != cell:
+                cell, block = key, []
+            if keys[start, -1]:
+                yield key[-2] == key[-1], ids, unit, block
+            else:
+                block.append((ids, unit))
+
+
+def _spanning(near: np.ndarray, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links that connect the rows ``a`` and columns ``b`` that ``near`` connects, about one for each."""
+    left = near.any(1)
+    while left.any():
+        first = left.argmax()
+        rows, columns = np.arange(len(a)) == first, near[first]
+        while (more := near[:, columns].any(1)).sum() > rows.sum():
+            rows, columns = more, near[more].any(0)
+        yield np.repeat(a[first], columns.sum()), b[columns]
+        yield a[rows], np.repeat(b[columns.argmax()], rows.sum())
+        left &= ~rows
+
+
+def _pass_links(vectors: DataFrame, number: int, threshold: float) -> DataFrame:
+    """Links that connect all vectors that are near each other in a bucket of this pass."""
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in _by_size(whole)):
             unit = _unit(batch.column("embedding"))
             planes = np.random.default_rng([number, unit.shape[1]]).standard_normal((unit.shape[1], _CODE_BITS))
             codes = ((unit @ planes > 0) << np.arange(_CODE_BITS, dtype=np.int64)[::-1]).sum(1)
+            codes >>= _CODE_BITS - batch.column("bits").to_numpy().astype(np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes)], [*batch.schema.names, "code"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before: tuple | None = None
-        for batch in (part for whole in batches for part in _by_size(whole)):
-            unit, ids, labels = _unit(batch.column("embedding")), batch.column("vec_id").to_numpy(), batch.column("label").to_numpy()
-            new = 0
-            if before and before[0].shape[1] == unit.shape[1]:
-                new = len(before[1])
-                unit, ids, labels = (np.concatenate(x) for x in zip(before, (unit, ids, labels)))
-            a, b = [], []
-            for step in range(1, min(window, len(ids) - 1) + 1):
-                # Rows kept from the batch before were compared with each other there.
-                first = max(new - step, 0)
-                near = np.einsum("ij,ij->i", unit[first:-step], unit[first + step :]) >= threshold
-                at = first + np.flatnonzero(near & (labels[first:-step] == labels[first + step :]))
-                a.append(ids[at])
-                b.append(ids[at + step])
-            before = unit[-window:], ids[-window:], labels[-window:]
-            if a:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
-
-    columns = "vec_id long, embedding array<double>, label long, size int"
-    coded = vectors.mapInArrow(encode, f"{columns}, code long")
-    order = ["label", "size", "code", "vec_id"]
-    ranged = coded.repartitionByRange(*order).sortWithinPartitions(*order).drop("code")
-    return ranged.mapInArrow(compare, "a long, b long")
+        for same, ids, unit, block in _meetings(batches, group):
+            found = []
+            for held, part in block:
+                for at in range(0, len(unit), 256):
+                    own = ids[at : at + 256]
+                    near = unit[at : at + 256] @ part.T >= threshold
+                    if same:
+                        near &= own[:, None] != held
+                    found += _spanning(near, own, held)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b"])
+
+    group = ["label", "size", "code"]
+    coded = vectors.select("vec_id", "embedding", "label", "size", "bits")
+    coded = coded.mapInArrow(encode, "vec_id long, embedding array<double>, label long, size int, bits int, code long")
+    # Two blocks need to meet only once.
+    return _sorted_cells(_cells(coded, group).where("x <= y"), group).mapInArrow(compare, "a long, b long")
 
 
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
-    """``vec_id`` and ``n_links`` within its component, for ``members`` with a ``component``.
-
-    A component's vectors are dealt to blocks. For every pair of blocks one of them is held, and the
-    rows of the other pass by.
-    """
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    placed = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    both = placed.select("component", "vec_id", "embedding", "own", every)
-    held = both.selectExpr("component", "other as x", "own as y", "false as counted", "vec_id", "embedding")
-    passing = both.selectExpr("component", "own as x", "other as y", "true as counted", "vec_id", "embedding")
-    cell = ["component", "x", "y"]
-    rows = held.unionByName(passing).repartition(*cell).sortWithinPartitions(*cell, "counted")
+    """``vec_id`` and ``n_links`` within its component, for ``members`` with a ``component``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, block = None, []
-        for batch in batches:
-            keys = np.stack([batch.column(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("component", "x", "y", "counted")], 1)
-            edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1), len(keys)]
-            for start, end in zip(edges, edges[1:]):
-                if end == start:
-                    continue
-                unit, key = _unit(batch.column("embedding").slice(start, end - start)), tuple(keys[start, :3])
-                if not keys[start, 3]:
-                    block = [*block, unit] if key == cell else [unit]
-                    cell = key
-                    continue
-                total = np.zeros(len(unit), np.int64)
-                for part in block:
-                    for at in range(0, len(unit), 256):
-                        total[at : at + 256] += (unit[at : at + 256] @ part.T >= threshold).sum(1)
-                # In its own block a vector also meets itself.
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("vec_id").slice(start, end - start), pa.array(total - int(key[1] == key[2]))], ["vec_id", "n"]
-                )
-
+        for same, ids, unit, block in _meetings(batches, ["component"]):
+            total = np.zeros(len(unit), np.int64)
+            for _, part in block:
+                for at in range(0, len(unit), 256):
+                    total[at : at + 256] += (unit[at : at + 256] @ part.T >= threshold).sum(1)
+            # In its own block a vector also meets itself.
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total - int(same))], ["vec_id", "n"])
+
+    rows = _sorted_cells(_cells(members, ["component"]), ["component"])
     return rows.mapInArrow(count, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n_links"))
 
 
-def near_vectors(vectors: DataFrame, threshold: float = COSINE, passes: int = PASSES, window: int = WINDOW) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = COSINE) -> DataFrame:
     """Groups the vectors of one ``label`` that are linked by a cosine of ``threshold`` or more.
 
     One row per ``vec_id``: ``n_links`` (other vectors linked directly), ``component_id`` (the smallest
@@ -129,7 +165,16 @@ def near_vectors(vectors: DataFrame, threshold: float = COSINE, passes: int = PA
     usable = vectors.where("vec_id is not null and label is not null and size(embedding) > 0").where(finite)
     usable = usable.where(F.exists("embedding", lambda x: x != 0)).withColumn("size", F.size("embedding"))
     usable = materialize(usable, "vectors")
-    links = reduce(DataFrame.unionByName, [materialize(_pass_links(usable, i, threshold, window), "pass") for i in range(passes)])
+    bits = F.least(F.greatest(F.ceil(F.log2(F.count("*") / BUCKET_VECTORS)), F.lit(0)), F.lit(_CODE_BITS)).cast("int")
+    sizes = materialize(usable.groupBy("label", "size").agg(bits.alias("bits")), "label-sizes")
+    passes = {r.bits: _passes(r.bits, threshold) for r in sizes.select("bits").distinct().collect()}
+    usable = usable.join(sizes, ["label", "size"])
+    links = []
+    for i in range(max(passes.values(), default=1)):
+        # Small labels are done after the first pass.
+        rows = usable.where(F.col("bits").isin([b for b, n in passes.items() if n > i]))
+        links.append(materialize(_pass_links(rows, i, threshold), "pass"))
+    links = reduce(DataFrame.unionByName, links)
     grouped = components(links)
     members = usable.join(grouped.withColumnRenamed("id", "vec_id"), "vec_id").select("vec_id", "embedding", "component")
     counts = _count_links(members, threshold)

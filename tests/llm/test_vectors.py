@@ -1,6 +1,7 @@
 """Near-duplicate vectors against all pairwise cosines, and components against a plain search."""
 
 import numpy as np
+import pytest
 
 from staywalk.llm import near_vectors
 from staywalk.llm.links import components
@@ -44,6 +45,21 @@ def test_blocks_of_a_component_count_every_link(spark, monkeypatch):
     assert {(r.n_links, r.component_id) for r in found} == {(199, 0)}
 
 
+@pytest.mark.parametrize("bucket", [8_192, 64])
+def test_copies_near_one_original_but_not_each_other(spark, monkeypatch, bucket):
+    monkeypatch.setattr(near_vectors, "BUCKET_VECTORS", bucket)
+    rng = np.random.default_rng(3)
+    # Made-up copies, each at a cosine of 0.982 to the first vector.
+    center, noise = np.eye(64)[0], rng.standard_normal((1000, 64))
+    noise[:, 0] = 0
+    copies = 0.982 * center + np.sqrt(1 - 0.982**2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    unit = np.concatenate([[center], copies])
+    df = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(unit)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(df).collect()}
+    linked = (unit @ unit.T >= near_vectors.COSINE).sum(1) - 1
+    assert found == {i: (n, 0) for i, n in enumerate(linked)}
+
+
 def test_components(spark):
     rng = np.random.default_rng(2)
     links = [(i, i + 1) for i in range(100, 160)] + [(500, x) for x in range(501, 560)] + rng.integers(1000, 1400, (250, 2)).tolist() + [(7, 7)]

@@ -4,7 +4,8 @@ Three known forms are found by pattern. Other secrets are found by their randomn
 over every long run of key characters, and the Shannon entropy of its characters is kept up to date
 from the counts of the character that enters and the one that leaves. A run whose entropy exceeds
 the limit of its class of characters (hexadecimal or base 64) is a secret, unless an allow-list of
-harmless forms explains it.
+harmless forms explains it. Where a run as a whole is no secret, its parts are judged in the same way,
+each by its own characters.
 """
 
 from __future__ import annotations
@@ -29,6 +30,12 @@ KNOWN = (
 
 # Runs are examined in pieces of at most 256 characters.
 RUN = r"[A-Za-z0-9+/_=-]{20,256}"
+# Parts of a run: values between equals signs, then what stands between any signs, where a long
+# hexadecimal number is apart from letters before it, as in 0x.
+PARTS = (
+    r"[A-Za-z0-9+/_-]{20,}=*",
+    r"[0-9A-Fa-f]{20,}|(?:(?![0-9A-Fa-f]{20})[A-Za-z0-9+]){20,}",
+)
 WINDOW = 20
 # Bits per character that a window must exceed, for each class. Twenty random characters have
 # about 3.4 bits in hexadecimal and 4.1 in base 64; words and names have less.
@@ -41,6 +48,8 @@ ALLOWED = (
     r"^/?([A-Za-z]+[0-9]{0,4}[/_=-]+)+[A-Za-z]*[0-9]{0,4}$",
     r"(?i)example|placeholder|changeme|dummy|abcdefgh|01234567",
 )
+# A single word with a number, harmless as part of a path or a name.
+WORD = r"^[A-Za-z]+[0-9]{0,4}$"
 
 _SPAN = "array<struct<start:int,end:int,kind:string>>"
 
@@ -100,6 +109,27 @@ def _random(run: Column) -> Column:
     return mixed & ~harmless & (peak_entropy(run) > F.when(is_hex, HEX_BITS).otherwise(BASE64_BITS))
 
 
+def _within(text: Column, pattern: str, start: Column) -> Column:
+    """Where ``pattern`` matches in a ``text`` that begins at ``start``."""
+    return F.transform(
+        _spans(text, "entropy", pattern, 0, WINDOW),
+        lambda s: F.struct((start + s["start"]).alias("start"), (start + s["end"]).alias("end"), s["kind"].alias("kind")),
+    )
+
+
+def _secrets_in(text: Column, run: Column, parts: tuple[str, ...] = PARTS, whole: Column | None = None) -> Column:
+    """The span ``run`` if it is a secret, or else those of its parts that are."""
+    own, size = F.substr(text, run["start"] + 1, run["end"] - run["start"]), run["end"] - run["start"]
+    secret = _random(own)
+    if whole is not None:
+        # A part that is all of its run was judged before.
+        secret = (size < whole) & ~own.rlike(WORD) & secret
+    smaller = F.array().cast(_SPAN)
+    if parts:
+        smaller = F.flatten(F.transform(_within(own, parts[0], run["start"]), lambda part: _secrets_in(text, part, parts[1:], size)))
+    return F.when(secret, F.array(run)).otherwise(smaller)
+
+
 def find_secrets(docs: DataFrame, *keep: str) -> DataFrame:
     """Every row with ``spans``: start, end (exclusive, in characters) and kind of each secret.
 
@@ -115,12 +145,21 @@ def find_secrets(docs: DataFrame, *keep: str) -> DataFrame:
     known = F.concat(*[F.col(f"_{kind}") for kind, *_ in KNOWN])
     found = found.withColumn("_known", known).withColumn("_runs", runs)
 
-    def new(run: Column) -> Column:
-        apart = ~F.exists("_known", lambda k: (k["start"] < run["end"]) & (run["start"] < k["end"]))
-        return apart & _random(F.substr(text, run["start"] + 1, run["end"] - run["start"]))
+    def outside(run: Column) -> Column:
+        """What is left of a run without the spans of known kinds."""
+        start, end = run["start"], run["end"]
+        overlapping = F.filter("_known", lambda k: (k["start"] < end) & (start < k["end"]))
+
+        def blank(rest: Column, k: Column) -> Column:
+            first = F.greatest(k["start"], start)
+            return F.overlay(rest, F.repeat(F.lit(" "), F.least(k["end"], end) - first), first - start + 1)
+
+        rest = F.aggregate(overlapping, F.substr(text, start + 1, end - start), blank)
+        return F.when(F.size(overlapping) == 0, F.array(run)).otherwise(_within(rest, RUN, start))
 
+    found = found.withColumn("_runs", F.flatten(F.transform("_runs", outside)))
     order = F.create_map(*[F.lit(x) for i, (kind, *_) in enumerate(KNOWN) for x in (kind, i)], F.lit("entropy"), F.lit(len(KNOWN)))
-    spans = F.concat("_known", F.filter("_runs", new))
+    spans = F.concat("_known", F.flatten(F.transform("_runs", lambda run: _secrets_in(text, run))))
     ranked = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), order[s["kind"]].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
     spans = F.transform(F.array_sort(ranked), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     return found.select("doc_id", "text", *keep, spans.alias("spans"))

@@ -61,11 +61,10 @@ def document_names(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame
         "doc_id", F.char_length("text").alias("n_chars"), F.regexp_replace("text", WHITE_SPACE, "").alias("stripped")
     )
     digests = F.transform(_blocks(F.col("stripped"), block_chars), lambda b: F.sha2(b, 256))
-    own = ["doc_id", "n_chars", "text_sha256"]
-    rows = materialize(
-        texts.select("doc_id", "n_chars", F.sha2("stripped", 256).alias("text_sha256"), digests.alias("digests")),
-        "digests",
-    )
+    # Ids may repeat or be missing, so rows are told apart by a number, fixed once it is written.
+    own = ["row", "doc_id", "n_chars", "text_sha256"]
+    number, digest = F.monotonically_increasing_id().alias("row"), F.sha2("stripped", 256).alias("text_sha256")
+    rows = materialize(texts.select(number, "doc_id", "n_chars", digest, digests.alias("digests")), "digests")
     rows = rows.select(*own, F.size("digests").alias("left"), F.posexplode("digests").alias("at", "digest"))
     rows = materialize(
         rows.join(_block_names(texts, block_chars), "digest").select(*own, "left", "at", "name"), "names"
@@ -76,7 +75,7 @@ def document_names(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame
         levels.append(done)
         rows = rows.where("left > 1")
         if rows.isEmpty():
-            return reduce(DataFrame.unionByName, levels)
+            return reduce(DataFrame.unionByName, levels).drop("row")
         side = F.when(F.col("at") % 2 == 0, F.col("name")), F.when(F.col("at") % 2 == 1, F.col("name"))
         pairs = rows.groupBy(*own, F.ceil(F.col("left") / 2).alias("left"), F.floor(F.col("at") / 2).alias("at")).agg(
             F.max(side[0]).alias("first"), F.coalesce(F.max(side[1]), F.lit(-1)).alias("second")

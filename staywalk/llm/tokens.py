@@ -73,7 +73,8 @@ _LATIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 class Encoder(DistinctEncoder):
     """Encodes texts with a byte-level tokenizer.
 
-    The names of special tokens are ordinary text where they occur in a document.
+    Where the name of a special token occurs in a document, it stands for that token, as it does for
+    the tokenizers library.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -82,11 +83,14 @@ class Encoder(DistinctEncoder):
 
         super().__init__()
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        names = sorted((t.content for t in self._tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self._names = set(names)
+        # Of names that start at one place, the longest counts.
+        self._find_name = re.compile(b"|".join(re.escape(x.encode()) for x in names) or b"(?!)").search
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
         # A word is one pre-token, so the vocabulary's merges apply to it at once.
-        is_word = [_LATIN_WORD(x) is not None for x in pieces]
+        is_word = [_LATIN_WORD(x) is not None and x not in self._names for x in pieces]
         plain = "\n".join(itertools.compress(pieces, is_word))
         if plain.isascii():
             plain = plain.replace(" ", _WRITTEN[32])
@@ -99,7 +103,26 @@ class Encoder(DistinctEncoder):
         return [next(words if word else rest) for word in is_word]
 
     def cut(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return _pieces(data, offsets)
+        starts = _pieces(data, offsets)
+        names = np.array(list(self._named(data, offsets)), np.int64).reshape(-1, 2)
+        if not len(names):
+            return starts
+        # A name is a piece of its own, not cut inside.
+        before = np.searchsorted(names[:, 0], starts, "right") - 1
+        outside = starts[(before < 0) | (starts >= names[before, 1])]
+        starts = np.union1d(outside, names)
+        return starts[starts < len(data)]
+
+    def _named(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where names of special tokens start and end, from left to right."""
+        raw, at = memoryview(data), 0
+        while found := self._find_name(raw, at):
+            end = int(offsets[np.searchsorted(offsets, found.start(), "right")])
+            # A name does not go on in the next text.
+            found = self._find_name(raw, found.start(), end)
+            at = found.end() if found else end
+            if found:
+                yield found.span()
 
 
 def read_tokenizer(path: str) -> str:

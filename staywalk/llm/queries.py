@@ -12,7 +12,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywalk.llm import exact, language, near_text, near_vectors, packing, pieces, repeats, secrets, tokens, toxicity
+from staywalk.llm import (
+    exact, language, near_text, near_vectors, packing, pieces, quality, repeats, resampling, secrets, tokens, toxicity
+)
 from staywalk.runtime import work_dir
 
 # The byte-level vocabulary's ids end at 50256, its end-of-text token; this file format's documents
@@ -102,3 +104,16 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that occur in earlier ones."""
     return repeats.remove_repeats(_table(spark, data_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draws a quarter of the documents, those most like the benchmark's texts."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").where(_fold(5) != 0)
+    scored = quality.score_quality(docs, quality.fit_quality(docs, labels))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")

@@ -4,14 +4,14 @@ Batches follow the audience's priority order: the newest-active clients go first
 JSON object mapping each client id to its list. Sending is a side effect owned by the caller:
 the job gives a ``sender`` each payload with a stable idempotency key ``(run_key, batch)``,
 pauses between sends, records every outcome and never resends a batch that a previous attempt
-already logged as sent.
+already logged as sent. Payloads that only go to a folder are written by Spark's tasks instead.
 """
 
 from __future__ import annotations
 
-import json
 import time
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,26 +59,16 @@ def json_payloads(batched: DataFrame) -> DataFrame:
 Sender = Callable[[str, str], str]
 
 
-class FolderSender:
-    """A sender that drops each payload as a JSON file named by its idempotency key.
+@dataclass(frozen=True)
+class Outbox:
+    """A folder that takes the payloads as files, for a separate uploader.
 
-    The folder may be on any storage that Spark can write to. Sending the same key again overwrites
-    the same file, so repeated sends are harmless. A separate uploader can forward the folder to the
-    push service.
+    It may be on any storage that Spark can write to. Order and pauses mean nothing to it, so Spark's
+    tasks write the files, each batch in a folder named by its idempotency key. Writing a key again
+    replaces its file.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self.folder = folder
-
-    def __call__(self, key: str, payload: str) -> str:
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{key}.json")
-        out = path.getFileSystem(self._spark._jsc.hadoopConfiguration()).create(path, True)
-        try:
-            out.write(bytearray(payload.encode("utf-8")))
-        finally:
-            out.close()
-        return json.dumps({"status": "stored", "clients": len(json.loads(payload))})
+    folder: str
 
 
 def read_delivery_log(spark, log_dir: str) -> DataFrame | None:
@@ -143,6 +133,46 @@ def deliver_batches(
     return log
 
 
+def store_batches(
+    payloads: DataFrame, outbox: Outbox, run_key: str, log_dir: str, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """Writes every batch that the log does not record as sent, then its log row; returns the whole log.
+
+    A run that stops before the log is written stores the same files again.
+    """
+    spark = payloads.sparkSession
+    logged = read_delivery_log(spark, log_dir)
+    if logged is not None:
+        payloads = payloads.join(logged.where("sent").select("batch"), "batch", "left_anti")
+    key = F.concat(F.lit(f"{run_key}-"), F.col("batch"))
+    writer = payloads.select(key.alias("key"), "payload").write.mode("overwrite").partitionBy("key")
+    writer.option("partitionOverwriteMode", "dynamic").text(outbox.folder)
+    response = F.to_json(F.struct(F.lit("stored").alias("status"), F.col("n_clients").alias("clients")))
+    rows = payloads.select(
+        "batch", (F.col("batch") * batch_size).alias("offset"), "n_clients", response.alias("response"), F.lit(True).alias("sent")
+    )
+    rows.write.mode("append").parquet(log_dir)
+    return read_delivery_log(spark, log_dir)
+
+
+def deliver(
+    payloads: DataFrame,
+    receiver: Sender | Outbox,
+    run_key: str,
+    log_dir: str,
+    batch_size: int = BATCH_SIZE,
+    pause_seconds: float = PAUSE_SECONDS,
+) -> DataFrame:
+    """Hands every batch of a stored table to ``receiver`` once; returns the log, one row for each batch.
+
+    A sender gets them in order with pauses, from the driver. An outbox is written by tasks.
+    """
+    if isinstance(receiver, Outbox):
+        return store_batches(payloads, receiver, run_key, log_dir, batch_size)
+    log = deliver_batches(payloads, receiver, run_key, log_dir, batch_size, pause_seconds)
+    return delivery_log_frame(payloads.sparkSession, log)
+
+
 def delivery_log_frame(spark, log: list[dict]) -> DataFrame:
     rows = [(e["batch"], e["offset"], e["n_clients"], e["response"], e["sent"]) for e in log]
     return spark.createDataFrame(rows, LOG_SCHEMA)

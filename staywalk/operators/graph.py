@@ -38,18 +38,24 @@ def client_product_edges(edges: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def cumulative_client_weights(edges: DataFrame) -> DataFrame:
-    """Running weight of each client's products within a country, in product-id order."""
+    """Running weight of each client's products within a country, in product-id order.
+
+    ``edges`` is a stored table.
+    """
     base = edges.select("country", "client_id", "product_id", "weight")
-    out = prefix_sum(base, ["country", "client_id"], ["product_id"], "weight", "hi")
+    out = prefix_sum(base, ["country", "client_id"], ["product_id"], "weight", "hi", stored=True)
     return out.withColumn("lo", F.col("hi") - F.col("weight")).select(
         "country", "client_id", "product_id", "weight", "lo", "hi"
     )
 
 
 def cumulative_product_weights(edges: DataFrame) -> DataFrame:
-    """Running weight of each product's clients within a country, in client-id order."""
+    """Running weight of each product's clients within a country, in client-id order.
+
+    ``edges`` is a stored table.
+    """
     base = edges.select("country", "product_id", "client_id", "weight")
-    out = prefix_sum(base, ["country", "product_id"], ["client_id"], "weight", "hi")
+    out = prefix_sum(base, ["country", "product_id"], ["client_id"], "weight", "hi", stored=True)
     return out.withColumn("lo", F.col("hi") - F.col("weight")).select(
         "country", "product_id", "client_id", "weight", "lo", "hi"
     )

@@ -31,6 +31,7 @@ def prefix_sum(
     out_col: str,
     n_ranges: int | None = None,
     single_task_rows: int = SINGLE_TASK_ROWS,
+    stored: bool = False,
 ) -> DataFrame:
     """Adds ``out_col``: the inclusive running sum of ``value`` within each group, in ``order``.
 
@@ -38,6 +39,9 @@ def prefix_sum(
     ``order`` holds column names or sort expressions that order the rows of a group totally.
     When a count shows at most ``single_task_rows`` rows, no group can exceed one task's share
     and a plain window is used.
+
+    The input is counted, sampled for its ranges and read, so it is stored first and computed once. Pass
+    ``stored`` if ``df`` only reads a stored table.
     """
     spark = df.sparkSession
     n = n_ranges or shuffle_partitions(spark)
@@ -45,6 +49,7 @@ def prefix_sum(
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     sort_keys = [F.col(g) for g in group_cols] + order_cols
     frame = Window.unboundedPreceding, Window.currentRow
+    df = df if stored else materialize(df, "unnumbered")
     if df.count() <= single_task_rows:
         window = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
         return df.withColumn(out_col, F.sum(value_col).over(window.orderBy(*order_cols).rowsBetween(*frame)))

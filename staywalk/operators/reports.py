@@ -62,7 +62,7 @@ def booking_paths(views: DataFrame, purchases: DataFrame) -> DataFrame:
     # At equal seconds a purchase comes first: only earlier views count.
     firsts = views.groupBy(*key).agg(F.min("hit_sec").alias("sec"), F.lit(1).alias("viewed"))
     events = booked.select(*key, F.col("booked_sec").alias("sec"), F.lit(0).alias("viewed")).unionByName(firsts)
-    seen = prefix_sum(materialize(events, "events"), ["client_id"], ["sec", "viewed", "product_id"], "viewed", "seen")
+    seen = prefix_sum(materialize(events, "events"), ["client_id"], ["sec", "viewed", "product_id"], "viewed", "seen", stored=True)
     paths = booked.join(seen.where("viewed = 0").select(*key, "seen"), key).join(own, key, "left")
     count = F.coalesce("views", F.lit(0))
     return paths.select(

@@ -55,7 +55,7 @@ def daily_run(
     tables: Tables,
     cfg: RunConfig,
     out_dir: str,
-    sender: dl.Sender | None = None,
+    sender: dl.Sender | dl.Outbox | None = None,
     pause_seconds: float = PAUSE_SECONDS,
 ) -> DataFrame:
     """Scores, recommends with those scores, archives, batches and delivers one run date.
@@ -75,23 +75,23 @@ def daily_run(
         batched, payloads = batches_and_payloads(tables, cfg, recos)
         batched.write.mode("overwrite").parquet(lists_path)
         payloads.write.mode("overwrite").parquet(payloads_path)
-    log = dl.deliver_batches(
+    log = dl.deliver(
         spark.read.parquet(payloads_path),
-        sender or dl.FolderSender(spark, f"{out_dir}/outbox"),
+        sender or dl.Outbox(f"{out_dir}/outbox"),
         run_key=day,
         log_dir=f"{out_dir}/delivery_log/run_date={day}",
         batch_size=cfg.batch_size,
         pause_seconds=pause_seconds,
     )
-    sent = dl.delivery_log_frame(spark, log).where("sent")
-    return spark.read.parquet(lists_path).join(sent, "batch", "left_semi").select("client_id", "reco", "batch")
+    return spark.read.parquet(lists_path).join(log.where("sent"), "batch", "left_semi").select("client_id", "reco", "batch")
 
 
-def _finished_dates(spark: SparkSession, log: str) -> set[dt.date]:
+def _finished_dates(spark: SparkSession, log: str, settings: str) -> set[dt.date]:
     from pyspark.errors import AnalysisException
 
     try:
-        return {r["run_date"] for r in spark.read.schema("run_date date").parquet(log).distinct().collect()}
+        rows = spark.read.schema("settings string, run_date date").parquet(log).where(F.col("settings") == settings)
+        return {r["run_date"] for r in rows.collect()}
     except AnalysisException:
         return set()
 
@@ -100,12 +100,14 @@ def backfill(tables: Tables, cfg: RunConfig, first, last, archive: str) -> DataF
     """Recommendations for every run date from ``first`` to ``last``, one archive partition each.
 
     Finished dates are logged beside the archive, those without lists too, and are not computed
-    again, so a stopped backfill resumes where it stopped. Each date has its own click window and
-    catalog snapshot; a date without a snapshot writes nothing.
+    again, so a stopped backfill resumes where it stopped. A date that was computed with other settings is
+    computed anew. Each date has its own click window and catalog snapshot; a date without a snapshot
+    writes nothing.
     """
     spark = tables.spark
     log = f"{archive}-finished"
-    done = _finished_dates(spark, log)
+    settings = repr(cfg.with_(run_date=None))
+    done = _finished_dates(spark, log, settings)
     snapshot_days = {
         r["day"]
         for r in (
@@ -120,10 +122,11 @@ def backfill(tables: Tables, cfg: RunConfig, first, last, archive: str) -> DataF
         if day not in done and (day - dt.timedelta(days=1)) in snapshot_days:
             with temporary_tables(spark):
                 recommend_and_archive(tables, cfg.with_(run_date=day), archive)
-            spark.createDataFrame([(day,)], "run_date date").coalesce(1).write.mode("append").parquet(log)
+            finished = spark.createDataFrame([(settings,)], "settings string").coalesce(1)
+            finished.write.mode("overwrite").parquet(f"{log}/run_date={day.isoformat()}")
         day += dt.timedelta(days=1)
     lo, hi = F.lit(as_date(first)), F.lit(as_date(last))
-    if not _finished_dates(spark, log):
+    if not _finished_dates(spark, log, settings):
         return spark.createDataFrame([], "run_date date, client_id string, reco array<string>")
     out = csv_io.read_recommendations_csv(spark, archive)
     return out.where(F.col("run_date").between(lo, hi)).select(
@@ -175,7 +178,7 @@ def _job(spark: SparkSession, data_dir: str, name: str, **overrides):
     cfg = RunConfig(run_date=tables.latest_run_date())
     if overrides:
         cfg = cfg.with_(**overrides)
-    return tables, cfg, work_dir(spark, name, input_tag(data_dir))
+    return tables, cfg, work_dir(spark, name, input_tag(spark, data_dir))
 
 
 def propensity_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,14 +229,14 @@ def sink_batch_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     recos = RecommendationRun(tables, cfg).recommendations
     _, payloads = batches_and_payloads(tables, cfg, recos)
     day = cfg.run_date.isoformat()
-    log = dl.deliver_batches(
+    log = dl.deliver(
         materialize(payloads),
-        dl.FolderSender(spark, f"{out}/outbox"),
+        dl.Outbox(f"{out}/outbox"),
         run_key=day,
         log_dir=f"{out}/delivery_log/run_date={day}",
         batch_size=cfg.batch_size,
     )
-    return dl.delivery_log_frame(spark, log).select("batch", "offset", "n_clients", "response")
+    return log.select("batch", "offset", "n_clients", "response")
 
 
 def daily_recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:

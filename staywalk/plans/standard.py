@@ -27,6 +27,7 @@ from staywalk.operators import graph as gr
 from staywalk.operators import ranking as rk
 from staywalk.operators import reports
 from staywalk.operators import scoring as sc
+from staywalk.operators import similarity as sim
 from staywalk.operators import walks as wk
 from staywalk.plans.propensity import PropensityRun
 from staywalk.plans.recommend import RecommendationRun, extract_clicks
@@ -203,6 +204,11 @@ def top_degree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return gr.top_degree_nodes(gr.node_total_weight(_recommend(spark, data_dir).edges))
 
 
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For product pages, and for visitors without a history: from 30 days of clicks."""
+    return sim.similar_products(_recommend(spark, data_dir, click_window_days=30).edges)
+
+
 # Audience ---------------------------------------------------------------------------------------
 
 

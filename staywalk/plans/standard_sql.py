@@ -246,6 +246,22 @@ SELECT country, side, rank::INTEGER AS rank, node, degree, total FROM (
   SELECT *, row_number() OVER (PARTITION BY country, side ORDER BY degree DESC, total DESC, node) AS rank
   FROM node_totals) WHERE rank <= 10"""
 
+MONTH_EDGE_CHAIN = [_hits_cte("click_hits", 30) if cte is CLICK_HITS_CTE else cte for cte in EDGE_CHAIN]
+
+SIMILAR_PRODUCTS_SQL = _with(*MONTH_EDGE_CHAIN, """shares AS (
+  SELECT country, client_id, product_id,
+         weight / sum(weight) OVER (PARTITION BY country, product_id) AS to_client,
+         weight / sum(weight) OVER (PARTITION BY country, client_id) AS to_product
+  FROM edges)""", """pairs AS (
+  SELECT p.country, p.product_id, q.product_id AS similar_id, sum(p.to_client * q.to_product) AS similarity
+  FROM shares p JOIN shares q ON p.country = q.country AND p.client_id = q.client_id AND p.product_id <> q.product_id
+  GROUP BY ALL)""") + """
+SELECT country, product_id, similar_id, rank::INT AS rank, similarity FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY country, product_id ORDER BY round(similarity, 9) DESC, similar_id) AS rank
+  FROM pairs) WHERE rank <= 25"""
+
+
 # Audience ---------------------------------------------------------------------------------------
 
 FILTER_KNOWN_CLIENTS_SQL = _with(*EDGE_CHAIN) + """

@@ -50,10 +50,19 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "staywalk-work", *parts])
 
 
-def input_tag(*paths: str) -> str:
-    """A short stable tag naming a set of inputs, for work folders tied to those inputs."""
-    digest = hashlib.sha1("\x00".join(os.path.abspath(p) for p in paths).encode())
-    return digest.hexdigest()[:12]
+def input_tag(spark: SparkSession, folder: str) -> str:
+    """A short tag for the tables of a folder as they are now.
+
+    Work folders named by it are used again while the tables stay, and never after one was replaced:
+    the tag depends on each table's size, number of files and time of change.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    storage = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [str(storage.makeQualified(path))]
+    for table in storage.listStatus(path):
+        held = storage.getContentSummary(table.getPath())
+        found.append(f"{table.getPath().getName()} {table.getModificationTime()} {held.getLength()} {held.getFileCount()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
 
 
 def _noted(path: str, name: str | None = None) -> None:

@@ -31,7 +31,8 @@ def load_sessions(spark: SparkSession, raw_path: str, out_dir: str) -> DataFrame
     """
     raw = spark.read.schema(SESSION_SCHEMA).parquet(raw_path)
     rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("reason", quarantine_reason())
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Brings each date's rows together, in as many tasks as their size asks for, so a date gets few files.
+    writer = rows.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("date").parquet(f"{out_dir}/visits")
 
     good = F.col("reason").isNull()

@@ -8,6 +8,8 @@ the other nested columns.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,6 +68,19 @@ def read_sessions(spark: SparkSession, path: str, hit_fields=None) -> DataFrame:
     return spark.read.schema(session_schema(hit_fields)).parquet(path)
 
 
+def latest_shard(spark: SparkSession, path: str) -> dt.date | None:
+    """The newest shard date of the log at ``path``, without reading its rows.
+
+    It comes from the partition names of a folder partitioned by date, or else from the statistics in
+    the footers of the Parquet files, which Spark's newer file source can use for a maximum. That source
+    is switched on in a session of its own.
+    """
+    own = spark.newSession()
+    own.conf.set("spark.sql.sources.useV1SourceList", "")
+    own.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return read_sessions(own, path, hit_fields=()).agg(F.max("date")).first()[0]
+
+
 def scan_date_range(sessions: DataFrame, start, end) -> DataFrame:
     """Visits of the shards from ``start`` to ``end``, both inclusive.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staywalk.sources.catalogs import read_catalog
-from staywalk.sources.sessions import read_session_range, read_sessions
+from staywalk.sources.sessions import latest_shard, read_session_range, read_sessions
 
 AUDIENCE_SCHEMA = T.StructType(
     [T.StructField("clientId", T.StringType()), T.StructField("last_date", T.StringType())]
@@ -73,9 +74,7 @@ class Tables:
 
     def latest_run_date(self):
         """The day after the newest session shard: the latest run date the log supports."""
-        import datetime as dt
-
-        latest = self.sessions(hit_fields=()).agg(F.max("date")).first()[0]
+        latest = latest_shard(self.spark, self.path("web_sessions"))
         if latest is None:
             raise ValueError(f"no session shards under {self.root}")
         return latest + dt.timedelta(days=1)

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from staywalk.config import MODEL_FEATURES, RunConfig
+from staywalk.operators import delivery
 from staywalk.operators.scoring import score_propensity
 from staywalk.plans import jobs
+from staywalk.runtime import input_tag
 from staywalk.sources import csv_io
 from staywalk.sources.catalog_history import merge_all
 from staywalk.sources.session_load import load_sessions, read_visits
-from staywalk.sources.sessions import SESSION_SCHEMA
+from staywalk.sources.sessions import SESSION_SCHEMA, latest_shard
 from staywalk.sources.tables import Tables
 
 NODES = "tree_id int, node_id int, feature string, split_value double, yes_id int, no_id int, missing_id int, leaf_value double"
@@ -81,3 +83,47 @@ def test_merging_snapshots_again_changes_nothing(spark, data_root, scratch):
     # A closed period is written once, whatever the number of later merges.
     closed = spark.read.parquet(scratch).where("not open")
     assert closed.count() == closed.select("product_id", "country", "valid_from").distinct().count() > 0
+
+
+def test_an_outbox_gets_each_batch_under_its_key(spark, scratch):
+    rows = [(i, 1, f'{{"c{i}": ["x", "y"]}}') for i in range(40)]
+    payloads = spark.createDataFrame(rows, "batch long, n_clients long, payload string")
+
+    def stored():
+        return {r.key: r.value for r in spark.read.text(f"{scratch}/out").collect()}
+
+    first = delivery.deliver(payloads.where("batch < 30"), delivery.Outbox(f"{scratch}/out"), "2026-12-15", f"{scratch}/log")
+    assert first.count() == len(stored()) == 30
+    # A later run stores only what is not logged, and leaves the other files alone.
+    changed = payloads.withColumn("payload", F.concat("payload", F.lit(" ")))
+    log = delivery.deliver(changed, delivery.Outbox(f"{scratch}/out"), "2026-12-15", f"{scratch}/log", batch_size=10)
+    assert stored() == {f"2026-12-15-{i}": payload + " " * (i >= 30) for i, _, payload in rows}
+    assert sorted((r.batch, r.offset) for r in log.collect() if r.batch >= 30) == [(i, 10 * i) for i in range(30, 40)]
+    assert log.count() == 40 and {r.response for r in log.collect()} == {'{"status":"stored","clients":1}'}
+
+
+def test_other_settings_compute_a_date_again(spark, data_root, scratch):
+    tables = Tables(spark, os.path.join(data_root, "sf0.001"))
+    last = tables.latest_run_date()
+    cfg = RunConfig(run_date=last, click_window_days=30)
+    lists = {n: {r.client_id: len(r.reco) for r in jobs.backfill(tables, cfg.with_(top_k=n), last, last, f"{scratch}/archive").collect()} for n in (25, 10)}
+    assert max(lists[25].values()) > 10 == max(lists[10].values())
+
+
+def test_the_tag_of_a_folder_changes_with_its_tables(spark, scratch):
+    def write(rows):
+        spark.range(rows).coalesce(1).write.mode("overwrite").parquet(f"{scratch}/data/web_sessions.parquet")
+        return input_tag(spark, f"{scratch}/data")
+
+    first = write(10)
+    assert first == input_tag(spark, f"{scratch}/data") and first != write(10_000)
+
+
+def test_the_latest_shard_is_found_without_reading_rows(spark, data_root, scratch):
+    path = os.path.join(data_root, "sf0.001", "web_sessions.parquet")
+    latest = spark.read.parquet(path).agg(F.max("date")).first()[0]
+    assert latest_shard(spark, path) == latest
+    spark.read.parquet(path).where(F.col("date") > latest - dt.timedelta(days=3)).write.partitionBy("date").parquet(f"{scratch}/log")
+    assert latest_shard(spark, f"{scratch}/log") == latest
+    spark.read.parquet(path).where("false").write.parquet(f"{scratch}/none")
+    assert latest_shard(spark, f"{scratch}/none") is None

@@ -99,10 +99,13 @@ def product_view_seconds(sessions: DataFrame) -> DataFrame:
     )
 
 
-def product_events(sessions: DataFrame, code: str) -> DataFrame:
-    """(client_id, hit_sec, product_id) of every product of the hits with action ``code``."""
+def product_events(sessions: DataFrame, code: str, *visit_cols: str) -> DataFrame:
+    """(client_id, hit_sec, product_id) of every product of the hits with action ``code``.
+
+    The further visit columns named follow.
+    """
     return (
-        _hits(sessions, "clientId", "visitStartTime")
+        _hits(sessions, "clientId", "visitStartTime", *visit_cols)
         .where(
             (F.col("hit.eCommerceAction.action_type") == F.lit(code))
             & F.col("clientId").isNotNull()
@@ -111,6 +114,7 @@ def product_events(sessions: DataFrame, code: str) -> DataFrame:
             F.col("clientId").alias("client_id"),
             hit_epoch_seconds("visitStartTime", "hit.time").alias("hit_sec"),
             F.explode("hit.product.productSKU").alias("product_id"),
+            *visit_cols,
         )
         .where(F.col("product_id").isNotNull())
     )

@@ -7,6 +7,7 @@ module pick a folder under the session's checkpoint location, named for the job
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from staywalk.operators.audience import audience_priority
 from staywalk.operators.reports import hit_rate
 from staywalk.plans.propensity import PropensityRun
 from staywalk.plans.recommend import RecommendationRun
-from staywalk.runtime import input_tag, materialize, temporary_tables, work_dir
+from staywalk.runtime import input_tag, materialize, session_for, temporary_tables, work_dir
 from staywalk.sources import csv_io
 from staywalk.sources.sessions import CLICK_HIT_FIELDS
 from staywalk.sources.tables import Tables
@@ -312,3 +313,16 @@ def stream_decayed_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tables, _, out = _job(spark, data_dir, "stream_decayed_affinity")
     return run_decayed_affinity(spark, tables.path("web_sessions"), _latest_catalog(tables), out)
+
+
+def stream_restart_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the three streaming jobs hold after each shard of the log, though they are stopped twice."""
+    from staywalk.streaming.shards import results_by_shard, run_with_stops
+
+    # Each shard is a step of its own, so a short log needs few partitions of state.
+    spark = session_for(spark, f"{data_dir}/web_sessions.parquet")
+    tables = Tables(spark, data_dir)
+    # A replay starts from nothing.
+    out = work_dir(spark, "stream_restart_cuts", uuid.uuid4().hex)
+    catalog = materialize(_latest_catalog(tables), "catalog")
+    return results_by_shard(spark, run_with_stops(tables.sessions(CLICK_HIT_FIELDS), catalog, out), out)

@@ -515,6 +515,27 @@ SELECT client_id, product_id, country,
 FROM all_clicks, (SELECT max(hit_sec) + 3600 AS anchor FROM all_clicks)
 GROUP BY client_id, product_id, country, anchor"""
 
+STREAM_RESTART_CUTS_SQL = _with(CATALOG_ROWS_CTE, """all_hits AS (
+  SELECT date, clientId, visitStartTime, UNNEST(hits) AS h FROM web_sessions)""", _LATEST_CATALOG_CTE, """events AS (
+  SELECT date, code, client_id, hit_sec, p.productSKU AS product_id FROM (
+    SELECT date, h.eCommerceAction.action_type AS code, clientId AS client_id,
+           visitStartTime + (h.time // 1000) AS hit_sec, UNNEST(h.product) AS p FROM all_hits)
+  WHERE client_id IS NOT NULL AND p.productSKU IS NOT NULL)""", """views AS (
+  SELECT client_id, hit_sec, product_id, country, min(date) AS date
+  FROM events JOIN latest_catalog USING (product_id) WHERE code = '2' GROUP BY ALL)""", """buys AS (
+  SELECT client_id, hit_sec, product_id, min(date) AS date FROM events WHERE code = '6' GROUP BY ALL)""", """days AS (
+  SELECT DISTINCT date FROM web_sessions)""", """anchors AS (
+  SELECT d.date, max(hit_sec) + 3600 AS anchor FROM days d LEFT JOIN views v ON v.date <= d.date GROUP BY d.date)""") + """
+SELECT a.date,
+       (SELECT count(*) FROM views v WHERE v.date <= a.date) AS clicks,
+       (SELECT count(DISTINCT (client_id, product_id)) FROM buys b WHERE b.date <= a.date) AS bookings,
+       (SELECT count(*) FROM buys b WHERE b.date <= a.date) AS purchases,
+       (SELECT count(DISTINCT (client_id, product_id, country)) FROM views v WHERE v.date <= a.date) AS pairs,
+       coalesce((SELECT sum(pow(0.94::DOUBLE, (x.anchor - hit_sec) / 86400.0)) FROM views v JOIN anchors x ON v.date <= x.date
+                 WHERE x.date = a.date), 0) AS affinity,
+       a.anchor
+FROM anchors a"""
+
 
 _EVENTS_CTE = """events AS (
   SELECT DISTINCT code, client_id, hit_sec, p.productSKU AS product_id FROM (

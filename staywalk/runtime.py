@@ -65,6 +65,32 @@ def input_tag(spark: SparkSession, folder: str) -> str:
     return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
 
 
+def session_for(spark: SparkSession, path: str, partition_bytes: int = 64 << 20) -> SparkSession:
+    """A session with as many shuffle partitions as the size of the input at ``path`` asks for.
+
+    For jobs that run many small steps, or keep state, whose partitions can't be merged while they run.
+    """
+    name = spark._jvm.org.apache.hadoop.fs.Path(path)
+    size = name.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(name).getLength()
+    own = spark.newSession()
+    for setting, value in (("spark.sql.session.timeZone", None), ("spark.sql.shuffle.partitions", 1 + size // partition_bytes)):
+        own.conf.set(setting, value or spark.conf.get(setting))
+    return own
+
+
+def is_file(spark: SparkSession, name: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    storage = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return storage.exists(path) and storage.getFileStatus(path).isFile()
+
+
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what ``folder`` holds, sorted; none if it does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    storage = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(x.getPath().getName() for x in storage.listStatus(path)) if storage.exists(path) else []
+
+
 def _noted(path: str, name: str | None = None) -> None:
     if _blocks:
         _blocks[-1].append((path, name))

@@ -3,7 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from staywalk.operators.clickstream import purchase_events
+from staywalk.plans import jobs
+from staywalk.runtime import folder_names
+from staywalk.sources.sessions import CLICK_HIT_FIELDS
 from staywalk.sources.tables import Tables
+from staywalk.streaming import batches, shards
 from staywalk.streaming import sessions as st
 
 
@@ -30,3 +35,51 @@ def test_stops_between_files_change_nothing(spark, data_root, scratch, job):
         stopped = run(f"{scratch}/log", f"{scratch}/stopped")
     found = rows(stopped)
     assert found and found == rows(run(f"{scratch}/log", f"{scratch}/whole"))
+
+
+def test_results_after_each_shard_do_not_depend_on_stops(spark, data_root, scratch):
+    tables = Tables(spark, f"{data_root}/sf0.001")
+    log = tables.sessions(CLICK_HIT_FIELDS)
+    days = sorted(r.date for r in log.select("date").distinct().collect())[-6:]
+    log = log.where(F.col("date").isin(days))
+    # Made up: the first day's visits arrive again in the last shard, and add nothing.
+    log = log.unionByName(log.where(F.col("date") == days[0]).withColumn("date", F.lit(days[-1])))
+    catalog = tables.catalog_main().selectExpr("PropertyCode as product_id", "Country as country").distinct()
+    results = []
+    for stops in (0, 3):
+        out = f"{scratch}/{stops}"
+        found = shards.run_with_stops(log, catalog, out, stops)
+        results.append([(*r[:5], pytest.approx(r.affinity), r.anchor) for r in shards.results_by_shard(spark, found, out).orderBy("date").collect()])
+    assert results[0] == results[1] and [r[0] for r in results[0]] == days and results[0][-1][1] > 0
+    for one, two in zip(results[0], results[0][1:]):
+        assert all(a <= b for a, b in zip(one[1:5], two[1:5]))
+    whole = st.run_decayed_affinity(spark, f"{scratch}/0/log", catalog, f"{scratch}/whole")
+    assert whole.agg(F.count("*"), F.sum("affinity"), F.max("anchor")).first() == tuple(results[0][-1][4:])
+
+
+def test_a_replaced_log_gives_its_own_result(spark, data_root, scratch):
+    log = spark.read.parquet(f"{data_root}/sf0.001/web_sessions.parquet")
+    path = f"{scratch}/data/web_sessions.parquet"
+    sizes = []
+    for part in (log, log.limit(200)):
+        part.coalesce(1).write.mode("overwrite").parquet(path)
+        found = jobs.stream_distinct_bookings(spark, f"{scratch}/data")
+        expected = purchase_events(spark.read.parquet(path)).select("client_id", "product_id").distinct()
+        assert found.count() == expected.count()
+        sizes.append(found.count())
+    assert sizes[0] > sizes[1]
+
+
+def test_merged_batches_hold_the_same_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(batches, "MERGED_AFTER", 3)
+
+    def newest(rows):
+        return rows.groupBy("k").agg(F.max(F.struct("batch_id", "v")).alias("x")).select("k", "x.*")
+
+    table = batches.BatchTable(spark, f"{scratch}/table", newest)
+    assert table.read() is None
+    for i in range(8):
+        table.write(spark.createDataFrame([("a", i), (f"b{i % 2}", i)], "k string, v long"), i)
+        expected = {"a": i, f"b{i % 2}": i} | ({f"b{(i - 1) % 2}": i - 1} if i else {})
+        assert {r.k: r.v for r in table.read().collect()} == expected
+    assert folder_names(spark, f"{scratch}/table/merged") == ["000000000002", "000000000005"]

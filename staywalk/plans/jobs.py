@@ -271,6 +271,13 @@ def fit_booking_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_and_score(tables, cfg, f"{out}/model")
 
 
+def retrain_booking_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model of the purchases that followed, tested beside the fixed one on the last seven days."""
+    from staywalk.plans.retraining import retrain
+
+    tables, cfg, out = _job(spark, data_dir, "retrain_booking_model")
+    return retrain(tables, cfg, out)
+
 
 def session_load(spark: SparkSession, data_dir: str) -> DataFrame:
     from staywalk.sources.session_load import load_sessions

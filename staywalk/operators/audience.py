@@ -26,6 +26,13 @@ def lookup_client_index(audience: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def recent_clients(sessions: DataFrame) -> DataFrame:
+    """The push audience: every client of the visits given, with the date of its latest shard as text."""
+    return sessions.where(F.col("clientId").isNotNull()).groupBy("clientId").agg(
+        F.date_format(F.max("date"), "yyyy-MM-dd").alias("last_date")
+    )
+
+
 def audience_priority(audience: DataFrame) -> DataFrame:
     """One row per client with its latest date, numbered from 0: newest first, then by id."""
     latest = audience.groupBy(F.col("clientId").alias("client_id")).agg(

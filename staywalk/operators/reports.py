@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staywalk.config import as_date
 from staywalk.operators.ordering import prefix_sum
 from staywalk.runtime import materialize
+from staywalk.sources.catalogs import listed_pairs
 
 # log2 of the sketch's register count: relative error about 1.04 / sqrt(2^14) = 0.8%.
 VIEWER_SKETCH_LG_K = 14
@@ -69,3 +73,26 @@ def booking_paths(views: DataFrame, purchases: DataFrame) -> DataFrame:
         *key, "booked_sec", "first_view_sec", count.alias("views"),
         (F.col("seen") - F.when(count > 0, 1).otherwise(0)).cast("long").alias("other_products"),
     )
+
+
+def unlisted_products(clicks: DataFrame, main: DataFrame, partner: DataFrame, day) -> DataFrame:
+    """Clicked products that neither catalog lists on ``day``, whose clicks a run therefore loses.
+
+    ``clicks`` and ``clients`` tell how much is lost. ``listed_as`` is the listed product that differs only
+    in case or in spaces around it, and ``last_listed`` the latest earlier day that listed the product as
+    it is. Clicks without a time don't count.
+    """
+    pairs = listed_pairs(main, partner).select("product_id", "day").distinct()
+    listed = pairs.where(F.col("day") == F.lit(as_date(day))).select("product_id")
+
+    def plain(name: str) -> Column:
+        return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
+
+    lost = clicks.where("hit_sec is not null").join(listed, "product_id", "left_anti")
+    lost = lost.groupBy("product_id").agg(F.count("*").alias("clicks"), F.count_distinct("client_id").alias("clients"))
+    similar = listed.groupBy(plain("product_id").alias("plain")).agg(F.min("product_id").alias("listed_as"))
+    before = pairs.where(F.col("day") < F.lit(as_date(day))).groupBy("product_id").agg(F.max("day").alias("last_listed"))
+    return (
+        lost.withColumn("plain", plain("product_id")).join(similar, "plain", "left").join(before, "product_id", "left")
+        .select("product_id", "clicks", "clients", "listed_as", "last_listed")
+    )

@@ -17,7 +17,7 @@ from staywalk.operators import clickstream as cs
 from staywalk.operators import delivery as dl
 from staywalk.operators import scoring as sc
 from staywalk.operators import walks as wk
-from staywalk.operators.audience import audience_priority
+from staywalk.operators.audience import audience_priority, recent_clients
 from staywalk.operators.reports import hit_rate
 from staywalk.plans.propensity import PropensityRun
 from staywalk.plans.recommend import RecommendationRun
@@ -193,6 +193,14 @@ def sink_propensity_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_io.read_propensity_csv(spark, f"{out}/propensity")
 
 
+def build_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the clients of the last sixty days as the audience file that the runs read."""
+    tables, cfg, out = _job(spark, data_dir, "build_audience")
+    clients = materialize(recent_clients(tables.session_range(*cfg.feature_window, hit_fields=())), "audience")
+    csv_io.write_audience_csv(clients, f"{out}/audience")
+    return clients
+
+
 def recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, cfg, out = _job(spark, data_dir, "recommendation_run")
     return recommend_and_archive(tables, cfg, f"{out}/archive")

@@ -270,6 +270,13 @@ def approx_product_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_viewers(extract_clicks(tables, cfg.run_date, cfg.click_window_days))
 
 
+def unlisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over 30 days of clicks."""
+    tables, cfg = _setup(spark, data_dir, click_window_days=30)
+    clicks = cs.distinct_clicks(tables.session_range(*cfg.click_window, CLICK_HIT_FIELDS))
+    return reports.unlisted_products(clicks, tables.catalog_main(), tables.catalog_partner(), cfg.snapshot_day)
+
+
 # Propensity -------------------------------------------------------------------------------------
 
 

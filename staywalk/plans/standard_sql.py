@@ -551,3 +551,21 @@ SELECT b.client_id, b.product_id, b.booked_sec,
 FROM (SELECT client_id, product_id, min(hit_sec) AS booked_sec FROM events WHERE code = '6' GROUP BY ALL) b
 LEFT JOIN (SELECT * FROM events WHERE code = '2') v ON v.client_id = b.client_id AND v.hit_sec < b.booked_sec
 GROUP BY b.client_id, b.product_id, b.booked_sec"""
+
+BUILD_AUDIENCE_SQL = _with(PARAMS_CTE) + """
+SELECT clientId, strftime(max(date), '%Y-%m-%d') AS last_date FROM web_sessions, params
+WHERE date BETWEEN r - 60 AND r - 1 AND clientId IS NOT NULL GROUP BY clientId"""
+
+UNLISTED_PRODUCTS_SQL = _with(PARAMS_CTE, CATALOG_ROWS_CTE, CATALOG_CTE, _hits_cte("click_hits", 30), """lost AS (
+  SELECT product_id, count(*) AS clicks, count(DISTINCT client_id) AS clients FROM (
+    SELECT DISTINCT client_id, hit_sec, p.productSKU AS product_id FROM (
+      SELECT clientId AS client_id, visitStartTime + (h.time // 1000) AS hit_sec, UNNEST(h.product) AS p
+      FROM click_hits WHERE h.eCommerceAction.action_type = '2'))
+  WHERE client_id IS NOT NULL AND product_id IS NOT NULL AND hit_sec IS NOT NULL
+    AND product_id NOT IN (SELECT product_id FROM catalog)
+  GROUP BY product_id)""") + """
+SELECT product_id, clicks, clients,
+       (SELECT min(c.product_id) FROM catalog c WHERE lower(trim(c.product_id)) = lower(trim(l.product_id))) AS listed_as,
+       (SELECT max(snapshot_date) FROM catalog_rows c WHERE c.PropertyCode = l.product_id AND Country IS NOT NULL
+          AND snapshot_date < (SELECT r - 1 FROM params)) AS last_listed
+FROM lost l"""

@@ -34,6 +34,14 @@ def scan_snapshot(main: DataFrame, partner: DataFrame, day) -> DataFrame:
     return tagged(main, "main").unionByName(tagged(partner, "partner"))
 
 
+def listed_pairs(main: DataFrame, partner: DataFrame) -> DataFrame:
+    """(product_id, country, day) of both catalogs and all snapshots; null halves dropped, repeats kept."""
+    rows = main.unionByName(partner).where(F.col("PropertyCode").isNotNull() & F.col("Country").isNotNull())
+    return rows.select(
+        F.col("PropertyCode").alias("product_id"), F.col("Country").alias("country"), F.col("snapshot_date").alias("day")
+    )
+
+
 def union_catalogs(main: DataFrame, partner: DataFrame, day) -> DataFrame:
     """Distinct (product_id, country) pairs of both catalogs on ``day``; null halves dropped.
 

@@ -48,6 +48,12 @@ def read_propensity_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_audience_csv(audience: DataFrame, path: str) -> None:
+    """Writes clientId, last_date with a header, replacing earlier output."""
+    writer = _keep_spaces(audience.select("clientId", "last_date").write.mode("overwrite"))
+    writer.option("header", True).csv(path)
+
+
 def write_recommendations_csv(recos: DataFrame, path: str, run_date) -> None:
     """Archives (client_id, reco) under ``run_date=R``, replacing that date's folder and no other.
 

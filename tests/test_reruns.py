@@ -127,3 +127,13 @@ def test_the_latest_shard_is_found_without_reading_rows(spark, data_root, scratc
     assert latest_shard(spark, f"{scratch}/log") == latest
     spark.read.parquet(path).where("false").write.parquet(f"{scratch}/none")
     assert latest_shard(spark, f"{scratch}/none") is None
+
+
+def test_the_written_audience_reads_back(spark, data_root, scratch):
+    # Made-up ids with spaces and leading zeros.
+    more = spark.createDataFrame([(" 007.1 ", "2026-12-01"), ("7.1", "2026-12-02")], "clientId string, last_date string")
+    built = jobs.build_audience(spark, os.path.join(data_root, "sf0.001")).unionByName(more)
+    csv_io.write_audience_csv(built, f"{scratch}/audience")
+    csv_io.write_propensity_csv(spark.createDataFrame([], "client_id string, product_id string, prediction double"), f"{scratch}/scores")
+    back = csv_io.scan_typed_csv(spark, f"{scratch}/scores", f"{scratch}/audience").where("source = 'audience'")
+    assert sorted(map(tuple, back.select("client_id", "last_date").collect())) == sorted(map(tuple, built.collect()))

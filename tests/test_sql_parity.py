@@ -21,7 +21,7 @@ NAMES = [
     "booker_cohort", "fill_missing", "feature_matrix", "null_profile", "score_propensity",
     "propensity_auc", "propensity_scoring", "session_load", "catalog_history_merge",
     "stream_click_extraction", "stream_distinct_bookings", "stream_decayed_affinity",
-    "booking_paths", "similar_products", "stream_restart_cuts",
+    "booking_paths", "similar_products", "build_audience", "unlisted_products", "stream_restart_cuts",
 ]
 
 

@@ -1,9 +1,7 @@
 """Toxicity of texts whose words may be disguised.
 
-Disguised words (letters replaced by digits or signs, spread out, or repeated) pass through a noisy
-channel: each character may stand for several letters, or for none. The likeliest letters under a
-character language model of the whole corpus are found with the Viterbi algorithm and put back. A
-classifier then scores the words of the restored text.
+Disguised words (letters replaced by digits or signs, spread out, or repeated) are restored first, see
+:mod:`staywalk.llm.disguises`. A classifier then scores the words of the restored text.
 """
 
 from __future__ import annotations
@@ -11,99 +9,21 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staywalk.llm.disguises import Restorer, fit_letters
 from staywalk.llm.texts import mix, slices, text_bytes, texts_of, words
 
 # Labelled documents, at most about so many, from which word weights are taken.
 SAMPLE_DOCS = 20_000
 PREFIX_BYTES = 5
 
-# Letters that a sign may stand for.
-DISGUISES = {
-    "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t",
-}
-
-# Costs in bits: a sign read as a letter, a repeated letter or separator dropped, a sign kept.
-_AS_LETTER, _DROPPED, _KEPT = 1.0, 0.5, 12.0
-
-_SIGN = r"[0-9@$!|+]"
-_DISGUISED = re.compile(
-    # Letters on both sides of signs, or signs before at least two letters.
-    rf"(?<![A-Za-z0-9@$!|+])(?:[A-Za-z]+{_SIGN}+|{_SIGN}+[A-Za-z]+{_SIGN}*)[A-Za-z][A-Za-z0-9@$!|+]*"
-    # At least four single letters with one separator each between them.
-    r"|(?<![^\W_])[A-Za-z](?:[ .*_-][A-Za-z]){3,}(?![^\W_])"
-    # A letter three times in a row.
-    r"|(?<![A-Za-z])[A-Za-z]*?([A-Za-z])\1\1[A-Za-z]*"
-)
-
-# Symbols of the language model: 0 is all that is no letter, 1 to 26 are a to z, 27 any other letter.
-_SYMBOL = np.zeros(256, np.int64)
-_SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(1, 27)
-_SYMBOL[128:] = 27
-
-
-def fit_letters(docs: DataFrame) -> np.ndarray:
-    """Bits of each letter after the two symbols before it, counted over all rows of ``docs``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(28**3, np.int64)
-        for batch in slices(batches, 1 << 20):
-            symbols = _SYMBOL[text_bytes(batch.column("text"))[0]]
-            if len(symbols) > 2:
-                total += np.bincount((symbols[:-2] * 28 + symbols[1:-1]) * 28 + symbols[2:], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
-
-    counts = texts_of(docs).select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    found, table = counts.toPandas(), np.full(28**3, 0.1)
-    table[found["gram"].to_numpy(np.int64)] += found["n"].to_numpy(np.float64)
-    table = table.reshape(28, 28, 28)
-    return -np.log2(table / table.sum(2, keepdims=True))
-
-
-class Restorer:
-    """Puts the likeliest letters in place of disguised words."""
-
-    def __init__(self, bits: np.ndarray):
-        self._bits = bits.tolist()
-        self.word = lru_cache(100_000)(self._word)
-
-    def __call__(self, text: str) -> str:
-        return _DISGUISED.sub(lambda found: self.word(found[0].lower()), text)
-
-    def _word(self, disguised: str) -> str:
-        # The best way to each pair of last symbols: its cost, and its letters as a linked list.
-        ways: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
-        for character in disguised:
-            read = [(x, _AS_LETTER) for x in DISGUISES.get(character, "")]
-            read.append((character, 0.0 if character.isalpha() else _KEPT))
-            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
-            for (one, two), (cost, letters) in ways.items():
-                options = []
-                for letter, more in read:
-                    symbol = ord(letter) - 96 if "a" <= letter <= "z" else 0
-                    options.append(((two, symbol), cost + more + self._bits[one][two][symbol], (letter, letters)))
-                    if symbol and symbol == two:
-                        options.append(((one, two), cost + more + _DROPPED, letters))
-                if character in " .*_-":
-                    options.append(((one, two), cost + _DROPPED, letters))
-                for state, total, way in options:
-                    if state not in after or total < after[state][0]:
-                        after[state] = total, way
-            ways = after
-        _, letters = min(((cost + self._bits[one][two][0], way) for (one, two), (cost, way) in ways.items()), key=lambda x: x[0])
-        restored = []
-        while letters:
-            restored.append(letters[0])
-            letters = letters[1]
-        return "".join(reversed(restored))
+# Labelled documents that a word must occur in to be looked for behind disguises.
+WORD_DOCS = 3
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,10 +40,10 @@ def _restored(batch: pa.RecordBatch, restore: Restorer) -> pa.Array:
 
 @dataclass
 class ToxicityModel:
-    """``bits`` is the language model, ``weights`` belong to the sorted hashes ``features``, and the score
+    """``restorer`` knows the words behind disguises, ``weights`` belong to the sorted hashes ``features``, and the score
     of evidence x is ``1 / (1 + exp(-(slope * x + shift)))``."""
 
-    bits: np.ndarray
+    restorer: Restorer
     features: np.ndarray
     weights: np.ndarray
     slope: float = 1.0
@@ -144,6 +64,18 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.shift, -50, 50)))
 
 
+def frequent_words(sample: DataFrame, least: int = WORD_DOCS) -> list[str]:
+    """Words of three or more ASCII letters, in small ones, that at least ``least`` texts hold."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1 << 20):
+            held = [x for text in batch.column("text").to_pylist() for x in set(re.findall(r"(?<!\w)[a-z]{3,}(?!\w)", text.lower()))]
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.string())], ["word"])
+
+    found = sample.select("text").mapInArrow(count, "word string").groupBy("word").count().where(F.col("count") >= least)
+    return sorted(r["word"] for r in found.select("word").collect())
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
     """Learns from the rows of ``labels(doc_id, toxic)`` and the letters of all ``docs``.
 
@@ -151,15 +83,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
     less two standard errors, so chance finds weigh nothing. About ``sample_docs`` labelled documents
     are used, chosen by a hash of their id. Without toxic labels no word has a weight.
     """
-    bits = fit_letters(docs)
     labels = labels.where("toxic is not null").select("doc_id", "toxic")
     share = min(1.0, sample_docs / max(labels.count(), 1))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     # The sample's size is bounded by sample_docs.
     sample = texts_of(docs).join(F.broadcast(chosen), "doc_id")
+    restore = Restorer(fit_letters(docs), frequent_words(sample))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore = Restorer(bits)
         for batch in slices(batches, 1 << 20):
             found, first = _features(_restored(batch, restore))
             toxic = np.repeat(batch.column("toxic").to_numpy(), np.diff(first))
@@ -179,10 +110,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
     t, c = F.col("t") + 0.5, F.col("c") + 0.5
     weight = F.log(t / (toxic + 1)) - F.log(c / (clean + 1)) - 2 * F.sqrt(1 / t + 1 / c)
     found = counts.select("feature", weight.alias("weight")).where("weight > 0").orderBy("feature").toPandas()
-    model = ToxicityModel(bits, found["feature"].to_numpy(np.int64), found["weight"].to_numpy(np.float64))
+    model = ToxicityModel(restore, found["feature"].to_numpy(np.int64), found["weight"].to_numpy(np.float64))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore = Restorer(bits)
         for batch in slices(batches, 1 << 20):
             evidence = model.evidence(_restored(batch, restore))
             yield pa.RecordBatch.from_arrays([pa.array(evidence), batch.column("toxic").cast(pa.int64())], ["x", "toxic"])
@@ -207,7 +137,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore = Restorer(model.bits)
+        restore = model.restorer
         for batch in slices(batches, 1 << 20):
             scores = model.score(model.evidence(_restored(batch, restore)))
             yield pa.RecordBatch.from_arrays(

@@ -1,11 +1,11 @@
 """Finds credentials in texts, with DataFrame operations only.
 
-Three known forms are found by pattern. Other secrets are found by their randomness: a window slides
-over every long run of key characters, and the Shannon entropy of its characters is kept up to date
-from the counts of the character that enters and the one that leaves. A run whose entropy exceeds
-the limit of its class of characters (hexadecimal or base 64) is a secret, unless an allow-list of
-harmless forms explains it. Where a run as a whole is no secret, its parts are judged in the same way,
-each by its own characters.
+Three known forms are found by pattern. Other secrets are found by their randomness. A long run of key
+characters is divided where it holds plain words, as in a path. A window slides over each stretch that is
+left, and the Shannon entropy of its characters is kept up to date from the counts of the character that
+enters and the one that leaves. A stretch whose entropy exceeds the limit of its class of characters
+(hexadecimal, letters of one case with digits, or base 64) is a secret, unless an allow-list of harmless
+forms explains it.
 """
 
 from __future__ import annotations
@@ -28,28 +28,32 @@ KNOWN = (
     ("hex", r"[0-9a-f]{32}", r"[0-9a-f]+", 0, 32),
 )
 
-# Runs are examined in pieces of at most 256 characters.
-RUN = r"[A-Za-z0-9+/_=-]{20,256}"
-# Parts of a run: values between equals signs, then what stands between any signs, where a long
-# hexadecimal number is apart from letters before it, as in 0x.
-PARTS = (
-    r"[A-Za-z0-9+/_-]{20,}=*",
-    r"[0-9A-Fa-f]{20,}|(?:(?![0-9A-Fa-f]{20})[A-Za-z0-9+]){20,}",
+# Long runs of key characters, in which keys are looked for.
+RUN = r"[A-Za-z0-9+/_=-]{20,}+"
+# What stands between signs and is a word with a short number, or a number.
+_NAMED = r"(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}|[0-9]+)(?![A-Za-z0-9+])"
+# A key is a stretch of a run without such words, so a path or name before it stays outside; or the
+# hexadecimal number after 0x.
+KEY = (
+    r"(?<=0[xX])[0-9A-Fa-f]{20,}+"
+    rf"|(?<![A-Za-z0-9+])(?!0[xX]|{_NAMED})[A-Za-z0-9+]++(?:[/_=-](?!{_NAMED})[A-Za-z0-9+]++)*+=*+"
 )
 WINDOW = 20
 # Bits per character that a window must exceed, for each class. Twenty random characters have
-# about 3.4 bits in hexadecimal and 4.1 in base 64; words and names have less.
-HEX_BITS, BASE64_BITS = 3.0, 3.8
+# about 3.4 bits in hexadecimal, 3.8 in letters of one case with digits, and 4.1 in base 64.
+HEX_BITS, ONE_CASE_BITS, BASE64_BITS = 3.0, 3.4, 3.6
 
-# Harmless forms: UUIDs, dates and version numbers, paths, words joined by signs, and placeholders.
+# Harmless forms: UUIDs, which are taken out of a run first, placeholders, and words of one case with numbers.
+UUID = r"(?<![A-Za-z0-9])[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}(?![A-Za-z0-9])"
 ALLOWED = (
-    r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
-    r"^[0-9/_=-]+$",
-    r"^/?([A-Za-z]+[0-9]{0,4}[/_=-]+)+[A-Za-z]*[0-9]{0,4}$",
     r"(?i)example|placeholder|changeme|dummy|abcdefgh|01234567",
+    r"^(?:[a-z]{4,}+[0-9]{0,4}+)++$|^(?:[A-Z]{4,}+[0-9]{0,4}+)++$",
 )
-# A single word with a number, harmless as part of a path or a name.
-WORD = r"^[A-Za-z]+[0-9]{0,4}$"
+# Names written as in SomeLongName2: words make up at least this share of them.
+JOINED_WORD, WORD_SHARE = "[A-Z]?[a-z]{2,}", 0.7
+
+# Characters of a run that are examined together; neighbouring parts share all windows between them.
+PART = 256
 
 _SPAN = "array<struct<start:int,end:int,kind:string>>"
 
@@ -85,6 +89,12 @@ def _times(text: Column, character: Column) -> Column:
 
 def peak_entropy(run: Column, window: int = WINDOW) -> Column:
     """The largest Shannon entropy, in bits per character, of any ``window`` characters of ``run``."""
+    step = PART - window + 1
+    parts = F.sequence(F.lit(0), F.floor((F.length(run) - window) / step).cast("int"))
+    return F.array_max(F.transform(parts, lambda i: _peak(F.substr(run, i * step + 1, F.lit(PART)), window)))
+
+
+def _peak(run: Column, window: int) -> Column:
     first = F.substring(run, 1, window)
     total = F.aggregate(F.array_distinct(F.split(first, "")), F.lit(0.0), lambda t, c: t + F.when(c != "", _weight(_times(first, c))).otherwise(0.0))
 
@@ -99,42 +109,36 @@ def peak_entropy(run: Column, window: int = WINDOW) -> Column:
     return F.aggregate(moves, state, slide, lambda s: F.log2(F.lit(float(window))) - s["least"] / window)
 
 
-def _random(run: Column) -> Column:
-    """Whether a run of key characters is a secret by its entropy."""
-    is_hex = run.rlike("^[0-9a-fA-F]+$")
-    mixed = run.rlike("[0-9]") & run.rlike("[A-Za-z]")
+def _random(key: Column) -> Column:
+    """Whether a stretch of key characters is a secret by its entropy."""
+    mixed = key.rlike("[0-9]") & key.rlike("[A-Za-z]")
     harmless = F.lit(False)
     for form in ALLOWED:
-        harmless = harmless | run.rlike(form)
-    return mixed & ~harmless & (peak_entropy(run) > F.when(is_hex, HEX_BITS).otherwise(BASE64_BITS))
-
-
-def _within(text: Column, pattern: str, start: Column) -> Column:
-    """Where ``pattern`` matches in a ``text`` that begins at ``start``."""
+        harmless = harmless | key.rlike(form)
+    two_cases = key.rlike("[A-Z]") & key.rlike("[a-z]")
+    other = F.length(F.regexp_replace(key, JOINED_WORD, ""))
+    harmless = harmless | (two_cases & (other <= (1 - WORD_SHARE) * F.length(key)))
+    limit = F.when(key.rlike("^[0-9a-fA-F]+$"), HEX_BITS).when(two_cases, BASE64_BITS).otherwise(ONE_CASE_BITS)
+    return mixed & ~harmless & (peak_entropy(key) > limit)
+
+
+def _secrets_in(text: Column, start: Column) -> Column:
+    """The keys in a ``text`` that begins at ``start``."""
+    text = F.regexp_replace(text, UUID, " " * 36)
+    spans = F.filter(
+        _spans(text, "entropy", KEY, 0, WINDOW), lambda s: _random(F.substr(text, s["start"] + 1, s["end"] - s["start"]))
+    )
     return F.transform(
-        _spans(text, "entropy", pattern, 0, WINDOW),
-        lambda s: F.struct((start + s["start"]).alias("start"), (start + s["end"]).alias("end"), s["kind"].alias("kind")),
+        spans, lambda s: F.struct((start + s["start"]).alias("start"), (start + s["end"]).alias("end"), s["kind"].alias("kind"))
     )
 
 
-def _secrets_in(text: Column, run: Column, parts: tuple[str, ...] = PARTS, whole: Column | None = None) -> Column:
-    """The span ``run`` if it is a secret, or else those of its parts that are."""
-    own, size = F.substr(text, run["start"] + 1, run["end"] - run["start"]), run["end"] - run["start"]
-    secret = _random(own)
-    if whole is not None:
-        # A part that is all of its run was judged before.
-        secret = (size < whole) & ~own.rlike(WORD) & secret
-    smaller = F.array().cast(_SPAN)
-    if parts:
-        smaller = F.flatten(F.transform(_within(own, parts[0], run["start"]), lambda part: _secrets_in(text, part, parts[1:], size)))
-    return F.when(secret, F.array(run)).otherwise(smaller)
-
-
 def find_secrets(docs: DataFrame, *keep: str) -> DataFrame:
     """Every row with ``spans``: start, end (exclusive, in characters) and kind of each secret.
 
     Kinds are those of ``KNOWN`` and ``entropy``, which never overlaps a span of a known kind. Spans are
-    sorted by start, then by kind in that order. An empty or null text has none.
+    sorted by start, then by kind in that order. An empty or null text has none. Texts and runs of any length
+    are read whole, and rows that repeat an id are looked at one by one.
     """
     found = texts_of(docs, *keep)
     text = F.col("text")
@@ -146,7 +150,7 @@ def find_secrets(docs: DataFrame, *keep: str) -> DataFrame:
     found = found.withColumn("_known", known).withColumn("_runs", runs)
 
     def outside(run: Column) -> Column:
-        """What is left of a run without the spans of known kinds."""
+        """The text of a run, with spaces in place of known spans."""
         start, end = run["start"], run["end"]
         overlapping = F.filter("_known", lambda k: (k["start"] < end) & (start < k["end"]))
 
@@ -155,11 +159,11 @@ def find_secrets(docs: DataFrame, *keep: str) -> DataFrame:
             return F.overlay(rest, F.repeat(F.lit(" "), F.least(k["end"], end) - first), first - start + 1)
 
         rest = F.aggregate(overlapping, F.substr(text, start + 1, end - start), blank)
-        return F.when(F.size(overlapping) == 0, F.array(run)).otherwise(_within(rest, RUN, start))
+        return F.struct(start.alias("start"), rest.alias("text"))
 
-    found = found.withColumn("_runs", F.flatten(F.transform("_runs", outside)))
+    found = found.withColumn("_runs", F.transform("_runs", outside))
     order = F.create_map(*[F.lit(x) for i, (kind, *_) in enumerate(KNOWN) for x in (kind, i)], F.lit("entropy"), F.lit(len(KNOWN)))
-    spans = F.concat("_known", F.flatten(F.transform("_runs", lambda run: _secrets_in(text, run))))
+    spans = F.concat("_known", F.flatten(F.transform("_runs", lambda run: _secrets_in(run["text"], run["start"]))))
     ranked = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), order[s["kind"]].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
     spans = F.transform(F.array_sort(ranked), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     return found.select("doc_id", "text", *keep, spans.alias("spans"))

@@ -13,7 +13,7 @@ import hashlib
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,8 +111,29 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         for path, name in made:
             if name:
                 spark.sql(f"DROP TABLE IF EXISTS {name}")
-            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            _delete(spark, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def run_steps(start: DataFrame, steps: dict[str, Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Applies the named steps one after the other, and stores the result of each as the input of the next.
+
+    What a step stored on its way is deleted when its result is written, and the result when the next step
+    has read it. Only the last one stays.
+    """
+    spark, before = start.sparkSession, None
+    for name, step in steps.items():
+        path = work_dir(spark, "tables", f"{name}-{uuid.uuid4().hex}")
+        with temporary_tables(spark):
+            step(start).write.parquet(path)
+        if before:
+            _delete(spark, before)
+        start, before = spark.read.parquet(path), path
+    return start
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:

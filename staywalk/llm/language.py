@@ -132,6 +132,18 @@ def fit_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageMo
     return LanguageModel(languages, symbol, row.astype(np.int32), -np.log2(chance).astype(np.float32))
 
 
+def usual_bits(docs: DataFrame, model: LanguageModel, sample_docs: int = SAMPLE_DOCS) -> float:
+    """The median code length for each byte of labelled documents with a letter; 0 without one.
+
+    About ``sample_docs`` of them are measured, chosen by a hash of their id.
+    """
+    known = docs.where("text is not null and lang is not null").select("doc_id", "text")
+    share = min(1.0, sample_docs / max(known.count(), 1))
+    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    found = identify_languages(sample, model).where(F.col("lang_pred") != UNDETERMINED)
+    return found.agg(F.percentile_approx("bits", 0.5)).first()[0] or 0.0
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, *keep: str) -> DataFrame:
     """The language of every row's whole text.
 

@@ -57,15 +57,19 @@ def pack_lengths(
 
     A document longer than ``max_length`` tokens becomes several sequences, of which only the last is
     shorter. One row per sequence: ``doc_id``, ``offset`` (of its first token in the document),
-    ``length``, ``padded_length`` (the bound of its bucket) and ``batch``. An empty document has one
+    ``length``, ``padded_length`` (the bound of its bucket) and ``batch``. If ``lengths`` has the documents'
+    ``ids`` too (four bytes each), ``tokens`` holds those of the sequence. An empty document has one
     sequence of length 0. Sequences of a bucket are in order of ``doc_id``; rows that repeat one are
     separate documents.
     """
     if batch_tokens < max_length:
         raise ValueError("a batch must hold at least one sequence of the greatest length")
     offsets = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("n_tokens") - 1, F.lit(0)), F.lit(max_length).cast("long"))
-    sequences = lengths.select("doc_id", "n_tokens", F.explode(offsets).alias("offset"))
-    sequences = sequences.select("doc_id", "offset", F.least(F.col("n_tokens") - F.col("offset"), F.lit(max_length)).alias("length"))
+    ids = [name for name in ("ids",) if name in lengths.columns]
+    sequences = lengths.select("doc_id", "n_tokens", *ids, F.explode(offsets).alias("offset"))
+    length = F.least(F.col("n_tokens") - F.col("offset"), F.lit(max_length))
+    tokens = [F.substring("ids", F.col("offset").cast("int") * 4 + 1, length.cast("int") * 4).alias("tokens") for _ in ids]
+    sequences = sequences.select("doc_id", "offset", length.alias("length"), *tokens)
     # One row for each length up to max_length.
     counts = np.zeros(max_length + 1, np.int64)
     for row in sequences.groupBy("length").count().collect():
@@ -89,9 +93,9 @@ def pack_lengths(
     placed = sequences.withColumn("padded_length", of_bucket(0))
     numbered = running_total(placed, [F.col("padded_length"), F.col("doc_id"), F.col("offset")], F.lit(1), "_number")
     batch = of_bucket(3) + F.floor((F.col("_number") - of_bucket(2)) / of_bucket(1))
-    return numbered.select("doc_id", "offset", "length", "padded_length", batch.alias("batch"))
+    return numbered.select("doc_id", "offset", "length", "padded_length", batch.alias("batch"), *["tokens" for _ in ids])
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, **limits: int) -> DataFrame:
-    """:func:`pack_lengths` for the whole texts of ``docs``, measured in tokens."""
-    return pack_lengths(materialize(count_tokens(docs, tokenizer_file), "lengths"), **limits)
+def pack_documents(docs: DataFrame, tokenizer_file: str, with_tokens: bool = False, **limits: int) -> DataFrame:
+    """:func:`pack_lengths` for the whole texts of ``docs``, measured in tokens, which are returned if wished."""
+    return pack_lengths(materialize(count_tokens(docs, tokenizer_file, with_tokens), "lengths"), **limits)

@@ -130,18 +130,22 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of every row."""
+def count_tokens(docs: DataFrame, tokenizer_file: str, with_ids: bool = False) -> DataFrame:
+    """``doc_id`` and ``n_tokens`` of every row, and if wished its ``ids``, each as four bytes, lowest first."""
     tokenizer = read_tokenizer(tokenizer_file)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = Encoder(tokenizer)
         for batch in slices(batches, TEXT_BYTES):
-            counts = encode(batch.column("text"))[1]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts)], ["doc_id", "n_tokens"])
+            ids, counts = encode(batch.column("text"))
+            columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(counts)}
+            if with_ids:
+                own = np.split(ids.astype("<u4"), np.cumsum(counts)[:-1])
+                columns["ids"] = pa.array([x.tobytes() for x in own], pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return texts_of(docs).mapInArrow(count, f"doc_id {id_type}, n_tokens long")
+    return texts_of(docs).mapInArrow(count, f"doc_id {id_type}, n_tokens long" + ", ids binary" * with_ids)
 
 
 def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:

@@ -28,6 +28,7 @@ from staywalk.operators import ranking as rk
 from staywalk.operators import reports
 from staywalk.operators import scoring as sc
 from staywalk.operators import similarity as sim
+from staywalk.operators import visitors as vis
 from staywalk.operators import walks as wk
 from staywalk.plans.propensity import PropensityRun
 from staywalk.plans.recommend import RecommendationRun, extract_clicks
@@ -225,6 +226,13 @@ def audience_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.audience_priority(Tables(spark, data_dir).audience())
 
 
+def link_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over all shards."""
+    sessions = Tables(spark, data_dir).sessions(("customDimensions",))
+    clients = sessions.where("clientId is not null").select(F.col("clientId").alias("client_id")).distinct()
+    return vis.link_visitors(clients, vis.client_users(sessions))
+
+
 def audience_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _recommend(spark, data_dir)
     return au.audience_coverage(run.tables.audience(), run.known_clients)

@@ -58,7 +58,7 @@ def pack_lengths(
     A document longer than ``max_length`` tokens becomes several sequences, of which only the last is
     shorter. One row per sequence: ``doc_id``, ``offset`` (of its first token in the document),
     ``length``, ``padded_length`` (the bound of its bucket) and ``batch``. If ``lengths`` has the documents'
-    ``ids`` too (four bytes each), ``tokens`` holds those of the sequence. An empty document has one
+    ``ids`` too (of any width), ``tokens`` holds those of the sequence. An empty document has one
     sequence of length 0. Sequences of a bucket are in order of ``doc_id``; rows that repeat one are
     separate documents.
     """
@@ -68,7 +68,8 @@ def pack_lengths(
     ids = [name for name in ("ids",) if name in lengths.columns]
     sequences = lengths.select("doc_id", "n_tokens", *ids, F.explode(offsets).alias("offset"))
     length = F.least(F.col("n_tokens") - F.col("offset"), F.lit(max_length))
-    tokens = [F.substring("ids", F.col("offset").cast("int") * 4 + 1, length.cast("int") * 4).alias("tokens") for _ in ids]
+    width = F.expr("length(ids) div greatest(n_tokens, 1)")
+    tokens = [F.substring("ids", (F.col("offset") * width + 1).cast("int"), (length * width).cast("int")).alias("tokens") for _ in ids]
     sequences = sequences.select("doc_id", "offset", length.alias("length"), *tokens)
     # One row for each length up to max_length.
     counts = np.zeros(max_length + 1, np.int64)

@@ -131,8 +131,14 @@ def read_tokenizer(path: str) -> str:
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, with_ids: bool = False) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of every row, and if wished its ``ids``, each as four bytes, lowest first."""
+    """``doc_id`` and ``n_tokens`` of every row, and if wished its ``ids``.
+
+    An id takes two bytes, lowest first, or four if the vocabulary has more than 65,536.
+    """
+    from tokenizers import Tokenizer
+
     tokenizer = read_tokenizer(tokenizer_file)
+    kind = "<u2" if max(Tokenizer.from_str(tokenizer).get_vocab().values()) < 1 << 16 else "<u4"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = Encoder(tokenizer)
@@ -140,7 +146,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, with_ids: bool = False) -
             ids, counts = encode(batch.column("text"))
             columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(counts)}
             if with_ids:
-                own = np.split(ids.astype("<u4"), np.cumsum(counts)[:-1])
+                own = np.split(ids.astype(kind), np.cumsum(counts)[:-1])
                 columns["ids"] = pa.array([x.tobytes() for x in own], pa.binary())
             yield pa.RecordBatch.from_pydict(columns)
 

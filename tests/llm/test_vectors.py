@@ -45,9 +45,9 @@ def test_blocks_of_a_component_count_every_link(spark, monkeypatch):
     assert {(r.n_links, r.component_id) for r in found} == {(199, 0)}
 
 
-@pytest.mark.parametrize("bucket", [8_192, 64])
-def test_copies_near_one_original_but_not_each_other(spark, monkeypatch, bucket):
-    monkeypatch.setattr(near_vectors, "BUCKET_VECTORS", bucket)
+@pytest.mark.parametrize("block", [4_096, 128])
+def test_copies_near_one_original_but_not_each_other(spark, monkeypatch, block):
+    monkeypatch.setattr(near_vectors, "BLOCK_VECTORS", block)
     rng = np.random.default_rng(3)
     # Made-up copies, each at a cosine of 0.982 to the first vector.
     center, noise = np.eye(64)[0], rng.standard_normal((1000, 64))
@@ -60,6 +60,30 @@ def test_copies_near_one_original_but_not_each_other(spark, monkeypatch, bucket)
     assert found == {i: (n, 0) for i, n in enumerate(linked)}
 
 
+def test_pairs_among_vectors_with_a_shared_direction(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "BLOCK_VECTORS", 256)
+    rng = np.random.default_rng(4)
+
+    def noise(n):
+        x = rng.standard_normal((n, 64))
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    # Made-up vectors with a mean cosine of 0.7, half of them with a partner near the threshold.
+    first = np.sqrt(0.7) * np.eye(64)[0] + np.sqrt(0.3) * noise(1_000)
+    unit = np.concatenate([first, first[:500] + 0.19 * noise(500)])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(unit)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in near_vectors.near_vectors(df).collect()}
+    linked = (unit @ unit.T >= near_vectors.COSINE).sum(1) - 1
+    assert linked.sum() > 500 and sum(found.values()) >= 0.99 * linked.sum()
+    assert all(found[i] <= n for i, n in enumerate(linked))
+
+
+def test_no_vectors(spark):
+    df = spark.createDataFrame([], "vec_id long, embedding array<float>, label int, component long")
+    assert near_vectors.near_vectors(df).collect() == []
+
+
 def test_components(spark):
     rng = np.random.default_rng(2)
     links = [(i, i + 1) for i in range(100, 160)] + [(500, x) for x in range(501, 560)] + rng.integers(1000, 1400, (250, 2)).tolist() + [(7, 7)]

@@ -27,6 +27,8 @@ from staywalk.runtime import materialize
 
 COSINE = 0.98
 _CODE_BITS = 62
+# The signs that decide most of the order, by which the unevenness of all is judged.
+_LEADING = 16
 
 # Vectors that are compared with others at once. A window is one to two blocks long on each side.
 BLOCK_VECTORS = 4_096
@@ -80,8 +82,8 @@ def _window_passes(codes: DataFrame, threshold: float) -> DataFrame:
     pairs that agree in a sign tells how many signs that takes: half where vectors point everywhere, more
     where they have a direction in common.
     """
-    ones = [F.avg(F.shiftright("code", i).bitwiseAND(1)) for i in range(_CODE_BITS)]
-    agree = reduce(Column.__add__, [x * x + (1 - x) * (1 - x) for x in ones]) / _CODE_BITS
+    ones = [F.avg(F.shiftright("code", _CODE_BITS - 1 - i).bitwiseAND(1)) for i in range(_LEADING)]
+    agree = reduce(Column.__add__, [x * x + (1 - x) * (1 - x) for x in ones]) / _LEADING
     # In labels where more agree, every vector lives in a crowd.
     agree = F.least(agree, F.lit(1 - math.acos(_crowd_cosine(threshold)) / math.pi))
     found = codes.groupBy("label", "size").agg(F.count("*").alias("n"), agree.alias("agree"))
@@ -231,9 +233,11 @@ def near_vectors(vectors: DataFrame, threshold: float = COSINE) -> DataFrame:
     One row per ``vec_id``: ``n_links`` (other vectors linked directly), ``component_id`` (the smallest
     ``vec_id`` reachable by links, itself included) and ``kept`` (whether it is that one). Vectors that
     are null, empty or zero, or hold a null or a number that is not finite, and those without a label,
-    link with nothing; nor do vectors of different lengths. Rows that repeat a ``vec_id`` count once.
+    link with nothing; nor do vectors of different lengths. Of rows that repeat a
+    ``vec_id``, the one with the largest label, then vector, counts.
     """
-    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>"), F.col("label").cast("long")).dropDuplicates(["vec_id"])
+    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>"), F.col("label").cast("long"))
+    vectors = vectors.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.*")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where("vec_id is not null and label is not null and size(embedding) > 0").where(finite)
     usable = usable.where(F.exists("embedding", lambda x: x != 0)).withColumn("size", F.size("embedding"))

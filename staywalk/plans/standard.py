@@ -22,6 +22,7 @@ from staywalk.config import (
 from staywalk.operators import affinity as aff
 from staywalk.operators import audience as au
 from staywalk.operators import clickstream as cs
+from staywalk.operators import cold_start as cold
 from staywalk.operators import features as ft
 from staywalk.operators import graph as gr
 from staywalk.operators import ranking as rk
@@ -285,6 +286,16 @@ def unlisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unlisted_products(clicks, tables.catalog_main(), tables.catalog_partner(), cfg.snapshot_day)
 
 
+def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For audience clients who searched but have no clicks of the last 30 days: listed products that others viewed."""
+    walks = _recommend(spark, data_dir, click_window_days=30)
+    run = PropensityRun(walks.tables, walks.cfg)
+    catalog = cat.union_catalogs(run.tables.catalog_main(), run.tables.catalog_partner(), run.cfg.snapshot_day)
+    products = cold.product_profiles(run.product_pages).join(catalog, "product_id", "left_semi")
+    clients = cold.cold_clients(run.tables.audience(), run.preferences, walks.edges)
+    return cold.cold_start_recommendations(clients, products, run.model, run.cfg.top_k)
+
+
 # Propensity -------------------------------------------------------------------------------------
 
 

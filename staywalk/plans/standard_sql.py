@@ -417,10 +417,10 @@ NULL_PROFILE_SQL = _with(*PROPENSITY_CHAIN) + "\nUNION ALL ".join(
 )
 
 
-def _score_sql(rows_cte: str) -> str:
+def _score_sql(rows_cte: str, *more: str) -> str:
     """One statement: the propensity chain, the model, and each row's descent through every tree."""
     value = "CASE n.feature " + " ".join(f"WHEN '{c}' THEN r.{c}" for c in MODEL_FEATURES) + " END"
-    return "WITH RECURSIVE " + ",\n".join(PROPENSITY_CHAIN) + f""",
+    return "WITH RECURSIVE " + ",\n".join([*PROPENSITY_CHAIN, *more]) + f""",
 model AS (SELECT DISTINCT * FROM booster_nodes),
 descent(client_id, product_id, tree_id, node_id) AS (
   SELECT r.client_id, r.product_id, t.tree_id, 0 FROM {rows_cte} r, (SELECT DISTINCT tree_id FROM model) t
@@ -442,6 +442,24 @@ scored AS (
 PROPENSITY_SCORING_SQL = _score_sql("cohort") + "SELECT * FROM scored"
 SCORE_PROPENSITY_SQL = _score_sql("labelled") + "SELECT * FROM scored"
 SINK_PROPENSITY_CSV_SQL = PROPENSITY_SCORING_SQL
+# Searches with equal values stand for one client here.
+COLD_START_RECOMMENDATIONS_SQL = _score_sql("wished", *MONTH_EDGE_CHAIN[1:], """cold AS (
+  SELECT client_id, concat_ws('|', pax, pets, wifi, pool) AS search, pax, pets, wifi, pool FROM prefs
+  WHERE client_id IN (SELECT clientId FROM audience) AND client_id NOT IN (SELECT client_id FROM edges))""",
+"""newest AS (
+  SELECT product_id, client_id FROM product_pages
+  WHERE product_id IN (SELECT product_id FROM catalog)
+  QUALIFY row_number() OVER (PARTITION BY product_id
+    ORDER BY visit_start_time DESC NULLS LAST, hit_number DESC NULLS LAST, visit_id DESC NULLS LAST,
+             date DESC NULLS LAST, time_ms DESC NULLS LAST, client_id DESC) = 1)""",
+"""wished AS (
+  SELECT c.search AS client_id, c.pax, c.pets, c.wifi, c.pool, f.* EXCLUDE (client_id)
+  FROM (SELECT DISTINCT search, pax, pets, wifi, pool FROM cold) c, product_features f JOIN newest USING (client_id, product_id))""") + """
+SELECT c.client_id, s.rank::INT AS rank, s.product_id, s.prediction FROM cold c JOIN (
+  SELECT client_id AS search, product_id, prediction, row_number() OVER (
+    PARTITION BY client_id ORDER BY round(prediction, 9) DESC, viewers DESC, product_id) AS rank
+  FROM scored JOIN (SELECT product_id, count(*) AS viewers FROM latest_views GROUP BY product_id) USING (product_id)) s
+USING (search) WHERE s.rank <= 25"""
 PROPENSITY_AUC_SQL = _score_sql("labelled") + """,
 ranked AS (
   SELECT round(s.prediction, 12) AS prediction, l.booking_flag

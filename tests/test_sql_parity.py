@@ -22,6 +22,7 @@ NAMES = [
     "propensity_auc", "propensity_scoring", "session_load", "catalog_history_merge",
     "stream_click_extraction", "stream_distinct_bookings", "stream_decayed_affinity",
     "booking_paths", "similar_products", "build_audience", "unlisted_products", "stream_restart_cuts",
+    "cold_start_recommendations",
 ]
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywalk.config import (
@@ -24,18 +24,23 @@ def decay_anchor(clicks: DataFrame, offset_seconds: int = ANCHOR_OFFSET_SECONDS)
     )
 
 
+def anchor(hit_sec: Column, offset_seconds: int = ANCHOR_OFFSET_SECONDS) -> Column:
+    """The decay anchor as an aggregate of click seconds."""
+    return F.max(hit_sec) + F.lit(offset_seconds)
+
+
 def anchor_value(clicks: DataFrame, offset_seconds: int = ANCHOR_OFFSET_SECONDS):
     """The decay anchor as a scalar subquery column (null without clicks)."""
-    return clicks.agg(F.max("hit_sec") + F.lit(offset_seconds)).scalar()
+    return clicks.agg(anchor(F.col("hit_sec"), offset_seconds)).scalar()
 
 
 def with_recency_decay(
     clicks: DataFrame, base: float = DECAY_BASE, offset_seconds: int = ANCHOR_OFFSET_SECONDS
 ) -> DataFrame:
     """Adds ``age_days`` and ``decay`` to every click, against the latest click plus an hour."""
-    anchor = anchor_value(clicks, offset_seconds)
-    return clicks.withColumn("age_days", age_days("hit_sec", anchor)).withColumn(
-        "decay", recency_decay("hit_sec", anchor, base)
+    end = anchor_value(clicks, offset_seconds)
+    return clicks.withColumn("age_days", age_days("hit_sec", end)).withColumn(
+        "decay", recency_decay("hit_sec", end, base)
     )
 
 
@@ -89,9 +94,11 @@ def country_affinity(affinity: DataFrame) -> DataFrame:
     return affinity.groupBy("client_id", "country").agg(F.sum("affinity").alias("affinity"))
 
 
-def home_country(per_country: DataFrame) -> DataFrame:
+def home_country(per_country: DataFrame, *by: str) -> DataFrame:
     """The country of each client's largest affinity; ties go to the smallest country code.
 
+    With further columns ``by``, a client has one for each of their values.
+
     Affinities are rounded before comparing so that summation order cannot decide a tie. The
     choice is one aggregation, combined before the shuffle: the smallest (-affinity, country)
     pair is the largest affinity with the smallest country among equals.
@@ -100,6 +107,6 @@ def home_country(per_country: DataFrame) -> DataFrame:
         (-F.round("affinity", HOME_COUNTRY_ROUND_DIGITS)).alias("neg_affinity"),
         F.col("country").alias("country"),
     )
-    return per_country.groupBy("client_id").agg(F.min(key).alias("best")).select(
-        "client_id", F.col("best.country").alias("country")
+    return per_country.groupBy("client_id", *by).agg(F.min(key).alias("best")).select(
+        "client_id", *by, F.col("best.country").alias("country")
     )

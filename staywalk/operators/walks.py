@@ -226,7 +226,14 @@ def expected_walk_visits(
     walks: int = WALKS_PER_CLIENT,
     length: int = WALK_LENGTH,
 ) -> DataFrame:
-    """Exact expected visits of each walker's products, by propagating transition probabilities.
+    """Exact expected visits of each walker's products: (client_id, product_id, expected)."""
+    return expected_visits(walker_rows, graph, walks, length).drop("country")
+
+
+def expected_visits(walker_rows: DataFrame, graph: DataFrame, walks: int, length: int) -> DataFrame:
+    """Exact expected visits of products, by propagating transition probabilities.
+
+    ``country`` names the graph that a client walks in; a client may walk in several.
 
     The state holds one row per (walker, reachable node), which grows with the reachable part of
     the graph; it is materialised after every step.
@@ -256,10 +263,10 @@ def expected_walk_visits(
     for y in per_step[1:]:
         union = union.unionByName(y)
     return (
-        union.groupBy("walker", "node")
+        union.groupBy("walker", "country", "node")
         .agg((F.sum("mass") * F.lit(float(walks))).alias("expected"))
         .where(F.col("expected") > 0)
-        .select(F.col("walker").alias("client_id"), F.col("node").alias("product_id"), "expected")
+        .select(F.col("walker").alias("client_id"), "country", F.col("node").alias("product_id"), "expected")
     )
 
 

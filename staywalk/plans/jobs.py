@@ -269,6 +269,16 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return hit_rate(lists, horizon_purchases(tables, run_cfg.run_date, horizon))
 
 
+def compare_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the latest run date whose seven-day horizon lies inside the log."""
+    from staywalk.plans import run_settings
+
+    tables, cfg, _ = _job(spark, data_dir, "compare_run_settings")
+    horizon = 7
+    cfg = cfg.with_(run_date=cfg.run_date - dt.timedelta(days=horizon))
+    return run_settings.compare_run_settings(tables, cfg, horizon_purchases(tables, cfg.run_date, horizon))
+
+
 def window_eligibility_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, cfg, _ = _job(spark, data_dir, "window_eligibility")
     return window_eligibility(tables, cfg)

@@ -1,8 +1,8 @@
 """Exact duplicates by naming blocks of text, with DataFrame operations only.
 
 Two documents are equal when their texts are, white space aside. Each text is cut into blocks of a
-fixed size. The distinct blocks are sorted, and a block's name is its place in that order. Then
-adjacent names are paired, and the distinct pairs get names in the same way, until one name is left
+fixed size. The distinct blocks are sorted within each partition, and a block's name is an integer made of
+its partition and its place there. Then adjacent names are paired, and the distinct pairs get names in the same way, until one name is left
 of each document. Equal names mean equal texts: blocks are compared by content when they are named,
 never by a hash alone.
 """

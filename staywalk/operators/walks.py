@@ -1,29 +1,37 @@
 """Weighted random walks on the country graphs, run for all walkers at once.
 
 A walker is an audience client with edges; it walks only in its home-country graph. Each walk
-alternates client -> product -> client hops, and each hop is a join of every walker's state with
-the bucketed interval table (:func:`staywalk.operators.graph.guide_table`). Draws come from a hash
-of (seed, walker, walk, hop), so results depend on the seed only, never on partitioning, task
-order or retried tasks.
-
-The interval table is broadcast when a count shows it fits ``broadcast_max_rows``; then the whole
-walk runs without a shuffle. Otherwise it is stored once, bucketed by the join key, every hop
-shuffles only the walkers onto it, and their state is written every few hops so that a lost executor
-costs at most those hops. A node has about as many join keys as neighbours, so a busy one is spread
-over many tasks.
+alternates client -> product -> client hops. Draws come from a hash of (seed, walker, walk, hop), so
+results depend on the seed only, never on partitioning, task order or retried tasks.
+
+A task that holds a country's graph takes a walk from its first step to its last, so nothing is shuffled
+but the graph and the walkers, see :mod:`staywalk.operators.country_graphs`. When a count shows a country
+graph of more than ``broadcast_max_rows`` edges, each hop is a join of every walker's state with the bucketed
+interval table (:func:`staywalk.operators.graph.guide_table`) instead. The table is stored once, bucketed by
+the join key, every hop shuffles only the walkers onto it, and their state is written every few hops so that a
+lost executor costs at most those hops. A node has about as many join keys as neighbours, so a busy one is
+spread over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywalk.config import DEFAULT_SEED, MIN_LIST_SIZE, WALK_LENGTH, WALKS_PER_CLIENT
+from staywalk.functions import draws
 from staywalk.functions.columns import seeded_draw
+from staywalk.operators.country_graphs import CELLS, CountryGraph, fits_tasks, on_country_graphs
 from staywalk.operators.graph import CLIENT, PRODUCT, bucket_width, guide_table
 from staywalk.runtime import materialize, materialize_bucketed, shuffle_partitions
 
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# Edges of one country that a task holds, at about 100 bytes each.
+DEFAULT_BROADCAST_MAX_ROWS = 4_000_000
 
 # Walks that one task carries from hop to hop.
 WALKS_PER_TASK = 500_000
@@ -40,7 +48,7 @@ def walkers(audience: DataFrame, edges: DataFrame, home: DataFrame) -> DataFrame
 
 
 class WalkGraph:
-    """The graph prepared for walking: integer node ids and the bucketed interval table.
+    """The graph prepared for walking: as it is if tasks can hold it, or else with integer node ids.
 
     Node ids come from ``monotonically_increasing_id`` on a materialised node table, so they are
     unique and fixed for the life of the object; results never depend on them, because
@@ -49,14 +57,22 @@ class WalkGraph:
     """
 
     def __init__(self, graph: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS):
-        spark = graph.sparkSession
-        self.n_parts = shuffle_partitions(spark)
-        self.nodes = materialize(
-            graph.select("country", "side", "src", "total", "degree")
+        self.graph = graph
+        self.n_parts = shuffle_partitions(graph.sparkSession)
+        self.broadcast = fits_tasks(graph, broadcast_max_rows)
+
+    @cached_property
+    def nodes(self) -> DataFrame:
+        return materialize(
+            self.graph.select("country", "side", "src", "total", "degree")
             .distinct()
             .withColumn("width", bucket_width())
             .withColumn("nid", F.monotonically_increasing_id())
         )
+
+    @cached_property
+    def lookup(self) -> DataFrame:
+        """The bucketed interval table."""
         src = self.nodes.select("country", "side", "src", F.col("nid").alias("slot_nid"))
         # A neighbour's own total and width travel with the edge, so that one join moves a walker.
         dst = self.nodes.select(
@@ -68,17 +84,12 @@ class WalkGraph:
             F.col("width").alias("dst_width"),
         )
         guide = (
-            guide_table(graph)
+            guide_table(self.graph)
             .join(src, ["country", "side", "src"])
             .join(dst, ["country", "side", "dst"])
             .select("slot_nid", F.col("bucket").alias("slot_bucket"), "lo", "hi", "dst_nid", "dst_total", "dst_width")
         )
-        guide = materialize(guide, "walk-guide")
-        self.broadcast = guide.count() <= broadcast_max_rows
-        if self.broadcast:
-            self.lookup = F.broadcast(guide)
-        else:
-            self.lookup = materialize_bucketed(guide, ["slot_nid", "slot_bucket"], self.n_parts).hint("merge")
+        return materialize_bucketed(guide, ["slot_nid", "slot_bucket"], self.n_parts).hint("merge")
 
     def starts(self, walker_rows: DataFrame) -> DataFrame:
         """Walkers with their node id, total and bucket width in their home-country graph."""
@@ -91,13 +102,38 @@ class WalkGraph:
         )
         return walker_rows.join(clients, ["country", "client_id"], "inner")
 
-    def client_names(self) -> DataFrame:
-        return self.nodes.where(F.col("side") == CLIENT).select(F.col("nid").alias("walker"), F.col("src").alias("client_id"))
+    def named(self, found: DataFrame) -> DataFrame:
+        """``found`` with ``client_id`` and ``product_id`` for its nodes ``walker`` and ``product``."""
+        if self.broadcast:
+            return found.withColumnsRenamed({"walker": "client_id", "product": "product_id"})
+        clients = self.nodes.where(F.col("side") == CLIENT).select(F.col("nid").alias("walker"), F.col("src").alias("client_id"))
+        products = self.nodes.where(F.col("side") == PRODUCT).select(F.col("nid").alias("product"), F.col("src").alias("product_id"))
+        return found.join(products, "product").join(clients, "walker")
+
+
+def _some(found: CountryGraph, rows: pa.RecordBatch, numbers: np.ndarray, cells: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """As many walkers at once as give about ``CELLS`` numbers, at ``cells`` for each."""
+    size = max(CELLS // cells, 1)
+    for at in range(0, len(numbers), size):
+        yield rows.slice(at, size), numbers[at : at + size]
 
-    def product_names(self) -> DataFrame:
-        return self.nodes.where(F.col("side") == PRODUCT).select(
-            F.col("nid").alias("product_nid"), F.col("src").alias("product_id")
-        )
+
+def _products_walked(found: CountryGraph, rows: pa.RecordBatch, numbers: np.ndarray, walks: int, length: int) -> np.ndarray:
+    """The products of every walker, walk and step."""
+    keys = rows["value"].to_numpy().view(np.uint64)
+    state = draws.draw_state(draws.hash_int(np.arange(walks), keys[:, None]).ravel())
+    at = np.repeat(numbers, walks)
+    path = np.empty((len(at), length), np.int64)
+    for hop in range(2 * length - 1):
+        side = found.from_product if hop % 2 else found.from_client
+        at = side.target[np.searchsorted(side.ends, side.before[at] + draws.draw(state, hop, side.total[at]), "right")]
+        if hop % 2 == 0:
+            path[:, hop // 2] = at
+    return path.reshape(len(rows), walks * length)
+
+
+def _seeded(walker_rows: DataFrame, seed: int) -> DataFrame:
+    return walker_rows.select("client_id", "country", F.xxhash64(F.lit(int(seed)), "client_id").alias("value"))
 
 
 def walk_paths(
@@ -108,14 +144,24 @@ def walk_paths(
     seed: int = DEFAULT_SEED,
     checkpoint_every: int = 4,
 ) -> DataFrame:
-    """One row per (walker, walk) with the node ids of the ``length`` visited products.
-
-    ``walker`` is the node id of the client in its home country.
+    """One row per (walker, walk) with the ``length`` visited products, see :meth:`WalkGraph.named`.
 
     Step ``s`` of walk ``w`` uses hop ``2s`` (client to product) and, before the next step, hop
     ``2s + 1`` (product back to a client); the hop after the last product is never needed. Each
     step's product goes to its own column, so no array grows from join to join.
     """
+    if walk_graph.broadcast:
+
+        def walk(found: CountryGraph, rows: pa.RecordBatch, numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for some, own in _some(found, rows, numbers, walks * length):
+                path = _products_walked(found, some, own, walks, length).ravel()
+                clients = some["client_id"].take(np.repeat(np.arange(len(own)), walks))
+                ends = pa.array(np.arange(0, len(path) + 1, length, dtype=np.int32))
+                columns = [clients, pa.array(np.tile(np.arange(walks, dtype=np.int32), len(own))), pa.ListArray.from_arrays(ends, found.products.take(path))]
+                yield pa.RecordBatch.from_arrays(columns, ["walker", "walk", "path"])
+
+        return on_country_graphs(_seeded(walker_rows, seed), walk_graph.graph, walk, "walker string, walk int, path array<string>")
+
     steps = [f"_step{s}" for s in range(length)]
     tasks = max(walk_graph.n_parts, walker_rows.count() * walks // WALKS_PER_TASK + 1)
     state = (
@@ -146,7 +192,7 @@ def walk_paths(
         )
         if hop % 2 == 0:
             carried = carried + [steps[hop // 2]]
-        if not walk_graph.broadcast and (hop + 1) % checkpoint_every == 0:
+        if (hop + 1) % checkpoint_every == 0:
             state = materialize(state, "walk-state")
     return state.select("walker", "walk", F.array(*steps).alias("path"))
 
@@ -163,9 +209,8 @@ def hop_draw(walk_hash_col: str, hop: int, total_col: str):
 
 def random_walk_visits(paths: DataFrame, walk_graph: WalkGraph) -> DataFrame:
     """One row per (client_id, walk, step) with the product visited at that step."""
-    steps = paths.select("walker", "walk", F.posexplode("path").alias("step", "product_nid"))
-    named = steps.join(walk_graph.product_names(), "product_nid").join(walk_graph.client_names(), "walker")
-    return named.select(
+    steps = paths.select("walker", "walk", F.posexplode("path").alias("step", "product"))
+    return walk_graph.named(steps).select(
         "client_id", F.col("walk").cast("int").alias("walk"), F.col("step").cast("int").alias("step"), "product_id"
     )
 
@@ -173,16 +218,51 @@ def random_walk_visits(paths: DataFrame, walk_graph: WalkGraph) -> DataFrame:
 def visit_counts(paths: DataFrame, walk_graph: WalkGraph, length: int = WALK_LENGTH) -> DataFrame:
     """Visits per (client_id, product_id) and the position of the first visit.
 
-    Counted on node ids first; only the aggregated rows are joined to the names.
+    Only the aggregated rows get their names.
     """
-    steps = paths.select("walker", "walk", F.posexplode("path").alias("step", "product_nid"))
-    counts = steps.groupBy("walker", "product_nid").agg(
+    steps = paths.select("walker", "walk", F.posexplode("path").alias("step", "product"))
+    counts = steps.groupBy("walker", "product").agg(
         F.count(F.lit(1)).alias("visits"),
         F.min(F.col("walk").cast("long") * F.lit(length) + F.col("step")).alias("first_seen"),
     )
-    return counts.join(walk_graph.product_names(), "product_nid").join(walk_graph.client_names(), "walker").select(
-        "client_id", "product_id", "visits", "first_seen"
-    )
+    return walk_graph.named(counts).select("client_id", "product_id", "visits", "first_seen")
+
+
+def count_visits(
+    walker_rows: DataFrame,
+    walk_graph: WalkGraph,
+    walks: int = WALKS_PER_CLIENT,
+    length: int = WALK_LENGTH,
+    seed: int = DEFAULT_SEED,
+    most: int | None = None,
+) -> DataFrame:
+    """Walks and counts as :func:`walk_paths` and :func:`visit_counts` do, without storing the paths.
+
+    With ``most``, each client keeps at least its so many most visited products, the first visited among equals.
+    """
+    if not walk_graph.broadcast:
+        return visit_counts(materialize(walk_paths(walker_rows, walk_graph, walks, length, seed)), walk_graph, length)
+    steps = walks * length
+
+    def count(found: CountryGraph, rows: pa.RecordBatch, numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for some, own in _some(found, rows, numbers, steps):
+            walked = _products_walked(found, some, own, walks, length)
+            pairs = walked + np.arange(len(own))[:, None] * len(found.products)
+            # Sorted by walker, product and position, so a pair begins with its first visit.
+            pairs = np.sort((pairs * steps + np.arange(steps)).ravel())
+            first = np.flatnonzero(np.diff(pairs // steps, prepend=-1))
+            visits, seen, pair = np.diff(first, append=len(pairs)), pairs[first] % steps, pairs[first] // steps
+            client, product = np.divmod(pair, len(found.products))
+            if most:
+                order = np.argsort((client * (steps + 1) + steps - visits) * steps + seen)
+                begin = np.searchsorted(client, np.arange(len(own)))
+                kept = order[np.arange(len(order)) - begin[client[order]] < most]
+                visits, seen, client, product = visits[kept], seen[kept], client[kept], product[kept]
+            columns = [some["client_id"].take(client), found.products.take(product), pa.array(visits), pa.array(seen)]
+            yield pa.RecordBatch.from_arrays(columns, ["client_id", "product_id", "visits", "first_seen"])
+
+    schema = "client_id string, product_id string, visits long, first_seen long"
+    return on_country_graphs(_seeded(walker_rows, seed), walk_graph.graph, count, schema)
 
 
 def walk_draws(

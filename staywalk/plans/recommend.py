@@ -122,11 +122,15 @@ class RecommendationRun:
 
     @cached_property
     def visit_counts(self) -> DataFrame:
-        return wk.visit_counts(self.paths, self.walk_graph, self.cfg.walk_length)
+        return self._count_visits()
+
+    def _count_visits(self, most: int | None = None) -> DataFrame:
+        cfg = self.cfg
+        return wk.count_visits(self.walkers, self.walk_graph, cfg.walks, cfg.walk_length, cfg.seed, most)
 
     @cached_property
     def top_k(self) -> DataFrame:
-        return rk.top_k_recommendations(self.visit_counts, self.cfg.top_k)
+        return rk.top_k_recommendations(self._count_visits(self.cfg.top_k), self.cfg.top_k)
 
     @cached_property
     def recommendations(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staywalk.config import MODEL_FEATURES, RunConfig
 from staywalk.operators import graph as gr
+from staywalk.operators import ranking as rk
 from staywalk.operators import reports
 from staywalk.operators import scoring as sc
 from staywalk.operators import walks as wk
@@ -60,6 +61,23 @@ def test_a_large_graph_gives_the_same_walks_without_moving_its_table(spark):
     assert "SortMergeJoin" in plan and "hashpartitioning(cur" in plan and "hashpartitioning(slot_nid" not in plan
 
 
+def test_visits_are_counted_without_a_row_for_each_walk(spark):
+    edges = [("NL", f"c{i}", f"p{(i * 3 + j) % 11}", 1 + (i + j) % 5) for i in range(12) for j in range(3)]
+    graph = gr.bipartite_graph(spark.createDataFrame(edges, "country string, client_id string, product_id string, weight long"))
+    walkers = spark.createDataFrame([(f"c{i}", "NL") for i in range(12)] + [("new", "NL"), ("c1", "BE")], "client_id string, country string")
+    walk_graph = wk.WalkGraph(graph)
+    counts = wk.count_visits(walkers, walk_graph, walks=20, length=3)
+    paths = wk.walk_paths(walkers, walk_graph, walks=20, length=3)
+    found = sorted(map(tuple, counts.collect()))
+    assert found == sorted(map(tuple, wk.visit_counts(paths, walk_graph, length=3).collect()))
+    assert found == sorted(map(tuple, wk.count_visits(walkers, wk.WalkGraph(graph, 0), walks=20, length=3).collect()))
+    assert "Generate explode(sequence(0, 19" not in counts._jdf.queryExecution().optimizedPlan().toString()
+    best = wk.count_visits(walkers, walk_graph, walks=20, length=3, most=4)
+    assert best.count() == 12 * 4
+    lists = [sorted(map(tuple, rk.top_k_recommendations(x, 4).collect())) for x in (counts, best)]
+    assert lists[0] == lists[1]
+
+
 def test_a_stopped_daily_run_sends_each_batch_once(monthly, scratch):
     tables, cfg = monthly
     cfg, sent = cfg.with_(batch_size=7), []

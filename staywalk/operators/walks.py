@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staywalk.config import DEFAULT_SEED, MIN_LIST_SIZE, WALK_LENGTH, WALKS_PER_CLIENT
 from staywalk.functions import draws
@@ -291,35 +292,69 @@ def walk_draws(
     )
 
 
-def _transitions(graph: DataFrame, side: str) -> DataFrame:
-    return graph.where(F.col("side") == side).select(
-        "country",
-        F.col("src").alias("node"),
-        "dst",
-        ((F.col("hi") - F.col("lo")).cast("double") / F.col("total").cast("double")).alias("p"),
-    )
-
-
 def expected_walk_visits(
     walker_rows: DataFrame,
     graph: DataFrame,
     walks: int = WALKS_PER_CLIENT,
     length: int = WALK_LENGTH,
+    most: int | None = None,
 ) -> DataFrame:
     """Exact expected visits of each walker's products: (client_id, product_id, expected)."""
-    return expected_visits(walker_rows, graph, walks, length).drop("country")
+    return expected_visits(walker_rows, graph, walks, length, most).drop("country")
 
 
-def expected_visits(walker_rows: DataFrame, graph: DataFrame, walks: int, length: int) -> DataFrame:
+def expected_visits(
+    walker_rows: DataFrame, graph: DataFrame, walks: int, length: int, most: int | None = None,
+    max_edges: int = DEFAULT_BROADCAST_MAX_ROWS,
+) -> DataFrame:
     """Exact expected visits of products, by propagating transition probabilities.
 
-    ``country`` names the graph that a client walks in; a client may walk in several.
+    ``country`` names the graph that a client walks in; a client may walk in several. Of ``graph``, a stored
+    table, only the rows that leave clients are read. With ``most``, each walker keeps at least its so many products
+    of largest expected visits, and all that equal the last of them to 9 decimals.
+
+    A task spreads the probabilities of some walkers over a whole country graph at once. Larger graphs are joined.
+    """
+    if not fits_tasks(graph, max_edges):
+        return _joined_visits(walker_rows, graph, walks, length)
+
+    def spread(found: CountryGraph, rows: pa.RecordBatch, numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
+        to_product, to_client = found.from_product, found.from_client
+        for some, own in _some(found, rows, numbers, len(to_product.target)):
+            mass, total = np.zeros((len(own), len(found.clients))), np.zeros((len(own), len(found.products)))
+            mass[np.arange(len(own)), own] = 1
+            for step in range(length):
+                if step:
+                    mass = np.add.reduceat(reached[:, to_client.target] * to_client.arriving, to_client.first, axis=1)
+                reached = np.add.reduceat(mass[:, to_product.target] * to_product.arriving, to_product.first, axis=1)
+                total += reached
+            total *= walks
+            least = np.zeros(len(own))
+            if most and most < total.shape[1]:
+                least = np.partition(total, -most, axis=1)[:, -most] - 2e-9
+            client, product = np.nonzero((total > 0) & (total >= least[:, None]))
+            columns = [some["client_id"].take(client), some["country"].take(client), found.products.take(product), pa.array(total[client, product])]
+            yield pa.RecordBatch.from_arrays(columns, ["client_id", "country", "product_id", "expected"])
+
+    schema = StructType().add("client_id", "string").add("country", walker_rows.schema["country"].dataType)
+    schema = schema.add("product_id", "string").add("expected", "double")
+    walker_rows = walker_rows.select("client_id", "country", F.lit(0).cast("long").alias("value"))
+    return on_country_graphs(walker_rows, graph, spread, schema)
+
+
+def _joined_visits(walker_rows: DataFrame, graph: DataFrame, walks: int, length: int) -> DataFrame:
+    """The expected visits by one join for each hop.
 
     The state holds one row per (walker, reachable node), which grows with the reachable part of
     the graph; it is materialised after every step.
     """
-    to_product = _transitions(graph, CLIENT)
-    to_client = _transitions(graph, PRODUCT)
+    edges = graph.where(F.col("side") == CLIENT)
+    edges = edges.select("country", "src", "dst", (F.col("hi") - F.col("lo")).cast("double").alias("weight"), "total")
+    totals = edges.groupBy("country", "dst").agg(F.sum("weight").alias("back"))
+    to_product = edges.select("country", F.col("src").alias("node"), "dst", (F.col("weight") / F.col("total")).alias("p"))
+    to_client = edges.join(totals, ["country", "dst"]).select(
+        "country", F.col("dst").alias("node"), F.col("src").alias("dst"), (F.col("weight") / F.col("back")).alias("p")
+    )
     x = walker_rows.select(
         F.col("client_id").alias("walker"), "country", F.col("client_id").alias("node"), F.lit(1.0).alias("mass")
     )

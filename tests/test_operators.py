@@ -191,6 +191,20 @@ def test_walk_laws_and_expected_visits(spark, small_graph):
     )
 
 
+def test_expected_visits_of_whole_graphs_equal_joined_ones(spark, small_graph):
+    walkers = spark.createDataFrame([(f"c{i}", "NL") for i in range(12)] + [("c0", "BE")], "client_id string, country string")
+
+    def rows(found):
+        return {tuple(r)[:3]: pytest.approx(r["expected"]) for r in found.collect()}
+
+    whole = wk.expected_visits(walkers, small_graph, 300, 4)
+    assert rows(whole) == {k: v.expected for k, v in rows(wk.expected_visits(walkers, small_graph, 300, 4, max_edges=0)).items()}
+    best = wk.expected_walk_visits(walkers.where("country = 'NL'"), small_graph, 300, 4, most=3)
+    assert 12 * 3 <= best.count() < whole.count()
+    lists = [sorted(map(tuple, rk.expected_top_k(x, 3, 2).collect())) for x in (whole.where("country = 'NL'"), best)]
+    assert lists[0] == lists[1]
+
+
 def test_reachability_matches_expected_visits(spark, small_graph):
     walkers = spark.createDataFrame([(f"c{i}", "NL") for i in range(12)], "client_id string, country string")
     edges = small_graph.where("side = 'client'").select("country", F.col("src").alias("client_id"), F.col("dst").alias("product_id"))

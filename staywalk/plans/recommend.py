@@ -140,6 +140,13 @@ class RecommendationRun:
     def expected_visits(self) -> DataFrame:
         return wk.expected_walk_visits(self.walkers, self.graph, self.cfg.walks, self.cfg.walk_length)
 
+    @cached_property
+    def expected_top_k(self) -> DataFrame:
+        cfg = self.cfg
+        most = max(cfg.top_k, cfg.min_list_size)
+        expected = wk.expected_walk_visits(self.walkers, self.graph, cfg.walks, cfg.walk_length, most)
+        return rk.expected_top_k(materialize(expected, "expected"), cfg.top_k, cfg.min_list_size)
+
 
 def recommendation_run(tables: Tables, cfg: RunConfig, scores: DataFrame | None = None) -> DataFrame:
     """(client_id, reco) for every walkable audience client with a list of enough products."""

@@ -25,7 +25,6 @@ from staywalk.operators import clickstream as cs
 from staywalk.operators import cold_start as cold
 from staywalk.operators import features as ft
 from staywalk.operators import graph as gr
-from staywalk.operators import ranking as rk
 from staywalk.operators import reports
 from staywalk.operators import scoring as sc
 from staywalk.operators import similarity as sim
@@ -268,8 +267,7 @@ def expected_walk_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _recommend(spark, data_dir)
-    return rk.expected_top_k(run.expected_visits, run.cfg.top_k, run.cfg.min_list_size)
+    return _recommend(spark, data_dir).expected_top_k
 
 
 def approx_product_viewers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,3 +113,12 @@ def test_a_fitted_model_ranks_bookers_first_and_is_repeatable(spark):
         runs.append(sc.predict_booking(model, matrix))
     assert sorted(map(tuple, runs[0].collect())) == sorted(map(tuple, runs[1].collect()))
     assert sc.auc(runs[0].join(matrix, ["client_id", "product_id"])).first()["auc"] > 0.95
+
+
+def test_expected_lists_need_only_the_first_products(monthly, monkeypatch):
+    run, kept = RecommendationRun(*monthly), []
+    rank = rk.expected_top_k
+    monkeypatch.setattr(rk, "expected_top_k", lambda expected, *more: kept.append(expected.count()) or rank(expected, *more))
+    lists = sorted(map(tuple, run.expected_top_k.collect()))
+    assert lists == sorted(map(tuple, rank(run.expected_visits, run.cfg.top_k, run.cfg.min_list_size).collect()))
+    assert len(lists) * 25 <= kept[0] < run.expected_visits.count()

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from staywalk.sources.sessions import SESSION_SCHEMA
 
+# Visits of one date that a task compares and writes.
+ROWS_PER_TASK = 50_000
+
 
 def quarantine_reason():
     return (
@@ -26,13 +29,16 @@ def quarantine_reason():
 def load_sessions(spark: SparkSession, raw_path: str, out_dir: str) -> DataFrame:
     """Loads every shard of ``raw_path`` into ``out_dir``; returns counts per shard date.
 
-    Repeats are found by grouping whole rows, a shuffle keyed by the full row, so a client with many
-    visits is spread by its visits' contents.
+    Whole rows are shuffled once: a date is dealt to as many tasks as its rows ask for, by the contents of the
+    rows, so that equal rows meet in the task that writes them, and a date gets few files.
     """
     raw = spark.read.schema(SESSION_SCHEMA).parquet(raw_path)
-    rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("reason", quarantine_reason())
-    # Brings each date's rows together, in as many tasks as their size asks for, so a date gets few files.
-    writer = rows.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    sizes = raw.groupBy("date").agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("parts"))
+    part = F.pmod(F.xxhash64(*raw.columns), F.col("parts")).alias("part")
+    tasks = sizes.agg(F.sum("parts")).first()[0] or 1
+    dealt = raw.join(F.broadcast(sizes), "date").select(*raw.columns, part).repartition(tasks, "date", "part")
+    rows = dealt.groupBy("part", *raw.columns).agg(F.count(F.lit(1)).alias("copies")).drop("part")
+    writer = rows.withColumn("reason", quarantine_reason()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("date").parquet(f"{out_dir}/visits")
 
     good = F.col("reason").isNull()

@@ -13,6 +13,7 @@ from staywalk.plans import jobs
 from staywalk.runtime import input_tag
 from staywalk.sources import csv_io
 from staywalk.sources.catalog_history import merge_all
+from staywalk.sources import session_load
 from staywalk.sources.session_load import load_sessions, read_visits
 from staywalk.sources.sessions import SESSION_SCHEMA, latest_shard
 from staywalk.sources.tables import Tables
@@ -61,6 +62,16 @@ def test_a_reloaded_shard_replaces_all_of_its_rows(spark, scratch):
     assert [r["clientId"] for r in read_visits(spark, f"{scratch}/out").collect()] == ["b"]
 
 
+def test_repeats_meet_when_a_date_is_dealt_to_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session_load, "ROWS_PER_TASK", 4)
+    day, hit = dt.date(2026, 12, 1), [(0, 1, None, None, None, None)]
+    rows = [(day, f"c{i % 10}", i % 10, 1_800_000_000, hit) for i in range(30)]
+    spark.createDataFrame(rows, SESSION_SCHEMA).repartition(5).write.parquet(f"{scratch}/log")
+    assert [tuple(r) for r in load_sessions(spark, f"{scratch}/log", f"{scratch}/out").collect()] == [(day, 30, 10, 20, 0, 0)]
+    files = [x for x in os.listdir(f"{scratch}/out/visits/date=2026-12-01") if x.endswith(".parquet")]
+    assert 1 < len(files) <= 8
+
+
 def test_a_restarted_backfill_computes_no_date_again(spark, data_root, scratch, monkeypatch):
     tables = Tables(spark, os.path.join(data_root, "sf0.001"))
     last = tables.latest_run_date()

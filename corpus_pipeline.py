@@ -29,7 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     do, such as other languages and random letters.
     """
     whole = docs.withColumn("row", F.struct(*docs.columns))
-    model = language.fit_languages(docs)
+    model = language.fit_languages(docs, sample_docs=None)
     found = language.identify_languages(whole, model, "row").where(F.col("lang_pred") != language.UNDETERMINED)
     return found.where(F.col("bits") <= UNUSUAL * language.usual_bits(docs, model)).select("row.*")
 

@@ -62,18 +62,18 @@ def _starts(offsets: np.ndarray) -> np.ndarray:
     return offsets[:-1][np.diff(offsets) > 0]
 
 
-def fit_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
-    """Counts contexts in a sample of the rows of ``docs`` that have a ``text`` and a ``lang``.
+def fit_languages(docs: DataFrame, sample_docs: int | None = SAMPLE_DOCS) -> LanguageModel:
+    """Counts contexts in the rows of ``docs`` that have a ``text`` and a ``lang``.
 
-    The sample holds about ``sample_docs`` documents of each language, chosen by a hash of their id,
-    so the model's size does not grow with the table.
+    About ``sample_docs`` documents of each language are read, chosen by a hash of their id, or all with
+    None. The model has at most ``SYMBOLS`` ** 3 contexts of each language, however large the table is.
     """
     known = texts_of(docs.where("text is not null and lang is not null"), "lang")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros(256, np.uint8), np.zeros(SYMBOLS**3, np.int32), np.zeros((1, SYMBOLS, 0)))
-    share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, sample_docs / sizes[lang]))])
+    share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, (sample_docs or sizes[lang]) / sizes[lang]))])
     spread = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     sample = known.where(spread < share[F.col("lang")])
     folded = _folded()
@@ -118,12 +118,14 @@ def fit_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageMo
         else:
             seen, at = np.unique(context, return_inverse=True)
             size, shorter = len(seen), seen % SYMBOLS**2
-        table = np.bincount((at * SYMBOLS + last) * width + language, n, size * SYMBOLS * width)
-        table = table.reshape(size, SYMBOLS, width)
-        total, kinds = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
-        both = np.maximum(total + kinds, 1)
-        escaped = np.where(total > 0, kinds / both, 1.0) * chance[shorter]
-        longer = np.where(table > 0, table / both, escaped)
+        longer = np.empty((size, SYMBOLS, width))
+        for k in range(width):
+            own = language == k
+            table = np.bincount(at[own] * SYMBOLS + last[own], n[own], size * SYMBOLS).reshape(size, SYMBOLS)
+            total, kinds = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
+            both = np.maximum(total + kinds, 1)
+            escaped = np.where(total > 0, kinds / both, 1.0) * chance[shorter, :, k]
+            longer[:, :, k] = np.where(table > 0, table / both, escaped)
         if order == 3:
             row = np.arange(SYMBOLS**3) % SYMBOLS**2
             row[seen] = SYMBOLS**2 + np.arange(size)
@@ -132,15 +134,10 @@ def fit_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageMo
     return LanguageModel(languages, symbol, row.astype(np.int32), -np.log2(chance).astype(np.float32))
 
 
-def usual_bits(docs: DataFrame, model: LanguageModel, sample_docs: int = SAMPLE_DOCS) -> float:
-    """The median code length for each byte of labelled documents with a letter; 0 without one.
-
-    About ``sample_docs`` of them are measured, chosen by a hash of their id.
-    """
+def usual_bits(docs: DataFrame, model: LanguageModel) -> float:
+    """The median code length for each byte of all labelled documents with a letter; 0 without one."""
     known = docs.where("text is not null and lang is not null").select("doc_id", "text")
-    share = min(1.0, sample_docs / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    found = identify_languages(sample, model).where(F.col("lang_pred") != UNDETERMINED)
+    found = identify_languages(known, model).where(F.col("lang_pred") != UNDETERMINED)
     return found.agg(F.percentile_approx("bits", 0.5)).first()[0] or 0.0
 
 

@@ -10,6 +10,7 @@ from staywalk.config import MODEL_FEATURES, RunConfig
 from staywalk.operators import delivery
 from staywalk.operators.scoring import score_propensity
 from staywalk.plans import jobs
+from staywalk.plans.recommend import recommendation_run
 from staywalk.runtime import input_tag
 from staywalk.sources import csv_io
 from staywalk.sources.catalog_history import merge_all
@@ -83,6 +84,19 @@ def test_a_restarted_backfill_computes_no_date_again(spark, data_root, scratch,
     assert computed == [last - dt.timedelta(days=1), last]
 
 
+def test_a_backfill_reads_the_earlier_scores_once(spark, data_root, scratch, monkeypatch):
+    tables = Tables(spark, os.path.join(data_root, "sf0.001"))
+    last = tables.latest_run_date()
+    cfg = RunConfig(run_date=last, click_window_days=30)
+    days = [last - dt.timedelta(days=i) for i in range(2)]
+    separate = {(day, r.client_id, *r.reco) for day in days for r in recommendation_run(tables, cfg.with_(run_date=day)).collect()}
+    read, scores = [], Tables.prior_scores
+    monkeypatch.setattr(Tables, "prior_scores", lambda self: (read.append(1), scores(self))[1])
+    found = jobs.backfill(tables, cfg, days[-1], last, f"{scratch}/archive").collect()
+    assert len(read) == 1
+    assert separate and {(r.run_date, r.client_id, *r.reco) for r in found} == separate
+
+
 def test_merging_snapshots_again_changes_nothing(spark, data_root, scratch):
     tables = Tables(spark, os.path.join(data_root, "sf0.001"))
 

@@ -211,3 +211,29 @@ def test_reachability_matches_expected_visits(spark, small_graph):
     reach = {r["client_id"]: r["eligible"] for r in wk.enough_reachable_products(walkers, edges, 10, 10).collect()}
     expected = wk.expected_walk_visits(walkers, small_graph).groupBy("client_id").count()
     assert reach == {r["client_id"]: r["count"] >= 10 for r in expected.collect()}
+
+
+@pytest.mark.parametrize("length, enough, max_edges", [(4, 4, 100), (6, 4, 0), (2, 4, 100)])
+def test_reachability_in_small_and_large_parts(spark, monkeypatch, length, enough, max_edges):
+    # Chains of 3, 4 and 9 products, each shared by two clients; the last also meets a client with many products.
+    pairs = [(f"{n}-{i + d:02}", f"{n}-{i:02}") for n in (3, 4, 9) for i in range(n) for d in (0, 1)]
+    pairs += [("busy", f"many-{i}") for i in range(5)] + [("busy", "9-00"), ("alone", "alone"), ("next", "many-0")]
+    links = {}
+    for client, product in pairs:
+        links.setdefault(("c", client), set()).add(("p", product))
+        links.setdefault(("p", product), set()).add(("c", client))
+
+    def reached(client):
+        seen = {("c", client)}
+        for _ in range(2 * length - 1):
+            seen |= {x for node in seen for x in links[node]}
+        return sum(side == "p" for side, _ in seen)
+
+    expected = {client: reached(client) >= enough for client, _ in pairs}
+    edges = spark.createDataFrame([("NL", *pair) for pair in pairs], "country string, client_id string, product_id string")
+    walkers = edges.select("client_id", "country").distinct()
+    if length >= enough:
+        monkeypatch.setattr(wk, "_spread", None)
+    found = wk.enough_reachable_products(walkers, edges, length, enough, max_edges).collect()
+    assert len(found) == len(expected) and {r.client_id: r.eligible for r in found} == expected
+    assert set(expected.values()) == {True, False}

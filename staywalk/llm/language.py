@@ -62,6 +62,18 @@ def _starts(offsets: np.ndarray) -> np.ndarray:
     return offsets[:-1][np.diff(offsets) > 0]
 
 
+def _chances(at: np.ndarray, last: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The chance of each symbol after each context.
+
+    ``last`` came ``n`` times after the context numbered ``at``. ``shorter`` has the chances after the next
+    shorter contexts, which hold for symbols that were not seen.
+    """
+    table = np.bincount(at * SYMBOLS + last, n, shorter.size).reshape(shorter.shape)
+    total, kinds = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
+    both = np.maximum(total + kinds, 1)
+    return np.where(table > 0, table / both, np.where(total > 0, kinds / both, 1.0) * shorter)
+
+
 def fit_languages(docs: DataFrame, sample_docs: int | None = SAMPLE_DOCS) -> LanguageModel:
     """Counts contexts in the rows of ``docs`` that have a ``text`` and a ``lang``.
 
@@ -95,10 +107,11 @@ def fit_languages(docs: DataFrame, sample_docs: int | None = SAMPLE_DOCS) -> Lan
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
 
     counts = sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    found = counts.toPandas()
-    grams = found["gram"].to_numpy(np.int64)
-    n = found["n"].to_numpy(np.float64)
-    language = np.searchsorted(languages, found["lang"].to_numpy(str)) if len(found) else np.empty(0, np.int64)
+    # The language goes by its number, since rows of Python objects would take many times the room.
+    number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).alias("number")
+    found = counts.select(number, "gram", "n").toArrow()
+    language, grams, n = (found[name].to_numpy() for name in found.column_names)
+    language, n = language - 1, n.astype(np.float64)
 
     frequent = np.bincount(grams & 255, n, 256)
     frequent[[32, 48]] = 0
@@ -108,30 +121,29 @@ def fit_languages(docs: DataFrame, sample_docs: int | None = SAMPLE_DOCS) -> Lan
     symbol = symbol[folded]
     coded = [symbol[(grams >> shift) & 255].astype(np.int64) for shift in (24, 16, 8, 0)]
 
-    # Code lengths of contexts of 0, 1, 2 and 3 symbols, each from the next shorter one.
+    # Chances after contexts of 0, 1 and 2 symbols, each from the next shorter one.
     last, width = coded[3], len(languages)
+    own = [language == k for k in range(width)]
     chance = np.full((1, SYMBOLS, width), 1 / SYMBOLS)
-    for order in range(4):
-        context = sum((coded[3 - k] << (6 * (k - 1)) for k in range(1, order + 1)), np.zeros(len(last), np.int64))
-        if order < 3:
-            at, size, shorter = context, SYMBOLS**order, np.arange(SYMBOLS**order) % len(chance)
-        else:
-            seen, at = np.unique(context, return_inverse=True)
-            size, shorter = len(seen), seen % SYMBOLS**2
-        longer = np.empty((size, SYMBOLS, width))
+    for order in range(3):
+        at = sum((coded[3 - k] << (6 * (k - 1)) for k in range(1, order + 1)), np.zeros(len(last), np.int64))
+        shorter = chance[np.arange(SYMBOLS**order) % len(chance)]
+        chance = np.stack([_chances(at[x], last[x], n[x], shorter[:, :, k]) for k, x in enumerate(own)], axis=2)
+
+    # Those of 3 symbols are many, so they are turned into code lengths a block at a time.
+    seen, at = np.unique((coded[0] << 12) | (coded[1] << 6) | coded[2], return_inverse=True)
+    row = np.arange(SYMBOLS**3) % SYMBOLS**2
+    row[seen] = SYMBOLS**2 + np.arange(len(seen))
+    bits = np.empty((SYMBOLS**2 + len(seen), SYMBOLS, width), np.float32)
+    bits[: SYMBOLS**2] = -np.log2(chance)
+    for first in range(0, len(seen), SYMBOLS**2):
+        block = seen[first : first + SYMBOLS**2] % SYMBOLS**2
+        inside = (at >= first) & (at < first + len(block))
         for k in range(width):
-            own = language == k
-            table = np.bincount(at[own] * SYMBOLS + last[own], n[own], size * SYMBOLS).reshape(size, SYMBOLS)
-            total, kinds = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
-            both = np.maximum(total + kinds, 1)
-            escaped = np.where(total > 0, kinds / both, 1.0) * chance[shorter, :, k]
-            longer[:, :, k] = np.where(table > 0, table / both, escaped)
-        if order == 3:
-            row = np.arange(SYMBOLS**3) % SYMBOLS**2
-            row[seen] = SYMBOLS**2 + np.arange(size)
-            longer = np.concatenate([chance, longer])
-        chance = longer
-    return LanguageModel(languages, symbol, row.astype(np.int32), -np.log2(chance).astype(np.float32))
+            x = own[k] & inside
+            longer = _chances(at[x] - first, last[x], n[x], chance[block, :, k])
+            bits[SYMBOLS**2 + first :][: len(block), :, k] = -np.log2(longer)
+    return LanguageModel(languages, symbol, row.astype(np.int32), bits)
 
 
 def usual_bits(docs: DataFrame, model: LanguageModel) -> float:

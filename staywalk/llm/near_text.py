@@ -96,8 +96,8 @@ def fit_weights(docs: DataFrame) -> ShingleWeights:
 
     # At most one row for each cell of the table comes back, whatever the size of the corpus.
     counts = texts_of(docs).select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    found = counts.toPandas()
-    cell, n = found["cell"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
+    found = counts.toArrow()
+    cell, n = found["cell"].to_numpy(), found["n"].to_numpy()
     table = np.zeros(_SKETCH_ROWS << _SKETCH_BITS, np.int64)
     table[cell[cell >= 0]] = n[cell >= 0]
     return ShingleWeights(max(int(n[cell < 0].sum()), 1), table.reshape(_SKETCH_ROWS, -1))

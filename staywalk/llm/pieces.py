@@ -32,7 +32,7 @@ class PieceModel(DistinctEncoder):
     """
 
     # A model is kept between tasks, so what it remembers takes memory all the time.
-    remembered = 500_000
+    remembered = 250_000
 
     def __init__(self, model: bytes):
         import sentencepiece
@@ -62,7 +62,8 @@ class PieceModel(DistinctEncoder):
             spelled = np.frombuffer(self._spelled[i], np.uint8).astype(np.uint16)
             self._apart[(spelled[:-1] << 8) | spelled[1:]] = False
         self._follows = lru_cache(1 << 18)(lambda left, right: self._merged(left + right) == [left, right])
-        self._whole = lru_cache(1 << 17)(lambda piece: self._merged(piece) == [piece])
+        # A piece that merging leaves whole, or None. It is always the same string, so what follows it is stored once.
+        self._whole = lru_cache(1 << 17)(lambda piece: piece if self._merged(piece) == [piece] else None)
 
     def _merged(self, text: str) -> list[str]:
         """Joins the adjacent pair with the best score, the leftmost first, while there is one."""
@@ -86,7 +87,11 @@ class PieceModel(DistinctEncoder):
                 if start < base:
                     continue
                 piece = text[start:end]
-                if size == 1 or (piece in known and whole(piece)):
+                if piece in known:
+                    piece = whole(piece)
+                elif size > 1:
+                    continue
+                if piece:
                     before = last[start - base]
                     if not before or follows(before, piece):
                         last.append(piece)
@@ -151,6 +156,8 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         encoder = _loaded(model)
         for batch in slices(batches, TEXT_BYTES):
             ids, counts = encoder(batch.column("text"))
+            # Arrow keeps the memory of its tables of distinct pieces, in every worker, unless told to return it.
+            pa.default_memory_pool().release_unused()
             own = [x.astype("<u4").tobytes() for x in np.split(ids, np.cumsum(counts)[:-1])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), pa.array(own, pa.binary())], ["doc_id", "n_pieces", "pieces"])
 

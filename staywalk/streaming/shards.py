@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from staywalk.config import ANCHOR_OFFSET_SECONDS, DECAY_BASE
 from staywalk.streaming import sessions as st
 
+# A file's rows are stored in groups of about this size, which tasks can read side by side.
+GROUP_BYTES = 2 << 20
+
 
 def write_shards(log: DataFrame, dates: list[dt.date], folder: str, first: int = 0) -> None:
     """Adds one file for each of ``dates`` to ``folder``, which a file stream then reads in that order.
@@ -23,8 +26,9 @@ def write_shards(log: DataFrame, dates: list[dt.date], folder: str, first: int =
     files that came before.
     """
     spark = log.sparkSession
-    shards = log.where(F.col("date").isin(dates)).repartition("date")
-    shards.write.mode("append").partitionBy("date").parquet(folder)
+    # With more partitions than dates, few tasks have to write several files.
+    shards = log.where(F.col("date").isin(dates)).repartition(4 * len(dates), "date")
+    shards.write.mode("append").option("parquet.block.size", GROUP_BYTES).partitionBy("date").parquet(folder)
     path = spark._jvm.org.apache.hadoop.fs.Path
     storage = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
     start = int(time.time() // 86_400 * 86_400_000)

@@ -1,11 +1,14 @@
 """Streams that stop between files end with the same tables as one run over the whole log."""
 
+import glob
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from staywalk.operators.clickstream import purchase_events
 from staywalk.plans import jobs
-from staywalk.runtime import folder_names
+from staywalk.runtime import folder_names, session_for
 from staywalk.sources.sessions import CLICK_HIT_FIELDS
 from staywalk.sources.tables import Tables
 from staywalk.streaming import batches, shards
@@ -57,6 +60,23 @@ def test_results_after_each_shard_do_not_depend_on_stops(spark, data_root, scrat
     assert whole.agg(F.count("*"), F.sum("affinity"), F.max("anchor")).first() == tuple(results[0][-1][4:])
 
 
+def test_tasks_share_the_file_of_a_large_shard(spark, scratch):
+    # Made-up visits of two days.
+    hits = "array(named_struct('time', id, 'product', array(named_struct('productSKU', sha2(string(id), 256))))) as hits"
+    log = spark.range(120_000).selectExpr("date_add(date'2026-01-01', int(id % 2)) as date", "string(id) as clientId", hits)
+    days = sorted(r.date for r in log.select("date").distinct().collect())
+    shards.write_shards(log, days, f"{scratch}/log")
+    for day in days:
+        (file,) = glob.glob(f"{scratch}/log/date={day}/*.parquet")
+        assert pq.ParquetFile(file).num_row_groups > 1
+
+
+def test_state_is_kept_on_disk(spark, data_root, scratch):
+    path = f"{data_root}/sf0.001/web_sessions.parquet"
+    st.run_distinct_bookings(session_for(spark, path), path, scratch)
+    assert glob.glob(f"{scratch}/checkpoint-bookings/state/**/*.changelog", recursive=True)
+
+
 def test_a_replaced_log_gives_its_own_result(spark, data_root, scratch):
     log = spark.read.parquet(f"{data_root}/sf0.001/web_sessions.parquet")
     path = f"{scratch}/data/web_sessions.parquet"
